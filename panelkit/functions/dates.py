@@ -42,7 +42,6 @@ def span_days(start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> Column:
     return F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Difference of two naive timestamps in seconds, with microsecond precision."""
-    return (F.unix_micros(F.to_utc_timestamp(later, "UTC"))
-            - F.unix_micros(F.to_utc_timestamp(earlier, "UTC"))) / F.lit(1_000_000.0)
+def seconds_between(later: str, earlier: str) -> Column:
+    """``later - earlier`` for two naive-timestamp columns, in seconds with microsecond precision."""
+    return F.expr(f"timestampdiff(MICROSECOND, {earlier}, {later})") / F.lit(1_000_000.0)

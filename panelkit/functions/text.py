@@ -6,11 +6,12 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc_fold(values: pd.Series) -> pd.Series:
     def fold(value):
         if value is None:
