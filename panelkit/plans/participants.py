@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import pages as P
+from panelkit.operators import panel as N
 from panelkit.operators import snapshot as S
 from panelkit.sources.tables import read_table
 
@@ -35,3 +36,72 @@ def participants_since(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def participant_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.participant_snapshot(_pages(spark, base_dir))
+
+
+def _snap(spark, base_dir):
+    return S.snapshot_rows(_pages(spark, base_dir))
+
+
+def _current(spark, base_dir):
+    return N.current_panel_rows(_pages(spark, base_dir))
+
+
+def panel_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.panel_daily_counts(_snap(spark, base_dir))
+
+
+def participant_daily_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.participant_daily_changes(_snap(spark, base_dir))
+
+
+def timezone_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.timezone_mix(_snap(spark, base_dir))
+
+
+def tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.tag_counts(_snap(spark, base_dir))
+
+
+def signup_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.signup_cohorts(_current(spark, base_dir))
+
+
+def device_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.device_mix(_current(spark, base_dir))
+
+
+def duplicate_participants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.duplicate_participants(P.record_rows(_pages(spark, base_dir)))
+
+
+def created_at_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.created_at_conflicts(P.record_rows(_pages(spark, base_dir)))
+
+
+def key_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.key_presence(P.record_rows(_pages(spark, base_dir)))
+
+
+def inactive_participants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.inactive_participants(_current(spark, base_dir))
+
+
+def local_signup_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.local_signup_hours(_current(spark, base_dir))
+
+
+def panel_size_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    pages = _pages(spark, base_dir)
+    return N.panel_size_as_of(pages, N.panel_daily_counts(S.snapshot_rows(pages)))
+
+
+def api_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.api_health_daily(P.fetch_attempt_status(_pages(spark, base_dir)))
+
+
+def approx_distinct_participants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.approx_distinct_participants(_snap(spark, base_dir))
+
+
+def task_name_clashes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return N.task_name_clashes(read_table(spark, base_dir, "log_tasks"))
