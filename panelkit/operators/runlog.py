@@ -128,18 +128,27 @@ def task_job_names(tasks: DataFrame) -> DataFrame:
 NOTICE_FOOTER = "*This is an auto generated email, do not reply to this email."
 
 
+def notice(job, day, status_flag, log_msg):
+    """Subject and body of a run notice, as two columns.
+
+    ``day`` is a date column written like '01 March 2024'; status 2 gives an
+    [ERROR] notice whose body carries the message without its leading
+    'An error occurred:' line, any other status an [OK] notice.
+    """
+    day_text = F.date_format(day, "dd MMMM yyyy")
+    failed = status_flag == STARTED_OR_FAILED
+    subject = F.concat(F.when(failed, F.lit("[ERROR] ")).otherwise(F.lit("[OK] ")), job, F.lit(" - "), day_text)
+    error_text = F.coalesce(F.regexp_replace(log_msg, r"^An error occurred:(\r\n|\n|\r)", ""), F.lit(""))
+    body = F.when(failed, F.concat(F.lit("An error occurred: \n"), error_text, F.lit(" \n"))).otherwise(
+        F.concat(job, F.lit(" completed successfully.")))
+    return subject.alias("subject"), F.concat(body, F.lit("\n" + NOTICE_FOOTER)).alias("body")
+
+
 def run_notices(current: DataFrame, tasks: DataFrame) -> DataFrame:
     """The [OK]/[ERROR] notice of every run: subject with job and date, body with the error text."""
     named = current.join(task_job_names(tasks), current.log_task_id == F.col("task_id"), "left")
     job = F.coalesce(F.col("job"), F.concat(F.lit("task "), F.col("log_task_id").cast("string")))
-    day = F.date_format("log_dt_time", "dd MMMM yyyy")
-    failed = F.col("status_flag") == STARTED_OR_FAILED
-    subject = F.concat(F.when(failed, F.lit("[ERROR] ")).otherwise(F.lit("[OK] ")), job, F.lit(" - "), day)
-    error_text = F.coalesce(F.regexp_replace("log_msg", r"^An error occurred:(\r\n|\n|\r)", ""), F.lit(""))
-    body = F.when(failed, F.concat(F.lit("An error occurred: \n"), error_text, F.lit(" \n"))).otherwise(
-        F.concat(job, F.lit(" completed successfully.")))
-    return named.select("log_id", subject.alias("subject"),
-                        F.concat(body, F.lit("\n" + NOTICE_FOOTER)).alias("body"))
+    return named.select("log_id", *notice(job, F.col("log_dt_time"), F.col("status_flag"), F.col("log_msg")))
 
 
 def open_runs(requests: DataFrame, tasks: DataFrame) -> DataFrame:
