@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from panelkit.operators import gates as G
+from panelkit.operators import graph as GR
 from panelkit.operators import runlog as R
 from panelkit.plans.runs import current_runs
+from panelkit.session import job_folder
+from panelkit.sinks.versioned import VersionedTable
 from panelkit.sources.tables import read_table
 
 
@@ -51,3 +55,51 @@ def next_working_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def missed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.missed_runs(_t(spark, base_dir, "log_tasks"), _t(spark, base_dir, "run_log"),
                          _t(spark, base_dir, "holiday_calendar"))
+
+
+def upstream_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GR.upstream_closure(_t(spark, base_dir, "task_prerequisites"))
+
+
+def dependency_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GR.dependency_levels(_t(spark, base_dir, "task_prerequisites"))
+
+
+def blocked_root_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules = _t(spark, base_dir, "task_prerequisites")
+    latest = _latest(spark, base_dir)
+    return GR.blocked_root_causes(G.gate_pass_calendar(rules, latest), G.rule_day_checks(rules, latest))
+
+
+DECISION_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("task_id", T.LongType()),
+    T.StructField("ref_date", T.DateType()), T.StructField("is_holiday", T.BooleanType()),
+    T.StructField("gate_passed", T.BooleanType()), T.StructField("decision", T.StringType()),
+])
+
+REJECT_SCHEMA = T.StructType([
+    T.StructField("rule_id", T.LongType()), T.StructField("task_id", T.LongType()),
+    T.StructField("reason", T.StringType()), T.StructField("invalid_codes", T.ArrayType(T.IntegerType())),
+])
+
+
+def run_gate_evaluation(spark: SparkSession, requests: DataFrame, rules: DataFrame, holidays: DataFrame,
+                        current: DataFrame, root: str) -> DataFrame:
+    """The scheduling check as one job: rejects and decisions written, decisions returned.
+
+    All requests and dates are decided together by joins; rerunning on the
+    same inputs replaces both tables with the same rows.
+    """
+    VersionedTable(spark, f"{root}/rule_rejects", REJECT_SCHEMA).replace(G.rule_rejects(rules), allow_empty=True)
+    latest = R.latest_task_status(current)
+    decisions = G.gate_evaluation(G.holiday_flags(requests, holidays),
+                                  G.prerequisite_gates(requests, rules, latest))
+    table = VersionedTable(spark, f"{root}/decisions", DECISION_SCHEMA)
+    table.replace(decisions, allow_empty=True)
+    return table.read()
+
+
+def gate_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_gate_evaluation(spark, _t(spark, base_dir, "gate_requests"), _t(spark, base_dir, "task_prerequisites"),
+                               _t(spark, base_dir, "holiday_calendar"), current_runs(spark, base_dir),
+                               job_folder(spark, "gate_evaluation"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from panelkit.operators import run_analytics as A
 from panelkit.operators import runlog as R
+from panelkit.session import job_folder
+from panelkit.sinks.versioned import VersionedTable
 from panelkit.sources.tables import read_table
 
 
@@ -76,3 +79,31 @@ def top_failing_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.hourly_run_counts(read_table(spark, base_dir, "run_log"))
+
+
+OPEN_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("log_id", T.StringType()),
+    T.StructField("log_task_id", T.LongType()), T.StructField("status_flag", T.IntegerType()),
+    T.StructField("log_msg", T.StringType()), T.StructField("log_dt_time", T.TimestampNTZType()),
+])
+
+
+def run_open_runs(spark: SparkSession, requests: DataFrame, tasks: DataFrame, root: str) -> DataFrame:
+    """Open one run per valid request into the run-open table; returns that table.
+
+    Requests already opened are skipped (an anti-join on request_id), so a
+    retried job never creates a second run, and each id is drawn once and
+    stored, so reading the table again gives the same ids.
+    """
+    table = VersionedTable(spark, f"{root}/run_opens", OPEN_SCHEMA)
+    done = table.read().select("request_id")
+    todo = requests.join(done, "request_id", "left_anti")
+    table.append(R.open_runs(todo, tasks))
+    return table.read()
+
+
+def open_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = job_folder(spark, "open_runs")
+    requests, tasks = read_table(spark, base_dir, "gate_requests"), read_table(spark, base_dir, "log_tasks")
+    run_open_runs(spark, requests, tasks, root)
+    return run_open_runs(spark, requests, tasks, root)

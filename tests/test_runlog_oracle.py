@@ -48,3 +48,31 @@ def test_matches_reference_sql(spark, data_root, folder, name):
         pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
     assert_matches_sql(job(spark, base), base, sql)
+
+
+def test_gate_evaluation_job(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    first = gates.gate_evaluation(spark, base)
+    assert_matches_sql(first, base, G.GATE_EVALUATION_SQL)
+    assert sorted(first.collect()) == sorted(gates.gate_evaluation(spark, base).collect())
+
+
+def test_open_runs_once_per_request(spark, data_root):
+    import pyarrow.parquet as pq
+    base = os.path.join(data_root, "odd")
+    opened = runs.open_runs(spark, base)
+    rows = opened.collect()
+    requests = pq.read_table(os.path.join(base, "gate_requests.parquet")).to_pylist()
+    tasks = {t["task_id"]: t["task_name"].strip() for t in
+             pq.read_table(os.path.join(base, "log_tasks.parquet")).to_pylist()}
+    valid = [r for r in requests if r["task_id"] is not None]
+    assert sorted(r["request_id"] for r in rows) == sorted(r["request_id"] for r in valid)
+    assert len({r["log_id"] for r in rows}) == len(rows)
+    assert all(len(r["log_id"]) == 36 and r["log_id"] == r["log_id"].lower() for r in rows)
+    by_id = {r["request_id"]: r for r in valid}
+    for r in rows:
+        req = by_id[r["request_id"]]
+        name = tasks.get(req["task_id"], f"task {req['task_id']}")
+        assert (r["log_task_id"], r["status_flag"], r["log_msg"], r["log_dt_time"]) == (
+            req["task_id"], 2, f"{name} Started", req["requested_at"])
+    assert sorted(opened.collect()) == sorted(rows)
