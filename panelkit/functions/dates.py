@@ -45,3 +45,13 @@ def span_days(start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> Column:
 def seconds_between(later: str, earlier: str) -> Column:
     """``later - earlier`` for two naive-timestamp columns, in seconds with microsecond precision."""
     return F.expr(f"timestampdiff(MICROSECOND, {earlier}, {later})") / F.lit(1_000_000.0)
+
+
+def ntz_as_instant(col: str) -> Column:
+    """A naive timestamp read as a UTC instant (TIMESTAMP), for event-time operators."""
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {col})"))
+
+
+def instant_as_ntz(col: Column) -> Column:
+    """The UTC wall-clock time of an instant, as a naive timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

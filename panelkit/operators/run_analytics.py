@@ -231,3 +231,30 @@ HOURLY_RUN_COUNTS_SQL = """
 SELECT log_task_id, date_trunc('hour', log_dt_time) AS hour_start, count(DISTINCT log_id) AS n_runs
 FROM run_log GROUP BY 1, 2
 """
+
+
+def approx_top_error_signatures(current: DataFrame, share: float = 0.02, slack: float = 0.005,
+                                max_tracked: int = 10000) -> DataFrame:
+    """Frequent error signatures from one frequent-items sketch over the failed runs.
+
+    With ``max_tracked`` counters the sketch's count error stays far below
+    ``slack`` of all signed runs; keeping items whose estimate reaches
+    ``share - slack`` returns every signature at ``share`` or more and none
+    below ``share - 2 * slack``.
+    """
+    k = int(1 / (share - 2 * slack)) + 1
+    agg = signature_rows(current).agg(
+        F.expr(f"approx_top_k(signature, {k}, {max_tracked})").alias("top"),
+        F.count(F.lit(1)).alias("n"))
+    items = agg.select("n", F.explode("top").alias("t"))
+    return (items.filter(F.col("t.count") >= (share - slack) * F.col("n"))
+            .select(F.col("t.item").alias("signature"), F.col("t.count").cast("bigint").alias("n_runs_approx")))
+
+
+def run_duration_quantiles(durations: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile run duration per task (rank error 1/accuracy)."""
+    q = F.percentile_approx("duration_seconds", [0.5, 0.9, 0.99], accuracy)
+    return (durations.groupBy("log_task_id")
+            .agg(F.count(F.lit(1)).alias("n_runs"), q.alias("q"))
+            .select("log_task_id", "n_runs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+                    F.col("q")[2].alias("p99")))

@@ -107,3 +107,11 @@ def open_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     requests, tasks = read_table(spark, base_dir, "gate_requests"), read_table(spark, base_dir, "log_tasks")
     run_open_runs(spark, requests, tasks, root)
     return run_open_runs(spark, requests, tasks, root)
+
+
+def approx_top_error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_top_error_signatures(current_runs(spark, base_dir))
+
+
+def run_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.run_duration_quantiles(R.run_durations(current_runs(spark, base_dir)))

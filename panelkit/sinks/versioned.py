@@ -105,3 +105,48 @@ class VersionedTable:
         """Remove rows where ``predicate`` is true; rows where it is false or null stay."""
         current = self.read()
         return self.replace(current.filter(~F.coalesce(predicate, F.lit(False))), allow_empty=True)
+
+
+class PartitionedVersionedTable(VersionedTable):
+    """A versioned table whose commits can replace a few partitions at a time.
+
+    Each write goes to a fresh folder partitioned by ``part_col``; the commit
+    swaps the paths of exactly the partitions written and keeps the others,
+    so the cost of a write follows the partitions it touches, not the table.
+    ``part_col`` is stored both as the folder key and as a data column.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_col: str):
+        super().__init__(spark, root, schema)
+        self.part_col = part_col
+
+    def read(self) -> DataFrame:
+        commit = self.latest_commit()
+        if commit is None or not commit["paths"]:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*commit["paths"]).select(*self.schema.fieldNames())
+
+    def read_partitions(self, values: list) -> DataFrame:
+        commit = self.latest_commit()
+        wanted = [p for p in (commit["paths"] if commit is not None else []) if self._value_of(p) in
+                  {str(v) for v in values}]
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*wanted).select(*self.schema.fieldNames())
+
+    def _value_of(self, path: str) -> str:
+        return path.rsplit("/", 1)[-1].split("=", 1)[1]
+
+    def replace_partitions(self, df: DataFrame, values: list) -> None:
+        """Make ``df`` the full content of the partitions ``values`` (all rows of df must lie in them)."""
+        path = f"{self.root}/data/{uuid.uuid4().hex}"
+        key = f"_{self.part_col}_dir"
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
+            key, F.col(self.part_col))
+        out.write.mode("errorifexists").partitionBy(key).parquet(path)
+        present = {r[0] for r in out.select(key).distinct().collect()}
+        new_paths = [f"{path}/{key}={v}" for v in sorted(present, key=str)]
+        last = self.latest_commit()
+        touched = {str(v) for v in values}
+        kept = [p for p in (last["paths"] if last is not None else []) if self._value_of(p) not in touched]
+        self._commit(kept + new_paths, -1, "replace_partitions")
