@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.session import job_folder
 from panelkit.streaming.hourly_counts import start_hourly_counts
+from panelkit.streaming.page_ingest import start_page_ingest
 from panelkit.streaming.run_state import start_run_state
+from panelkit.streaming.timeouts import start_timeouts
 
 
 def run_log_sync(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,3 +33,17 @@ def hourly_run_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     query, sink = start_hourly_counts(spark, base_dir, job_folder(spark, "hourly_run_counts_stream"))
     query.awaitTermination()
     return sink.result()
+
+
+def page_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    query, sink = start_page_ingest(spark, base_dir, job_folder(spark, "page_stream_ingest"))
+    query.awaitTermination()
+    return sink.result()
+
+
+def open_run_timeouts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts over everything landed; the input is then complete, so pending runs are decided."""
+    query, sink = start_timeouts(spark, base_dir, base_dir, job_folder(spark, "open_run_timeouts"))
+    query.awaitTermination()
+    sink.finish()
+    return sink.result()

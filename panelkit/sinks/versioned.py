@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.session import path_exists
+from panelkit.session import list_subfolders, path_exists
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -57,7 +57,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*commit["paths"]).select(*self.schema.fieldNames())
 
-    def _stage(self, df: DataFrame, max_rows_per_file: int | None = None) -> tuple[str, int]:
+    def _stage(self, df: DataFrame, max_rows_per_file: int | None = None,
+               partition_by: str | None = None) -> tuple[str, int]:
         path = f"{self.root}/data/{uuid.uuid4().hex}"
         obs = Observation("staged")
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).observe(
@@ -65,6 +66,8 @@ class VersionedTable:
         writer = out.write.mode("errorifexists")
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
         writer.parquet(path)
         return path, int(obs.get["n"])
 
@@ -83,10 +86,10 @@ class VersionedTable:
         self._commit([path], n, "replace")
         return n
 
-    def append(self, df: DataFrame, batch_rows: int | None = None) -> int:
+    def append(self, df: DataFrame, batch_rows: int | None = None, partition_by: str | None = None) -> int:
         """Add the rows of ``df`` (matched by column name), files of at most ``batch_rows`` rows."""
         named = df.select(*[F.col(name) for name in self.schema.fieldNames()])
-        path, n = self._stage(named, batch_rows)
+        path, n = self._stage(named, batch_rows, partition_by)
         last = self.latest_commit()
         previous = list(last["paths"]) if last is not None else []
         total = (last["n_rows"] if last is not None else 0) + n
@@ -137,15 +140,25 @@ class PartitionedVersionedTable(VersionedTable):
     def _value_of(self, path: str) -> str:
         return path.rsplit("/", 1)[-1].split("=", 1)[1]
 
-    def replace_partitions(self, df: DataFrame, values: list) -> None:
-        """Make ``df`` the full content of the partitions ``values`` (all rows of df must lie in them)."""
+    def _write_partitions(self, df: DataFrame) -> list[str]:
         path = f"{self.root}/data/{uuid.uuid4().hex}"
         key = f"_{self.part_col}_dir"
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
             key, F.col(self.part_col))
         out.write.mode("errorifexists").partitionBy(key).parquet(path)
-        present = {r[0] for r in out.select(key).distinct().collect()}
-        new_paths = [f"{path}/{key}={v}" for v in sorted(present, key=str)]
+        return [f"{path}/{name}" for name in list_subfolders(self.spark, path) if name.startswith(f"{key}=")]
+
+    def append_partitioned(self, df: DataFrame) -> None:
+        """Add the rows of ``df``; earlier files are kept as they are."""
+        new_paths = self._write_partitions(df)
+        if not new_paths:
+            return
+        last = self.latest_commit()
+        self._commit((list(last["paths"]) if last is not None else []) + new_paths, -1, "append")
+
+    def replace_partitions(self, df: DataFrame, values: list) -> None:
+        """Make ``df`` the full content of the partitions ``values`` (all rows of df must lie in them)."""
+        new_paths = self._write_partitions(df)
         last = self.latest_commit()
         touched = {str(v) for v in values}
         kept = [p for p in (last["paths"] if last is not None else []) if self._value_of(p) not in touched]

@@ -70,3 +70,43 @@ def test_hourly_counts_in_increments(spark, data_root):
     q.awaitTermination()
     assert_matches_sql(sink.result(), base, A.HOURLY_RUN_COUNTS_SQL)
     shutil.rmtree(landing)
+
+
+def test_timeouts_single_pass(spark, base):
+    from panelkit.streaming.timeouts import OPEN_RUN_TIMEOUTS_SQL
+    assert_matches_sql(streams.open_run_timeouts_stream(spark, base), base, OPEN_RUN_TIMEOUTS_SQL)
+
+
+def test_timeouts_in_increments(spark, data_root):
+    from panelkit.streaming.timeouts import OPEN_RUN_TIMEOUTS_SQL, start_timeouts
+    base = os.path.join(data_root, "sf0.01")
+    landing = tempfile.mkdtemp(prefix="panelkit-landing-")
+    root = tempfile.mkdtemp(prefix="panelkit-timeouts-")
+    land(base, "run_log", landing, 4)
+    land(base, "run_updates", landing, 4)
+    q, sink = start_timeouts(spark, landing, landing, root, available_now=True, max_files=1)
+    q.awaitTermination()
+    sink.finish()
+    assert_matches_sql(sink.result(), base, OPEN_RUN_TIMEOUTS_SQL)
+    shutil.rmtree(landing)
+
+
+def test_page_ingest_equals_records(spark, data_root):
+    from panelkit.streaming.page_ingest import start_page_ingest
+    from tests import brute_pages as B
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        expected = sorted((tuple(r[c] for c in ["fetch_id", "panel_id", "import_date", "page", "position", "id",
+                                                 "tags", "time_zone", "created_at"])
+                           for r in B.records(B.load_pages(base))), key=repr)
+        landing = tempfile.mkdtemp(prefix="panelkit-landing-")
+        root = tempfile.mkdtemp(prefix="panelkit-pages-")
+        land(base, "participant_pages", landing, 5, only={0, 1, 2})
+        q, sink = start_page_ingest(spark, landing, root, available_now=True, max_files=1)
+        q.awaitTermination()
+        land(base, "participant_pages", landing, 5)
+        q, sink = start_page_ingest(spark, landing, root, available_now=True, max_files=1)
+        q.awaitTermination()
+        got = sorted((tuple(r) for r in sink.result().collect()), key=repr)
+        assert got == expected
+        shutil.rmtree(landing)
