@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from panelkit.operators import models as M
 from panelkit.operators import run_analytics as A
 from panelkit.operators import runlog as R
 from panelkit.session import job_folder
@@ -115,3 +116,11 @@ def approx_top_error_signatures(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.run_duration_quantiles(R.run_durations(current_runs(spark, base_dir)))
+
+
+def run_failure_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.run_failure_model(read_table(spark, base_dir, "run_log"), current_runs(spark, base_dir))
+
+
+def run_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.run_duration_model(read_table(spark, base_dir, "run_log"), current_runs(spark, base_dir))
