@@ -183,3 +183,32 @@ def bad_page_quarantine(pages: DataFrame) -> DataFrame:
     bad = fetch_attempt_status(pages).filter(~F.col("good")).select("fetch_id", "reason", "bad_page")
     return pages.join(bad, "fetch_id").select(
         "response_id", "fetch_id", "panel_id", "page", "status_code", "reason", "bad_page", "body")
+
+
+def snapshot_from_responses(responses: DataFrame, run_date, date_from=None) -> DataFrame:
+    """The load rows of live API responses (panel_id, page, body), stamped with ``run_date``.
+
+    Flattens every page's records, takes the profile link, keeps records
+    created on or after ``date_from`` when given, and projects the load
+    columns.  A body that is not a JSON object with a participants array
+    fails the read (it must never reach the table as zero rows), as does a
+    run that returned no records at all.
+    """
+    from panelkit.functions.dates import leading_iso_date
+
+    env = J.envelope(F.col("body"))
+    recs = J.records(env.getField("participants"))
+    checked = responses.withColumn("recs", F.when(
+        J.all_objects(recs) & env.getField("_corrupt").isNull(), recs).otherwise(
+        F.raise_error(F.concat(F.lit("malformed page "), F.col("page").cast("string")))))
+    flat = checked.select("panel_id", "page", F.posexplode("recs").alias("pos", "rec"))
+    rec = F.col("rec")
+    out = flat.select(
+        F.lit(run_date).cast("date").alias("import_date"),
+        F.expr("try_cast(rec['id'] AS BIGINT)").alias("id"),
+        rec.getItem("tags").alias("tags"), rec.getItem("time_zone").alias("time_zone"),
+        rec.getItem("created_at").alias("created_at"),
+        J.profile_url(rec.getItem("links")).alias("profile_url"))
+    if date_from is not None:
+        out = out.filter(leading_iso_date(F.col("created_at")) >= F.lit(date_from))
+    return out
