@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import json_records as J
 from panelkit.functions.dates import utc_date
+from panelkit.session import checkpoint_root
 
 # Failure reasons of an attempt, in the order pages are checked.
 MISSING_PAGE = "missing_page"
@@ -38,7 +39,9 @@ def _page_copies(pages: DataFrame) -> DataFrame:
     recs = J.records(env.getField("participants"))
     parsed = pages.select(
         "response_id", "panel_id", "fetch_id", "page", "requested_at", "status_code",
-        F.sha2(F.col("body"), 256).alias("body_digest"),
+        # 64-bit hash, CRC and length together identify a body; copies are compared by this digest
+        F.when(F.col("body").isNotNull(), F.struct(F.xxhash64("body").alias("h"), F.crc32("body").alias("c"),
+                                                   F.length("body").alias("n"))).alias("body_digest"),
         (F.col("body").isNotNull() & env.isNotNull() & env.getField("_corrupt").isNull()).alias("is_object"),
         recs.alias("recs"),
     )
@@ -51,8 +54,14 @@ def _page_copies(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_verdicts(pages: DataFrame) -> DataFrame:
-    """One row per (fetch_id, page): first failing check, emptiness and record count."""
+def page_verdicts(pages: DataFrame, materialize: bool = False) -> DataFrame:
+    """One row per (fetch_id, page): first failing check, emptiness and record count.
+
+    With ``materialize`` the rows (one small row per page, no bodies) are
+    checkpointed to the cluster's checkpoint folder, so the several plans that
+    read them (attempt status, record offsets, attempt choice) do not parse
+    every body again.
+    """
     copies = _page_copies(pages)
     agg = copies.groupBy("fetch_id", "page").agg(
         F.first("panel_id").alias("panel_id"),
@@ -61,17 +70,23 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
         F.max((F.col("status_code") != 200).cast("int")).alias("bad_status"),
         F.max((~F.col("is_object")).cast("int")).alias("bad_json"),
         F.max((~F.coalesce(F.col("recs_ok"), F.lit(False))).cast("int")).alias("bad_member"),
-        (F.count_distinct(F.col("body_digest")) + F.max(F.col("body_digest").isNull().cast("int"))
-         ).alias("n_bodies"),
+        F.min("body_digest").alias("digest_lo"), F.max("body_digest").alias("digest_hi"),
+        F.max(F.col("body_digest").isNull().cast("int")).alias("any_null_body"),
+        F.min(F.col("body_digest").isNull().cast("int")).alias("all_null_body"),
         F.max("n_recs").alias("n_recs"),
         *[F.max(F.col(f"has_{k}").cast("int")).alias(f"has_{k}") for k in J.REQUIRED_KEYS],
     )
     reason = (F.when(F.col("bad_status") == 1, F.lit(HTTP_STATUS))
               .when(F.col("bad_json") == 1, F.lit(BAD_JSON))
               .when(F.col("bad_member") == 1, F.lit(NO_PARTICIPANTS))
-              .when(F.col("n_bodies") > 1, F.lit(CONFLICTING_COPIES)))
-    return agg.withColumn("page_reason", reason).withColumn(
+              .when((F.col("digest_lo") != F.col("digest_hi"))
+                    | ((F.col("any_null_body") == 1) & (F.col("all_null_body") == 0)), F.lit(CONFLICTING_COPIES)))
+    out = agg.withColumn("page_reason", reason).withColumn(
         "is_end", F.col("page_reason").isNull() & (F.col("n_recs") == 0))
+    if materialize:
+        checkpoint_root(pages.sparkSession)
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def attempt_status(pages: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
@@ -129,13 +144,15 @@ def fetch_attempt_status(pages: DataFrame) -> DataFrame:
         "fetch_id", "panel_id", "import_date", "good", "reason", "bad_page", "n_pages", "n_records")
 
 
-def record_rows(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def record_rows(pages: DataFrame, status: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
     """One row per record of the pages before the end page of every good attempt.
 
     Keeps the parsed record map (``rec``) so that callers can read further
     keys; a repeated page contributes its lowest ``response_id`` copy only.
+    Pass the ``verdicts`` and ``status`` already built on the same pages so
+    the plan shares them instead of judging the pages again.
     """
-    verdicts = page_verdicts(pages)
+    verdicts = verdicts if verdicts is not None else page_verdicts(pages, materialize=True)
     status = status if status is not None else attempt_status(pages, verdicts)
     good = status.filter("good").select("fetch_id", "end_page", "import_date")
     # cumulative record offset of each page inside its attempt (page-level rows only)

@@ -36,8 +36,9 @@ def snapshot_rows(pages: DataFrame, date_from: dt.date = DATE_FROM) -> DataFrame
     The attempt choice is a small per-attempt aggregate joined back by
     ``fetch_id``; it never carries bodies.
     """
-    status = P.attempt_status(pages)
-    rows = P.record_rows(pages, status)
+    verdicts = P.page_verdicts(pages, materialize=True)
+    status = P.attempt_status(pages, verdicts)
+    rows = P.record_rows(pages, status, verdicts)
     chosen = chosen_attempts(status).select("fetch_id")
     return participants_since(rows.join(chosen, "fetch_id", "left_semi"), date_from)
 
