@@ -25,10 +25,18 @@ RUN_DATE = dt.date(2024, 3, 31)
 
 def current_panel_rows(pages: DataFrame, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Snapshot rows each panel holds after the import of ``run_date``: the rows of its
-    latest import date on or before ``run_date`` that had a good attempt."""
-    rows = S.snapshot_rows(pages).filter(F.col("import_date") <= F.lit(run_date))
-    latest = rows.groupBy("panel_id").agg(F.max("import_date").alias("import_date"))
-    return rows.join(latest, ["panel_id", "import_date"], "left_semi")
+    latest import date on or before ``run_date`` that had a good attempt.
+
+    The date is chosen on the small per-attempt table, then the records of the
+    chosen attempts are read once.
+    """
+    verdicts = P.page_verdicts(pages, materialize=True)
+    status = P.attempt_status(pages, verdicts)
+    chosen = S.chosen_attempts(status).filter(F.col("import_date") <= F.lit(run_date))
+    latest = chosen.groupBy("panel_id").agg(F.max(F.struct("import_date", "fetch_id")).getField("fetch_id")
+                                            .alias("fetch_id"))
+    rows = P.record_rows(pages, status, verdicts).join(latest, "fetch_id", "left_semi")
+    return S.participants_since(rows)
 
 
 def _day_sets(snap: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from panelkit.operators import runlog as R
 from panelkit.operators import snapshot as S
 from panelkit.session import job_folder, path_exists
 from panelkit.sinks.versioned import VersionedTable
-from panelkit.sources.tables import read_table
+from panelkit.sources.tables import read_table, spread_narrow_scan
 
 BATCH_ROWS = 50
 IMPORT_TASK_ID = 124
@@ -63,6 +63,10 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spread_narrow_scan(read_table(spark, base_dir, "participant_pages"))
+
+
 def _snapshot_of(pages: DataFrame, day: dt.date) -> DataFrame:
     return S.participant_snapshot(pages).filter(F.col("import_date") == F.lit(day))
 
@@ -135,7 +139,7 @@ def _close(spark, closes: VersionedTable, log_id: str, status_flag: int, message
 
 
 def participant_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_participant_import(spark, read_table(spark, base_dir, "participant_pages"),
+    return run_participant_import(spark, _pages(spark, base_dir),
                                   job_folder(spark, "participant_import"))
 
 
@@ -144,7 +148,7 @@ def participant_import(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_refresh(spark: SparkSession, base_dir: str, first_date: dt.date = dt.date(2024, 1, 2),
                      second_date: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Load one date's snapshot, then replace the whole table with another date's."""
-    pages = read_table(spark, base_dir, "participant_pages")
+    pages = _pages(spark, base_dir)
     table = snapshot_table(spark, job_folder(spark, "snapshot_refresh"))
     table.replace(_snapshot_of(pages, first_date), allow_empty=True)
     table.replace(_snapshot_of(pages, second_date), allow_empty=False)
@@ -153,7 +157,7 @@ def snapshot_refresh(spark: SparkSession, base_dir: str, first_date: dt.date = d
 
 def snapshot_append(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Append one date's snapshot twice, by column name, in files of at most 50 rows."""
-    pages = read_table(spark, base_dir, "participant_pages")
+    pages = _pages(spark, base_dir)
     table = snapshot_table(spark, job_folder(spark, "snapshot_append"))
     rows = _snapshot_of(pages, day)
     shuffled = rows.select(*reversed(rows.columns))  # column order does not matter: matched by name
@@ -164,7 +168,7 @@ def snapshot_append(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2
 
 def snapshot_update_where(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Normalise tags (trim spaces, lower case) on the rows whose tags are not yet normalised."""
-    pages = read_table(spark, base_dir, "participant_pages")
+    pages = _pages(spark, base_dir)
     table = snapshot_table(spark, job_folder(spark, "snapshot_update_where"))
     table.replace(_snapshot_of(pages, day), allow_empty=True)
     clean = F.lower(F.trim(F.col("tags")))
@@ -174,7 +178,7 @@ def snapshot_update_where(spark: SparkSession, base_dir: str, day: dt.date = dt.
 
 def snapshot_delete_where(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Delete the rows tagged exactly 'mobile'; rows with null tags stay."""
-    pages = read_table(spark, base_dir, "participant_pages")
+    pages = _pages(spark, base_dir)
     table = snapshot_table(spark, job_folder(spark, "snapshot_delete_where"))
     table.replace(_snapshot_of(pages, day), allow_empty=True)
     table.delete_where(F.col("tags") == F.lit("mobile"))
@@ -183,7 +187,7 @@ def snapshot_delete_where(spark: SparkSession, base_dir: str, day: dt.date = dt.
 
 def participant_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every day's snapshot into the participant master keyed by id."""
-    pages = read_table(spark, base_dir, "participant_pages")
+    pages = _pages(spark, base_dir)
     master = VersionedTable(spark, f"{job_folder(spark, 'participant_upsert')}/master", MASTER_SCHEMA)
     updates = S.latest_per_id(S.snapshot_rows(pages))
     master.replace(S.merge_master(master.read(), updates), allow_empty=True)
@@ -191,11 +195,11 @@ def participant_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def participant_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.participant_versions(S.snapshot_rows(read_table(spark, base_dir, "participant_pages")))
+    return S.participant_versions(S.snapshot_rows(_pages(spark, base_dir)))
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.load_audit(S.snapshot_rows(read_table(spark, base_dir, "participant_pages")), BATCH_ROWS)
+    return S.load_audit(S.snapshot_rows(_pages(spark, base_dir)), BATCH_ROWS)
 
 
 # ------------------------------------------------------------ history backfill
@@ -231,5 +235,5 @@ def load_snapshot_history(spark: SparkSession, pages: DataFrame, root: str, date
 
 
 def participant_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_snapshot_history(spark, read_table(spark, base_dir, "participant_pages"),
+    return load_snapshot_history(spark, _pages(spark, base_dir),
                                  job_folder(spark, "snapshot_history"))

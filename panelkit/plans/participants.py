@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.operators import pages as P
 from panelkit.operators import panel as N
 from panelkit.operators import snapshot as S
-from panelkit.sources.tables import read_table
+from panelkit.session import checkpoint_root
+from panelkit.sources.tables import read_table, spread_narrow_scan
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "participant_pages")
+    return spread_narrow_scan(read_table(spark, base_dir, "participant_pages"))
 
 
 def fetch_attempt_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +40,11 @@ def participant_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _snap(spark, base_dir):
-    return S.snapshot_rows(_pages(spark, base_dir))
+    """Snapshot rows without the raw record maps, materialized once for plans that read them in
+    several branches."""
+    rows = S.snapshot_rows(_pages(spark, base_dir)).drop("rec")
+    checkpoint_root(spark)
+    return rows.checkpoint(eager=True)
 
 
 def _current(spark, base_dir):
@@ -91,8 +96,7 @@ def local_signup_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def panel_size_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = _pages(spark, base_dir)
-    return N.panel_size_as_of(pages, N.panel_daily_counts(S.snapshot_rows(pages)))
+    return N.panel_size_as_of(_pages(spark, base_dir), N.panel_daily_counts(_snap(spark, base_dir)))
 
 
 def api_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -168,9 +168,10 @@ def test_load_audit_golden_batches(spark, n, batches, last):
 def test_participant_import_and_rerun(spark, folder):
     base, pages_rows, snap = folder
     latest = {}
-    for r in snap:
-        latest[r["panel_id"]] = max(latest.get(r["panel_id"], r["import_date"]), r["import_date"])
-    expected = sorted((tuple(r[c] for c in COLS) for r in snap if latest[r["panel_id"]] == r["import_date"]),
+    for a in B.attempts(pages_rows).values():
+        if a["good"] and a["import_date"] <= DAY:
+            latest[a["panel_id"]] = max(latest.get(a["panel_id"], a["import_date"]), a["import_date"])
+    expected = sorted((tuple(r[c] for c in COLS) for r in snap if latest.get(r["panel_id"]) == r["import_date"]),
                       key=repr)
     root = tempfile.mkdtemp(prefix="panelkit-import-")
     pages = read_table(spark, base, "participant_pages")

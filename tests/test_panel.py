@@ -25,6 +25,8 @@ def folder(request, data_root):
     if not os.path.isdir(base):
         pytest.skip("no tables")
     pages = B.load_pages(base)
+    CURRENT.clear()
+    CURRENT.update(good_dates(pages))
     return base, pages, B.snapshot(pages)
 
 
@@ -36,12 +38,20 @@ def exp(items):
     return sorted((tuple(x) for x in items), key=repr)
 
 
+CURRENT = {}
+
+
 def current(snap):
+    """Rows of each panel's latest import date (on or before the run date) with a good attempt."""
+    return [r for r in snap if CURRENT.get(r["panel_id"]) == r["import_date"]]
+
+
+def good_dates(pages):
     latest = {}
-    for r in snap:
-        if r["import_date"] <= RUN_DATE:
-            latest[r["panel_id"]] = max(latest.get(r["panel_id"], r["import_date"]), r["import_date"])
-    return [r for r in snap if latest.get(r["panel_id"]) == r["import_date"]]
+    for a in B.attempts(pages).values():
+        if a["good"] and a["import_date"] <= RUN_DATE:
+            latest[a["panel_id"]] = max(latest.get(a["panel_id"], a["import_date"]), a["import_date"])
+    return latest
 
 
 def by_panel_dates(snap):
