@@ -305,7 +305,7 @@ GATE_PASS_CALENDAR_SQL = f"""WITH {CURRENT_RUNS_CTE}, {LATEST_STATUS_CTE}, {RULE
 days AS (SELECT CAST(d AS DATE) AS ref_date FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)),
 c AS (SELECT r.task_id, d.ref_date, r.reason,
              CASE WHEN r.reason IS NULL THEN list_contains(r.allowed_status, coalesce(l.status_flag, -1)) END AS ok
-      FROM rules r CROSS JOIN days d
+      FROM rules r JOIN days d ON true
       LEFT JOIN latest_status l ON l.log_task_id = r.prereq_task_id AND l.run_date = d.ref_date)
 SELECT task_id, ref_date, CAST(count(*) AS INTEGER) AS n_rules,
        CAST(count(*) FILTER (WHERE ok) AS INTEGER) AS n_passed,
@@ -317,7 +317,7 @@ GATE_FIRST_PASS_TIME_SQL = f"""WITH {CURRENT_RUNS_CTE}, {RULES_CTE},
 ok_rules AS (SELECT * FROM rules WHERE task_id NOT IN (SELECT task_id FROM rules WHERE reason IS NOT NULL)),
 days AS (SELECT CAST(d AS DATE) AS ref_date FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)),
 cand AS (
-  SELECT DISTINCT r.task_id, d.ref_date, CAST(d.ref_date AS TIMESTAMP) AS t FROM ok_rules r CROSS JOIN days d
+  SELECT DISTINCT r.task_id, d.ref_date, CAST(d.ref_date AS TIMESTAMP) AS t FROM ok_rules r JOIN days d ON true
   UNION
   SELECT DISTINCT r.task_id, CAST(c.log_dt_time AS DATE), c.log_dt_time
   FROM ok_rules r JOIN current_runs c ON c.log_task_id = r.prereq_task_id
@@ -332,7 +332,7 @@ st AS (
   FROM cand k JOIN ok_rules r ON r.task_id = k.task_id),
 ok AS (SELECT task_id, ref_date, t FROM st GROUP BY 1, 2, 3 HAVING bool_and(list_contains(allowed_status, status)))
 SELECT d.task_id, d.ref_date, min(ok.t) AS first_pass_at
-FROM (SELECT DISTINCT task_id, ref_date FROM ok_rules CROSS JOIN days) d
+FROM (SELECT DISTINCT task_id, ref_date FROM ok_rules JOIN days ON true) d
 LEFT JOIN ok USING (task_id, ref_date) GROUP BY 1, 2
 """
 
@@ -348,7 +348,7 @@ GROUP BY 1, 2
 MISSED_RUNS_SQL = """
 WITH days AS (SELECT CAST(d AS DATE) AS run_date FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)),
 t AS (SELECT task_id FROM log_tasks WHERE schedule = 'daily' AND is_active)
-SELECT t.task_id, days.run_date FROM t CROSS JOIN days
+SELECT t.task_id, days.run_date FROM t JOIN days ON true
 WHERE isodow(days.run_date) <= 5
   AND days.run_date NOT IN (SELECT holiday_date FROM holiday_calendar WHERE holiday_date IS NOT NULL)
   AND NOT EXISTS (SELECT 1 FROM run_log r WHERE r.log_task_id = t.task_id AND CAST(r.log_dt_time AS DATE) = days.run_date)

@@ -40,13 +40,12 @@ def open_features(runs: DataFrame, current: DataFrame) -> DataFrame:
 
 def _shares(train: DataFrame, label: str, prior_weight: float = 5.0) -> dict[str, DataFrame]:
     """Smoothed label means per task, task-hour and task-open-status, learned from ``train``."""
-    overall = train.agg(F.avg(label).alias("m"))
+    overall = train.agg(F.avg(label)).first()[0] or 0.0
     out = {}
     for name, keys in [("task_share", ["log_task_id"]), ("task_hour_share", ["log_task_id", "hour"]),
                        ("task_open_share", ["log_task_id", "open_status"])]:
-        g = train.groupBy(*keys).agg(F.sum(label).alias("s"), F.count(F.lit(1)).alias("n")).crossJoin(
-            F.broadcast(overall))
-        out[name] = g.select(*keys, ((F.col("s") + prior_weight * F.col("m")) / (F.col("n") + prior_weight))
+        g = train.groupBy(*keys).agg(F.sum(label).alias("s"), F.count(F.lit(1)).alias("n"))
+        out[name] = g.select(*keys, ((F.col("s") + F.lit(prior_weight * overall)) / (F.col("n") + prior_weight))
                              .alias(name))
     return out
 
@@ -116,15 +115,15 @@ def median(col: str, accuracy: int = 100_000):
     return (lower + upper) / 2
 
 
-def _medians(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _medians(train: DataFrame) -> tuple[DataFrame, float]:
     per_task = train.groupBy("log_task_id").agg(F.log(median("duration_seconds")).alias("task_med"))
-    overall = train.agg(F.log(median("duration_seconds")).alias("all_med"))
+    overall = train.agg(F.log(median("duration_seconds"))).first()[0]
     return per_task, overall
 
 
-def _baseline(df: DataFrame, per_task: DataFrame, overall: DataFrame) -> DataFrame:
-    return (df.join(per_task, "log_task_id", "left").crossJoin(F.broadcast(overall))
-            .withColumn("task_med", F.coalesce("task_med", "all_med")))
+def _baseline(df: DataFrame, per_task: DataFrame, overall: float) -> DataFrame:
+    return (df.join(per_task, "log_task_id", "left")
+            .withColumn("task_med", F.coalesce(F.col("task_med"), F.lit(overall))))
 
 
 DURATION_FEATURES = ["open_status", "hour", "dow", "task_med"]

@@ -186,9 +186,13 @@ def inactive_participants(current: DataFrame, days: int = 3) -> DataFrame:
     text = F.col("rec").getItem("last_seen_at")
     seen = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
                   F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
-    rows = current.select("id", "import_date", seen.alias("last_seen_at")).filter(F.col("last_seen_at").isNotNull())
-    rows = rows.withColumn("days_inactive", F.datediff("import_date", utc_date(F.col("last_seen_at"))))
-    return rows.filter(F.col("days_inactive") > days).dropDuplicates(["id", "import_date", "last_seen_at"])
+    rows = (current.select("id", "import_date", "position", seen.alias("last_seen_at"))
+            .filter(F.col("last_seen_at").isNotNull() & F.col("id").isNotNull()))
+    # a participant listed twice counts once: the copy listed last
+    one = rows.groupBy("id").agg(F.max_by(F.struct("import_date", "last_seen_at"), "position").alias("r"))
+    one = one.select("id", "r.import_date", "r.last_seen_at").withColumn(
+        "days_inactive", F.datediff("import_date", utc_date(F.col("last_seen_at"))))
+    return one.filter(F.col("days_inactive") > days)
 
 
 def known_zones(spark) -> DataFrame:

@@ -77,7 +77,7 @@ def test_dependency_levels(spark, folder):
 CHECKS_SQL = f"""WITH {CURRENT_RUNS_CTE}, {LATEST_STATUS_CTE}, {G.RULES_CTE},
 days AS (SELECT CAST(d AS DATE) AS ref_date FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d))
 SELECT DISTINCT r.task_id, d.ref_date, r.prereq_task_id
-FROM rules r CROSS JOIN days d
+FROM rules r JOIN days d ON true
 LEFT JOIN latest_status l ON l.log_task_id = r.prereq_task_id AND l.run_date = d.ref_date
 WHERE r.reason IS NULL AND NOT list_contains(r.allowed_status, coalesce(l.status_flag, -1))
 """
