@@ -119,6 +119,19 @@ def run_gaps(runs: DataFrame) -> DataFrame:
         F.col("g.gap_start").alias("gap_start"))
 
 
+def shrink_messages(df: DataFrame) -> DataFrame:
+    """Replace each message by its error signature (prefix kept) before runs are merged.
+
+    Signatures are idempotent, so the signature of the shrunken message equals
+    that of the original; other messages become empty (never null, so a close's
+    validity is unchanged).  Multi-kilobyte tracebacks then never enter the shuffle.
+    """
+    msg = F.col("log_msg")
+    short = F.concat(F.lit(ERROR_PREFIX + "\n"), F.coalesce(error_signature(msg), F.lit("")))
+    return df.withColumn("log_msg", F.when(msg.isNull(), msg).when(msg.startswith(ERROR_PREFIX), short)
+                         .otherwise(F.lit("")))
+
+
 def signature_rows(current: DataFrame) -> DataFrame:
     """Failed runs whose message carries the error prefix, with their signature."""
     return (current.filter(_failed() & F.col("log_msg").startswith(ERROR_PREFIX))

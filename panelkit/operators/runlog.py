@@ -48,35 +48,38 @@ def valid_closes(updates: DataFrame) -> DataFrame:
     return updates.filter(close_reject_reason().isNull())
 
 
-def close_runs(runs: DataFrame, updates: DataFrame) -> DataFrame:
+def close_runs(runs: DataFrame, updates: DataFrame, with_messages: bool = True) -> DataFrame:
     """Apply closes to opened runs: one row per run, with its current status.
 
     Opens and valid closes are unioned and grouped once by the lower-cased id,
     so copies of opens collapse and the winning close (latest updated_at, ties
     to the greater update_id) is found in the same single shuffle, with
-    partial aggregation before it.
+    partial aggregation before it.  Reports that never read messages pass
+    ``with_messages=False``: messages (often multi-kilobyte tracebacks) then
+    stay out of the shuffle and the ``log_msg`` column is left out.
     """
-    opens = runs.select(
-        run_key().alias("key"),
-        F.struct("log_id", "log_task_id", "status_flag", "log_msg", "log_dt_time").alias("run"),
-        F.lit(None).cast("struct<updated_at:timestamp_ntz,update_id:bigint,status_flag:int,log_msg:string>")
-        .alias("close"))
+    run_fields = ["log_id", "log_task_id", "status_flag", "log_dt_time"] + (["log_msg"] if with_messages else [])
+    close_fields = ["updated_at", "update_id", "status_flag"] + (["log_msg"] if with_messages else [])
+    opens = runs.select(run_key().alias("key"), F.struct(*run_fields).alias("run"))
+    opens = opens.withColumn("close", F.lit(None).cast(
+        updates.select(F.struct(*close_fields).alias("c")).schema["c"].dataType))
     closes = valid_closes(updates).select(
         run_key().alias("key"),
         F.lit(None).cast(opens.schema["run"].dataType).alias("run"),
-        F.struct("updated_at", "update_id", "status_flag", "log_msg").alias("close"))
+        F.struct(*close_fields).alias("close"))
     merged = (opens.unionByName(closes).groupBy("key")
               .agg(F.first("run", ignorenulls=True).alias("run"), F.max("close").alias("close"))
               .filter(F.col("run").isNotNull()))
     closed = F.col("close").isNotNull()
-    return merged.select(
+    cols = [
         F.col("run.log_id").alias("log_id"),
         F.col("run.log_task_id").alias("log_task_id"),
         F.when(closed, F.col("close.status_flag")).otherwise(F.col("run.status_flag")).alias("status_flag"),
-        F.when(closed, F.col("close.log_msg")).otherwise(F.col("run.log_msg")).alias("log_msg"),
-        F.col("run.log_dt_time").alias("log_dt_time"),
-        F.col("close.updated_at").alias("closed_at"),
-    )
+    ]
+    if with_messages:
+        cols.append(F.when(closed, F.col("close.log_msg")).otherwise(F.col("run.log_msg")).alias("log_msg"))
+    cols += [F.col("run.log_dt_time").alias("log_dt_time"), F.col("close.updated_at").alias("closed_at")]
+    return merged.select(*cols)
 
 
 def latest_task_status(current: DataFrame) -> DataFrame:

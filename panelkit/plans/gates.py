@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from panelkit.operators import gates as G
 from panelkit.operators import graph as GR
 from panelkit.operators import runlog as R
-from panelkit.plans.runs import current_runs
+from panelkit.plans.runs import current_runs, current_status
 from panelkit.session import job_folder
 from panelkit.sinks.versioned import VersionedTable
 from panelkit.sources.tables import read_table
@@ -19,7 +19,7 @@ def _t(spark, base_dir, name):
 
 
 def _latest(spark, base_dir):
-    return R.latest_task_status(current_runs(spark, base_dir))
+    return R.latest_task_status(current_status(spark, base_dir))
 
 
 def holiday_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def gate_pass_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gate_first_pass_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.gate_first_pass_time(_t(spark, base_dir, "task_prerequisites"), current_runs(spark, base_dir))
+    return G.gate_first_pass_time(_t(spark, base_dir, "task_prerequisites"), current_status(spark, base_dir))
 
 
 def next_working_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,5 +101,5 @@ def run_gate_evaluation(spark: SparkSession, requests: DataFrame, rules: DataFra
 
 def gate_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_gate_evaluation(spark, _t(spark, base_dir, "gate_requests"), _t(spark, base_dir, "task_prerequisites"),
-                               _t(spark, base_dir, "holiday_calendar"), current_runs(spark, base_dir),
+                               _t(spark, base_dir, "holiday_calendar"), current_status(spark, base_dir),
                                job_folder(spark, "gate_evaluation"))

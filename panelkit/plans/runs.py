@@ -13,9 +13,15 @@ from panelkit.sinks.versioned import VersionedTable
 from panelkit.sources.tables import read_table
 
 
-def current_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current run log derived from opens and closes."""
-    return R.close_runs(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))
+def current_runs(spark: SparkSession, base_dir: str, with_messages: bool = True) -> DataFrame:
+    """The current run log derived from opens and closes (optionally without messages)."""
+    return R.close_runs(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"),
+                        with_messages)
+
+
+def current_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current run log without messages, for reports on statuses and times only."""
+    return current_runs(spark, base_dir, with_messages=False)
 
 
 def close_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,7 +33,7 @@ def close_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_task_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.latest_task_status(current_runs(spark, base_dir))
+    return R.latest_task_status(current_status(spark, base_dir))
 
 
 def recent_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,11 +45,11 @@ def run_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_durations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.run_durations(current_runs(spark, base_dir))
+    return R.run_durations(current_status(spark, base_dir))
 
 
 def stale_open_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.stale_open_runs(current_runs(spark, base_dir))
+    return R.stale_open_runs(current_status(spark, base_dir))
 
 
 def orphan_closes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,31 +57,37 @@ def orphan_closes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def task_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.task_daily_summary(current_runs(spark, base_dir))
+    return A.task_daily_summary(current_status(spark, base_dir))
 
 
 def task_monthly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.task_monthly_rollup(current_runs(spark, base_dir), read_table(spark, base_dir, "log_tasks"))
+    return A.task_monthly_rollup(current_status(spark, base_dir), read_table(spark, base_dir, "log_tasks"))
 
 
 def retries_until_success(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.retries_until_success(current_runs(spark, base_dir))
+    return A.retries_until_success(current_status(spark, base_dir))
 
 
 def failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.failure_streaks(R.latest_task_status(current_runs(spark, base_dir)))
+    return A.failure_streaks(R.latest_task_status(current_status(spark, base_dir)))
 
 
 def run_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.run_gaps(read_table(spark, base_dir, "run_log"))
 
 
+def _signed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current run log with messages reduced to their error signatures."""
+    return R.close_runs(A.shrink_messages(read_table(spark, base_dir, "run_log")),
+                        A.shrink_messages(read_table(spark, base_dir, "run_updates")))
+
+
 def error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.error_signatures(current_runs(spark, base_dir))
+    return A.error_signatures(_signed_runs(spark, base_dir))
 
 
 def top_failing_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.top_failing_tasks(current_runs(spark, base_dir))
+    return A.top_failing_tasks(current_status(spark, base_dir))
 
 
 def hourly_run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,16 +123,16 @@ def open_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_top_error_signatures(current_runs(spark, base_dir))
+    return A.approx_top_error_signatures(_signed_runs(spark, base_dir))
 
 
 def run_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.run_duration_quantiles(R.run_durations(current_runs(spark, base_dir)))
+    return A.run_duration_quantiles(R.run_durations(current_status(spark, base_dir)))
 
 
 def run_failure_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.run_failure_model(read_table(spark, base_dir, "run_log"), current_runs(spark, base_dir))
+    return M.run_failure_model(read_table(spark, base_dir, "run_log"), current_status(spark, base_dir))
 
 
 def run_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.run_duration_model(read_table(spark, base_dir, "run_log"), current_runs(spark, base_dir))
+    return M.run_duration_model(read_table(spark, base_dir, "run_log"), current_status(spark, base_dir))
