@@ -250,3 +250,98 @@ ORPHAN_CLOSES_SQL = """
 SELECT DISTINCT update_id, log_id, log_task_id, status_flag, updated_at FROM run_updates u
 WHERE log_id IS NOT NULL AND lower(log_id) NOT IN (SELECT lower(log_id) FROM run_log)
 """
+
+
+def conflicting_closes(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Opened runs closed more than once with different statuses, and which close won.
+
+    Such runs change their reported outcome depending on which close is
+    applied, so they are listed for follow-up: the distinct statuses sent,
+    the winning status (latest close, ties to the greater update_id) and the
+    time span of the closes.  Copies of one close count once.
+    """
+    opened = runs.select(run_key().alias("key")).distinct()
+    closes = valid_closes(updates).dropDuplicates(["update_id"]).withColumn("key", run_key())
+    per_run = (closes.join(opened, "key", "left_semi").groupBy("key")
+               .agg(F.count(F.lit(1)).cast("int").alias("n_closes"),
+                    F.array_sort(F.collect_set("status_flag")).alias("statuses"),
+                    F.max(F.struct("updated_at", "update_id", "status_flag")).getField("status_flag")
+                    .alias("winning_status"),
+                    F.min("updated_at").alias("first_close_at"), F.max("updated_at").alias("last_close_at"))
+               .filter(F.size("statuses") > 1))
+    ids = runs.select(run_key().alias("key"), "log_id", "log_task_id").dropDuplicates(["key"])
+    return per_run.join(ids, "key").select("log_id", "log_task_id", "n_closes", "statuses", "winning_status",
+                                            "first_close_at", "last_close_at")
+
+
+def run_log_quality_daily(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per day, the data problems of the run log: copied opens and closes, rejected and
+    orphan closes, and runs never closed.
+
+    Opens count on the day they opened, closes on the day they were sent.
+    """
+    opened_keys = runs.select(run_key().alias("key")).distinct().withColumn("is_open", F.lit(True))
+    open_day = (runs.groupBy(F.to_date("log_dt_time").alias("day"))
+                .agg(F.count(F.lit(1)).alias("n_open_rows"), F.count_distinct("log_id").alias("n_runs")))
+    u = (updates.withColumn("reason", close_reject_reason()).withColumn("key", run_key())
+         .join(opened_keys, "key", "left"))
+    close_day = (u.groupBy(F.to_date("updated_at").alias("day"))
+                 .agg(F.count(F.lit(1)).alias("n_close_rows"), F.count_distinct("update_id").alias("n_closes"),
+                      F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("update_id"))).alias("n_rejected"),
+                      F.count_distinct(F.when(F.col("key").isNotNull() & F.col("is_open").isNull(),
+                                              F.col("update_id"))).alias("n_orphan")))
+    closed_keys = valid_closes(updates).select(run_key().alias("key")).distinct()
+    unclosed = (runs.dropDuplicates(["log_id"]).withColumn("key", run_key())
+                .join(closed_keys, "key", "left_anti")
+                .groupBy(F.to_date("log_dt_time").alias("day")).agg(F.count(F.lit(1)).alias("n_unclosed")))
+    out = open_day.join(close_day, "day", "full").join(unclosed, "day", "left")
+    z = F.lit(0).cast("bigint")
+    return out.select(
+        "day",
+        F.coalesce("n_runs", z).alias("n_runs"),
+        (F.coalesce("n_open_rows", z) - F.coalesce("n_runs", z)).alias("n_open_copies"),
+        F.coalesce("n_closes", z).alias("n_closes"),
+        (F.coalesce("n_close_rows", z) - F.coalesce("n_closes", z)).alias("n_close_copies"),
+        F.coalesce("n_rejected", z).alias("n_rejected_closes"),
+        F.coalesce("n_orphan", z).alias("n_orphan_closes"),
+        F.coalesce("n_unclosed", z).alias("n_unclosed_runs"))
+
+
+CONFLICTING_CLOSES_SQL = """
+WITH closes AS (
+  SELECT DISTINCT update_id, lower(log_id) AS k, status_flag, updated_at FROM run_updates
+  WHERE log_task_id IS NOT NULL AND status_flag IS NOT NULL AND log_msg IS NOT NULL
+    AND log_id IS NOT NULL AND trim(log_id) <> ''
+    AND lower(log_id) IN (SELECT lower(log_id) FROM run_log)),
+per AS (
+  SELECT k, CAST(count(*) AS INTEGER) AS n_closes, list_sort(list_distinct(list(status_flag))) AS statuses,
+         arg_max(status_flag, (updated_at, update_id)) AS winning_status,
+         min(updated_at) AS first_close_at, max(updated_at) AS last_close_at
+  FROM closes GROUP BY k HAVING count(DISTINCT status_flag) > 1),
+ids AS (SELECT DISTINCT lower(log_id) AS k, log_id, log_task_id FROM run_log)
+SELECT ids.log_id, ids.log_task_id, n_closes, statuses, winning_status, first_close_at, last_close_at
+FROM per JOIN ids USING (k)
+"""
+
+RUN_LOG_QUALITY_DAILY_SQL = """
+WITH o AS (SELECT CAST(log_dt_time AS DATE) AS day, count(*) AS n_open_rows, count(DISTINCT log_id) AS n_runs
+           FROM run_log GROUP BY 1),
+u AS (SELECT *, lower(log_id) AS k,
+             (log_task_id IS NULL OR status_flag IS NULL OR log_msg IS NULL OR log_id IS NULL OR trim(log_id) = '')
+               AS rejected
+      FROM run_updates),
+c AS (SELECT CAST(updated_at AS DATE) AS day, count(*) AS n_close_rows, count(DISTINCT update_id) AS n_closes,
+             count(DISTINCT CASE WHEN rejected THEN update_id END) AS n_rejected,
+             count(DISTINCT CASE WHEN k IS NOT NULL AND k NOT IN (SELECT lower(log_id) FROM run_log)
+                                 THEN update_id END) AS n_orphan
+      FROM u GROUP BY 1),
+n AS (SELECT CAST(log_dt_time AS DATE) AS day, count(*) AS n_unclosed
+      FROM (SELECT DISTINCT log_id, log_dt_time FROM run_log) r
+      WHERE lower(log_id) NOT IN (SELECT k FROM u WHERE NOT rejected) GROUP BY 1)
+SELECT coalesce(o.day, c.day) AS day, coalesce(n_runs, 0) AS n_runs,
+       coalesce(n_open_rows, 0) - coalesce(n_runs, 0) AS n_open_copies,
+       coalesce(n_closes, 0) AS n_closes, coalesce(n_close_rows, 0) - coalesce(n_closes, 0) AS n_close_copies,
+       coalesce(n_rejected, 0) AS n_rejected_closes, coalesce(n_orphan, 0) AS n_orphan_closes,
+       coalesce(n.n_unclosed, 0) AS n_unclosed_runs
+FROM o FULL JOIN c ON o.day = c.day LEFT JOIN n ON n.day = coalesce(o.day, c.day)
+"""

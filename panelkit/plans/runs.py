@@ -136,3 +136,11 @@ def run_failure_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.run_duration_model(read_table(spark, base_dir, "run_log"), current_status(spark, base_dir))
+
+
+def conflicting_closes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.conflicting_closes(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))
+
+
+def run_log_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.run_log_quality_daily(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))

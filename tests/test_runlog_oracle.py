@@ -37,6 +37,8 @@ CASES = {
     "gate_first_pass_time": (gates.gate_first_pass_time, G.GATE_FIRST_PASS_TIME_SQL),
     "next_working_day": (gates.next_working_day, G.NEXT_WORKING_DAY_SQL),
     "missed_runs": (gates.missed_runs, G.MISSED_RUNS_SQL),
+    "conflicting_closes": (runs.conflicting_closes, R.CONFLICTING_CLOSES_SQL),
+    "run_log_quality_daily": (runs.run_log_quality_daily, R.RUN_LOG_QUALITY_DAILY_SQL),
 }
 
 
