@@ -253,7 +253,9 @@ def approx_distinct_participants(snap: DataFrame, rsd: float = 0.01) -> DataFram
 
 def task_name_clashes(tasks: DataFrame) -> DataFrame:
     """Tasks whose names collide once Unicode form, surrounding blanks and case are ignored."""
-    keyed = tasks.select("task_id", "task_name", name_key(F.col("task_name")).alias("name_key"))
+    names = tasks.select("task_name").distinct()
+    keys = names.select("task_name", name_key(F.col("task_name")).alias("name_key"))
+    keyed = tasks.select("task_id", "task_name").join(keys, "task_name")
     w = Window.partitionBy("name_key")
     return (keyed.withColumn("n_tasks", F.count("task_id").over(w))
             .filter(F.col("name_key").isNotNull() & (F.col("n_tasks") > 1)))

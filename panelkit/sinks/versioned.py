@@ -44,11 +44,15 @@ class VersionedTable:
         return f"{self.root}/_commits"
 
     def latest_commit(self):
-        """The newest commit row, or None for a table never written."""
-        if not path_exists(self.spark, self._commit_dir):
+        """The newest commit row, or None for a table never written.
+
+        Each commit is its own folder named by its zero-padded version, so the
+        newest is found by listing names and only that one commit is read.
+        """
+        names = [n for n in list_subfolders(self.spark, self._commit_dir) if n.startswith("v=")]
+        if not names:
             return None
-        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_dir)
-        rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._commit_dir}/{max(names)}").collect()
         return rows[0] if rows else None
 
     def read(self) -> DataFrame:
@@ -72,10 +76,12 @@ class VersionedTable:
         return path, int(obs.get["n"])
 
     def _commit(self, paths: list[str], n_rows: int, operation: str) -> int:
+        """Publish a new version; a writer racing for the same version fails instead of overwriting."""
         last = self.latest_commit()
         version = 0 if last is None else last["version"] + 1
         row = (version, paths, n_rows, operation, dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commit_dir)
+        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
+         .parquet(f"{self._commit_dir}/v={version:012d}"))
         return version
 
     def replace(self, df: DataFrame, allow_empty: bool = False) -> int:
