@@ -195,9 +195,13 @@ def inactive_participants(current: DataFrame, days: int = 3) -> DataFrame:
     return one.filter(F.col("days_inactive") > days)
 
 
+# Entries of the zone database that are not time zones, and "ROC", which the JVM's zone rules lack.
+NOT_ZONES = {"Factory", "localtime", "posixrules", "ROC"}
+
+
 def known_zones(spark) -> DataFrame:
     """IANA zone names (a few hundred; broadcast)."""
-    names = sorted(z for z in zoneinfo.available_timezones() if "/" in z or z in ("UTC", "GMT"))
+    names = sorted(z for z in zoneinfo.available_timezones() if z not in NOT_ZONES)
     return F.broadcast(spark.createDataFrame([(z,) for z in names], "time_zone string"))
 
 
