@@ -138,6 +138,18 @@ def attempt_status(pages: DataFrame, verdicts: DataFrame | None = None) -> DataF
     )
 
 
+def pages_of_import_dates(pages: DataFrame, dates: list) -> DataFrame:
+    """Only the pages of attempts whose import date is in ``dates``.
+
+    An attempt's import date depends on its earliest request only, so it is
+    found from the (fetch_id, requested_at) columns alone, a small columnar
+    read; the bodies of other attempts are then never parsed.
+    """
+    starts = (pages.groupBy("fetch_id").agg(F.min("requested_at").alias("first"))
+              .filter(utc_date(F.col("first")).isin(list(dates))).select("fetch_id"))
+    return pages.join(starts, "fetch_id", "left_semi")
+
+
 def fetch_attempt_status(pages: DataFrame) -> DataFrame:
     """The attempt verdicts in their published columns."""
     return attempt_status(pages).select(

@@ -35,8 +35,8 @@ def current_panel_rows(pages: DataFrame, run_date: dt.date = RUN_DATE) -> DataFr
     chosen = S.chosen_attempts(status).filter(F.col("import_date") <= F.lit(run_date))
     latest = chosen.groupBy("panel_id").agg(F.max(F.struct("import_date", "fetch_id")).getField("fetch_id")
                                             .alias("fetch_id"))
-    rows = P.record_rows(pages, status, verdicts).join(latest, "fetch_id", "left_semi")
-    return S.participants_since(rows)
+    chosen_pages = pages.join(latest, "fetch_id", "left_semi")
+    return S.participants_since(P.record_rows(chosen_pages, status, verdicts))
 
 
 def _day_sets(snap: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _snapshot_of(pages: DataFrame, day: dt.date) -> DataFrame:
-    return S.participant_snapshot(pages).filter(F.col("import_date") == F.lit(day))
+    return S.participant_snapshot(P.pages_of_import_dates(pages, [day])).filter(F.col("import_date") == F.lit(day))
 
 
 def snapshot_table(spark: SparkSession, root: str) -> VersionedTable:
