@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from panelkit.operators import gates as G
 from panelkit.operators import graph as GR
 from panelkit.operators import runlog as R
-from panelkit.plans.runs import current_runs, current_status
+from panelkit.plans.runs import current_status
 from panelkit.session import job_folder
 from panelkit.sinks.versioned import VersionedTable
 from panelkit.sources.tables import read_table

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.session import list_subfolders, path_exists
+from panelkit.session import list_subfolders
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),

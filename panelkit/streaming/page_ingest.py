@@ -59,7 +59,9 @@ class PageIngestSink:
                  .dropDuplicates(["response_id"]).checkpoint(eager=True))
         self.landing.replace_partitions(pages, touched)
         status = P.attempt_status(pages.drop("bucket")).checkpoint(eager=True)
-        emitted = self.records.read().select("fetch_id").distinct()
+        # an attempt's records all lie in its import_date partition: read only those partitions
+        dates = [r[0] for r in status.select("import_date").distinct().collect()]
+        emitted = self.records.read_partitions(dates).select("fetch_id").distinct()
         fresh = status.filter("good").select("fetch_id").join(emitted, "fetch_id", "left_anti")
         chosen = pages.drop("bucket").join(fresh, "fetch_id", "left_semi")
         self.records.append_partitioned(P.record_rows(chosen).select(*RECORD_SCHEMA.fieldNames()))

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelkit.operators import gates as G
-from panelkit.operators import graph as GR
 from panelkit.operators.runlog import CURRENT_RUNS_CTE, LATEST_STATUS_CTE
 from panelkit.plans import gates
 from tests.oracle import duck_rows
