@@ -202,3 +202,24 @@ def test_latest_status_tie_and_zero_gap(spark):
 def test_error_signature(spark, msg, sig):
     got = spark.createDataFrame([(msg,)], "m string").select(error_signature(F.col("m"))).first()[0]
     assert got == sig
+
+
+def test_first_pass_time_midnight_and_bucket_carry(spark):
+    day = dt.date(2024, 1, 10)
+    def at(h, m):
+        return dt.datetime(2024, 1, 10, h, m)
+    rules = spark.createDataFrame([
+        (1, 100, "poller ok", 500, [1]), (2, 100, "loader not failed", 600, [-1, 1, 3]),
+        (3, 200, "poller ok", 500, [1]),
+    ], schemas.TASK_PREREQUISITES)
+    current = spark.createDataFrame([
+        ("p0", 500, 2, "m", at(0, 0), None),    # failed exactly at midnight
+        ("p1", 500, 1, "m", at(0, 30), None),   # passing from 00:30
+        ("l1", 600, 2, "m", at(0, 10), None),   # loader fails 00:10 ...
+        ("l2", 600, 1, "m", at(3, 5), None),    # ... and succeeds in a later hour bucket
+        ("p2", 500, 2, "m", at(5, 0), None),    # poller fails at 05:00 and stays failed
+    ], "log_id string, log_task_id bigint, status_flag int, log_msg string, log_dt_time timestamp_ntz, "
+       "closed_at timestamp_ntz")
+    got = {(r["task_id"], r["ref_date"]): r["first_pass_at"]
+           for r in G.gate_first_pass_time(rules, current, day, day).collect()}
+    assert got == {(100, day): at(3, 5), (200, day): at(0, 30)}
