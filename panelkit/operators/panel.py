@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from panelkit import schemas
-from panelkit.functions.dates import SPAN_END, SPAN_START, span_days, utc_date
+from panelkit.functions.dates import SPAN_END, SPAN_START, instant_as_ntz, span_days, utc_date
 from panelkit.functions.text import name_key
 from panelkit.operators import pages as P
 from panelkit.operators import snapshot as S
@@ -213,7 +213,7 @@ def local_signup_hours(current: DataFrame) -> DataFrame:
     rows = (current.select("id", "time_zone", instant.alias("instant"))
             .filter(F.col("instant").isNotNull())
             .join(known_zones(current.sparkSession), "time_zone", "left_semi"))
-    utc_wall = F.expr("timestampadd(MICROSECOND, unix_micros(instant), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    utc_wall = instant_as_ntz(F.col("instant"))
     local = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), utc_wall)
     return (rows.select("id", F.hour(local).alias("local_hour"))
             .groupBy("local_hour").agg(F.count_distinct("id").alias("n_participants")))

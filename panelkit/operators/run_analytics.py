@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions.dates import hour_start, seconds_between
 from panelkit.functions.text import ERROR_PREFIX, error_signature
 from panelkit.operators.runlog import (CURRENT_RUNS_CTE, LATEST_STATUS_CTE, STARTED_OR_FAILED, SUCCESS,
                                        SUCCESS_WITH_WARNINGS)
@@ -97,7 +98,7 @@ def run_gaps(runs: DataFrame) -> DataFrame:
     busy task is therefore spread over many window partitions.
     """
     distinct = runs.select("log_task_id", "log_id", "log_dt_time").dropDuplicates(["log_id"])
-    b = distinct.withColumn("bucket", F.date_trunc("hour", "log_dt_time"))
+    b = distinct.withColumn("bucket", hour_start(F.col("log_dt_time")))
     inner_w = Window.partitionBy("log_task_id", "bucket").orderBy("log_dt_time", "log_id")
     inner = (b.withColumn("next_t", F.lead("log_dt_time").over(inner_w))
              .filter(F.col("next_t").isNotNull())
@@ -108,8 +109,7 @@ def run_gaps(runs: DataFrame) -> DataFrame:
     border = (ends.withColumn("prev_last", F.lag("last_t").over(outer_w))
               .filter(F.col("prev_last").isNotNull())
               .select("log_task_id", F.col("prev_last").alias("gap_start"), F.col("first_t").alias("next_t")))
-    gaps = inner.unionByName(border).withColumn("gap", F.expr(
-        "timestampdiff(MICROSECOND, gap_start, next_t) / 1000000.0"))
+    gaps = inner.unionByName(border).withColumn("gap", seconds_between("next_t", "gap_start"))
     # largest gap first, then the earliest start among equal gaps
     best = gaps.groupBy("log_task_id").agg(
         F.min(F.struct((-F.col("gap")).alias("neg_gap"), "gap_start")).alias("g"))
@@ -158,7 +158,7 @@ def top_failing_tasks(current: DataFrame, n: int = 10) -> DataFrame:
 
 def hourly_run_counts(runs: DataFrame) -> DataFrame:
     """Runs opened per task and clock hour; copies of an open count once."""
-    return (runs.groupBy("log_task_id", F.date_trunc("hour", "log_dt_time").cast("timestamp_ntz").alias("hour_start"))
+    return (runs.groupBy("log_task_id", hour_start(F.col("log_dt_time")).alias("hour_start"))
             .agg(F.count_distinct("log_id").alias("n_runs")))
 
 

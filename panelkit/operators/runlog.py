@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.dates import seconds_between
+from panelkit.functions.dates import ntz_literal, seconds_between
 
 # Run status codes.
 NO_RUN = -1
@@ -106,7 +106,7 @@ def run_durations(current: DataFrame) -> DataFrame:
 
 def stale_open_runs(current: DataFrame, as_of: dt.datetime = dt.datetime(2024, 4, 1)) -> DataFrame:
     """Runs still marked started and never closed, with their age in hours at ``as_of``."""
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ntz_literal(as_of)
     return (current.filter((F.col("status_flag") == STARTED_OR_FAILED) & F.col("closed_at").isNull())
             .withColumn("_as_of", as_of_lit)
             .select("log_id", "log_task_id", "log_dt_time",

@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # checkpoint files of collected datasets are removed by Spark itself
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

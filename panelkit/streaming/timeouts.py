@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelkit.functions.dates import ntz_from_micros, ntz_literal, ntz_micros
 from panelkit.operators import runlog as R
 from panelkit.session import checkpoint_root
 from panelkit.sinks.versioned import PartitionedVersionedTable, VersionedTable
@@ -75,7 +76,7 @@ class TimeoutSink:
         if before is not None:
             # opens older than the previous watermark are too late to be judged
             batch = batch.filter(F.col("log_dt_time").isNull()
-                                 | (F.col("log_dt_time") >= F.lit(before - self.lateness)))
+                                 | (F.col("log_dt_time") >= ntz_literal(before - self.lateness)))
         delta = batch.groupBy("key").agg(
             F.min_by(F.struct("log_id", "log_task_id", "log_dt_time"),
                      F.when(F.col("log_id").isNotNull(), F.col("log_dt_time"))).alias("run"),
@@ -93,14 +94,15 @@ class TimeoutSink:
             self.progress.replace(self.spark.createDataFrame([(now,)], PROGRESS_SCHEMA))
 
     def _decide(self, merged: DataFrame, watermark, batch_id: int) -> None:
-        merged = merged.withColumn("deadline", F.col("log_dt_time") + F.expr(
-            f"INTERVAL {int(self.timeout.total_seconds())} SECONDS")).checkpoint(eager=True)
+        shift = F.lit(int(self.timeout.total_seconds() * 1_000_000))
+        merged = merged.withColumn("deadline", ntz_from_micros(ntz_micros(F.col("log_dt_time")) + shift)
+                                   ).checkpoint(eager=True)
         if watermark is None:
             decided = F.col("log_id").isNotNull()
             expired = F.lit(True)
         else:
-            decided = F.col("log_id").isNotNull() & (F.col("deadline") <= F.lit(watermark))
-            expired = F.col("first_close") < F.lit(watermark - self.lateness)
+            decided = F.col("log_id").isNotNull() & (F.col("deadline") <= ntz_literal(watermark))
+            expired = F.col("first_close") < ntz_literal(watermark - self.lateness)
         timed_out = decided & (F.col("first_close").isNull() | (F.col("first_close") > F.col("deadline")))
         alerts = merged.filter(timed_out).select("log_id", "log_task_id", "log_dt_time", "deadline",
                                                  F.lit(batch_id).cast("bigint").alias("batch_id"))

@@ -21,6 +21,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="panelkit-test-ckpt-")
-    session = build_session("local[*]", 8, "panelkit-tests", {"spark.checkpoint.dir": ckpt})
+    extra = {"spark.checkpoint.dir": ckpt}
+    if os.environ.get("PANELKIT_TEST_SESSION_TZ"):
+        # results must not depend on the session's time zone
+        extra["spark.sql.session.timeZone"] = os.environ["PANELKIT_TEST_SESSION_TZ"]
+    session = build_session("local[*]", 8, "panelkit-tests", extra)
     yield session
     session.stop()
