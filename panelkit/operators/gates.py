@@ -260,7 +260,7 @@ def missed_runs(tasks: DataFrame, runs: DataFrame, holidays: DataFrame,
     return expected.join(logged, ["task_id", "run_date"], "left_anti")
 
 
-# Reference SQL (DuckDB dialect) for the gate queries; see runlog.CURRENT_RUNS_CTE.
+# Expected-result SQL (DuckDB dialect) for the gate queries; see runlog.CURRENT_RUNS_CTE.
 
 PARSED_REQUESTS_CTE = """
 req AS (

@@ -162,7 +162,7 @@ def hourly_run_counts(runs: DataFrame) -> DataFrame:
             .agg(F.count_distinct("log_id").alias("n_runs")))
 
 
-# Reference SQL (DuckDB dialect) for the reports; see runlog.CURRENT_RUNS_CTE.
+# Expected-result SQL (DuckDB dialect) for the reports; see runlog.CURRENT_RUNS_CTE.
 
 TASK_DAILY_SUMMARY_SQL = f"""WITH {CURRENT_RUNS_CTE}, {LATEST_STATUS_CTE}
 SELECT c.log_task_id, CAST(c.log_dt_time AS DATE) AS run_date, count(*) AS n_runs,

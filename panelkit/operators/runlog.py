@@ -173,7 +173,7 @@ def open_runs(requests: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the run-log queries return, over
+# Expected-result SQL (DuckDB dialect) stating what the run-log queries return, over
 # the input tables registered as views.  Tests compare the Spark jobs with it.
 CURRENT_RUNS_CTE = """
 current_runs AS (

@@ -128,7 +128,7 @@ def start_timeouts(spark: SparkSession, opens_location: str, updates_location: s
     return writer.start(), sink
 
 
-# Reference SQL (DuckDB dialect): the alerts once both inputs are complete.
+# Expected-result SQL (DuckDB dialect): the alerts once both inputs are complete.
 OPEN_RUN_TIMEOUTS_SQL = """
 WITH runs AS (SELECT DISTINCT log_id, log_task_id, log_dt_time FROM run_log WHERE status_flag = 2),
 closes AS (SELECT lower(log_id) AS k, updated_at FROM run_updates

@@ -1,4 +1,4 @@
-"""Compare Spark results with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare Spark results with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

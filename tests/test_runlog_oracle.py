@@ -1,4 +1,4 @@
-"""Run-log and gate jobs agree with their reference SQL on the test tables."""
+"""Run-log and gate jobs agree with their expected-result SQL on the test tables."""
 
 from __future__ import annotations
 
