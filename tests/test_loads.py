@@ -192,3 +192,19 @@ def test_history_restart_matches_clean_run(spark, folder):
     assert rows(resumed) == snap_rows(snap)
     again = loads.load_snapshot_history(spark, pages, root, dates_per_commit=10)
     assert rows(again) == snap_rows(snap)
+
+
+def test_failed_append_keeps_earlier_rows(spark, folder):
+    base, _, snap = folder
+    table = fresh_table(spark)
+    rows_in = spark.createDataFrame(snap_rows(snap, DAY), schemas.SNAPSHOT)
+    table.append(rows_in, batch_rows=50)
+    before = rows(table.read())
+    broken = rows_in.withColumn("tags", F.raise_error(F.lit("made-up failure for the test")))
+    with pytest.raises(Exception):
+        table.append(broken, batch_rows=50)
+    assert rows(table.read()) == before
+    # files hold at most one 50-row batch each
+    commit = table.latest_commit()
+    per_file = spark.read.parquet(*commit["paths"]).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in per_file) <= 50
