@@ -53,7 +53,9 @@ def dependency_levels(rules: DataFrame, closure: DataFrame | None = None) -> Dat
     """Longest upstream chain of each task; null on or below a cycle."""
     e = _freeze(edges(rules))
     closure = closure if closure is not None else upstream_closure(rules)
-    nodes = e.select("task_id").union(e.select(F.col("up").alias("task_id"))).distinct()
+    # every task named by a rule, including one whose only rules name no prerequisite
+    nodes = (rules.filter(F.col("task_id").isNotNull()).select("task_id")
+             .union(e.select(F.col("up").alias("task_id"))).distinct())
     cyclic = closure.filter(F.col("task_id") == F.col("upstream_task_id")).select("task_id").distinct()
     below = (closure.join(cyclic.withColumnRenamed("task_id", "upstream_task_id"), "upstream_task_id")
              .select("task_id"))

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelkit.operators import gates as G
+from panelkit.operators import graph as GR
 from panelkit.operators.runlog import CURRENT_RUNS_CTE, LATEST_STATUS_CTE
 from panelkit.plans import gates
 from tests.oracle import duck_rows
@@ -25,9 +26,10 @@ def graph(rules):
     up = defaultdict(set)
     nodes = set()
     for r in rules:
+        nodes.add(r["task_id"])
         if r["prereq_task_id"] is not None:
             up[r["task_id"]].add(r["prereq_task_id"])
-            nodes |= {r["task_id"], r["prereq_task_id"]}
+            nodes.add(r["prereq_task_id"])
     return up, nodes
 
 
@@ -57,6 +59,14 @@ def test_upstream_closure(spark, folder):
     assert rows(gates.upstream_closure(spark, base)) == expected
 
 
+def test_levels_include_tasks_without_prerequisite(spark):
+    from panelkit import schemas
+    # made-up rules: task 3 has only a rule with no prerequisite
+    rules = spark.createDataFrame([(1, 2, "a", 1, [1]), (2, 3, "b", None, [1])], schemas.TASK_PREREQUISITES)
+    got = sorted(tuple(r) for r in GR.dependency_levels(rules).collect())
+    assert got == [(1, 0, False), (2, 1, False), (3, 0, False)]
+
+
 def test_dependency_levels(spark, folder):
     base, rules = folder
     up, nodes = graph(rules)
