@@ -38,19 +38,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Uses ``spark.checkpoint.dir`` as configured for the cluster.  Only when it
-    is unset (local runs and tests) a private folder is created and registered.
+    Uses ``spark.checkpoint.dir`` as configured for the cluster (or a folder
+    already registered with the context).  Only when neither exists (local
+    runs and tests) is a private folder created, once per context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="panelkit-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        key = id(sc)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="panelkit-ckpt-")
+        root = _LOCAL_ROOTS[key]
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
