@@ -262,4 +262,5 @@ def task_name_clashes(tasks: DataFrame) -> DataFrame:
     keyed = tasks.select("task_id", "task_name").join(keys, "task_name")
     w = Window.partitionBy("name_key")
     return (keyed.withColumn("n_tasks", F.count("task_id").over(w))
-            .filter(F.col("name_key").isNotNull() & (F.col("n_tasks") > 1)))
+            .filter(F.col("name_key").isNotNull() & (F.col("n_tasks") > 1))
+            .select("task_id", "task_name", "name_key", "n_tasks"))

@@ -223,3 +223,18 @@ def test_first_pass_time_midnight_and_bucket_carry(spark):
     got = {(r["task_id"], r["ref_date"]): r["first_pass_at"]
            for r in G.gate_first_pass_time(rules, current, day, day).collect()}
     assert got == {(100, day): at(3, 5), (200, day): at(0, 30)}
+
+
+def test_task_name_clashes_on_built_rows(spark):
+    from panelkit.operators.panel import task_name_clashes
+    created = dt.datetime(2024, 1, 1)
+    # made-up task register: names differing only in blanks, case and Unicode form
+    tasks = spark.createDataFrame([
+        (1, "tLoad", "daily", None, "db", True, created), (2, " tload  ", "daily", None, "db", True, created),
+        (3, "Café Sync", None, None, "db", True, created), (4, "café sync", None, None, "db", True, created),
+        (5, "tOther", None, None, "db", False, created),
+    ], schemas.LOG_TASKS)
+    df = task_name_clashes(tasks)
+    assert df.columns == ["task_id", "task_name", "name_key", "n_tasks"]
+    got = sorted((r["task_id"], r["name_key"], r["n_tasks"]) for r in df.collect())
+    assert got == [(1, "tload", 2), (2, "tload", 2), (3, "café sync", 2), (4, "café sync", 2)]
