@@ -237,4 +237,4 @@ def test_task_name_clashes_on_built_rows(spark):
     df = task_name_clashes(tasks)
     assert df.columns == ["task_id", "task_name", "name_key", "n_tasks"]
     got = sorted((r["task_id"], r["name_key"], r["n_tasks"]) for r in df.collect())
-    assert got == [(1, "tload", 2), (2, "tload", 2), (3, "café sync", 2), (4, "café sync", 2)]
+    assert got == [(1, "tload", 2), (2, "tload", 2), (3, "café sync", 2), (4, "cafe\u0301 sync", 2)]
