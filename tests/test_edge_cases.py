@@ -231,10 +231,10 @@ def test_task_name_clashes_on_built_rows(spark):
     # made-up task register: names differing only in blanks, case and Unicode form
     tasks = spark.createDataFrame([
         (1, "tLoad", "daily", None, "db", True, created), (2, " tload  ", "daily", None, "db", True, created),
-        (3, "Café Sync", None, None, "db", True, created), (4, "café sync", None, None, "db", True, created),
+        (3, "Caf\u00e9 Sync", None, None, "db", True, created), (4, "cafe\u0301 sync", None, None, "db", True, created),
         (5, "tOther", None, None, "db", False, created),
     ], schemas.LOG_TASKS)
     df = task_name_clashes(tasks)
     assert df.columns == ["task_id", "task_name", "name_key", "n_tasks"]
     got = sorted((r["task_id"], r["name_key"], r["n_tasks"]) for r in df.collect())
-    assert got == [(1, "tload", 2), (2, "tload", 2), (3, "café sync", 2), (4, "cafe\u0301 sync", 2)]
+    assert got == [(1, "tload", 2), (2, "tload", 2), (3, "caf\u00e9 sync", 2), (4, "caf\u00e9 sync", 2)]
