@@ -22,6 +22,7 @@ MODULES = [participants, loads, runs, gates, streams]
 
 
 def find_job(name: str):
+    """The job function registered under ``name``."""
     if name == "sql_passthrough":
         return sql_source.sql_passthrough
     for module in MODULES:
@@ -32,6 +33,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="panelkit", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, e.g. participant_snapshot or gate_evaluation")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")

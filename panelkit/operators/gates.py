@@ -52,6 +52,7 @@ def _reject_reason(allowed: Column, prereq: Column) -> Column:
 
 
 def rules_with_reason(rules: DataFrame) -> DataFrame:
+    """The rules with the reason each one cannot be evaluated (null when valid)."""
     return rules.withColumn("reason", _reject_reason(F.col("allowed_status"), F.col("prereq_task_id")))
 
 
@@ -67,6 +68,7 @@ def rule_rejects(rules: DataFrame) -> DataFrame:
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
+    """Requests with a task and a real yyyy-MM-dd date, the date parsed."""
     return _parsed_requests(requests).filter(F.col("task_id").isNotNull() & F.col("ref_date").isNotNull())
 
 

@@ -100,6 +100,7 @@ def run_failure_model(runs: DataFrame, current: DataFrame, cutoff: dt.date = CUT
 
 
 def duration_examples(runs: DataFrame, current: DataFrame) -> DataFrame:
+    """Closed runs of at least a second, with open-time features and log duration."""
     d = R.run_durations(current).filter(F.col("duration_seconds") >= 1).select("log_id", "duration_seconds")
     return (open_features(runs, current).join(d, "log_id")
             .withColumn("log_duration", F.log("duration_seconds")))

@@ -102,6 +102,7 @@ def participant_daily_changes(snap: DataFrame) -> DataFrame:
 
 
 def timezone_mix(snap: DataFrame) -> DataFrame:
+    """Participants per time zone and import date."""
     return snap.groupBy("import_date", "time_zone").agg(F.count_distinct("id").alias("n_participants"))
 
 
@@ -142,6 +143,7 @@ def tag_counts(snap: DataFrame) -> DataFrame:
 
 
 def signup_cohorts(current: DataFrame) -> DataFrame:
+    """The current panel by sign-up month, with how many have a profile link."""
     return (current.groupBy(F.substring("created_at", 1, 7).alias("cohort_month"))
             .agg(F.count_distinct("id").alias("n_participants"),
                  F.count_distinct(F.when(F.col("profile_url").isNotNull(), F.col("id"))).alias("n_with_url")))

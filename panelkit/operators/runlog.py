@@ -45,6 +45,7 @@ def close_rejects(updates: DataFrame) -> DataFrame:
 
 
 def valid_closes(updates: DataFrame) -> DataFrame:
+    """Closes that pass every check."""
     return updates.filter(close_reject_reason().isNull())
 
 

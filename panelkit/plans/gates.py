@@ -23,49 +23,60 @@ def _latest(spark, base_dir):
 
 
 def holiday_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each run request's date is a holiday under its weekend flag."""
     return G.holiday_flags(_t(spark, base_dir, "gate_requests"), _t(spark, base_dir, "holiday_calendar"))
 
 
 def rule_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prerequisite rules that cannot be evaluated, with reason and illegal codes."""
     return G.rule_rejects(_t(spark, base_dir, "task_prerequisites"))
 
 
 def prerequisite_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid request against every valid rule of its task."""
     return G.prerequisite_checks(_t(spark, base_dir, "gate_requests"), _t(spark, base_dir, "task_prerequisites"),
                                  _latest(spark, base_dir))
 
 
 def prerequisite_gates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether all prerequisite rules of each request's task passed that day."""
     return G.prerequisite_gates(_t(spark, base_dir, "gate_requests"), _t(spark, base_dir, "task_prerequisites"),
                                 _latest(spark, base_dir))
 
 
 def gate_pass_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gate results of every gated task on every day of the span."""
     return G.gate_pass_calendar(_t(spark, base_dir, "task_prerequisites"), _latest(spark, base_dir))
 
 
 def gate_first_pass_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest instant of each day at which a gated task's rules all passed."""
     return G.gate_first_pass_time(_t(spark, base_dir, "task_prerequisites"), current_status(spark, base_dir))
 
 
 def next_working_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first runnable date on or after each valid request's date."""
     return G.next_working_day(_t(spark, base_dir, "gate_requests"), _t(spark, base_dir, "holiday_calendar"))
 
 
 def missed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Working days on which an active daily task logged no run."""
     return G.missed_runs(_t(spark, base_dir, "log_tasks"), _t(spark, base_dir, "run_log"),
                          _t(spark, base_dir, "holiday_calendar"))
 
 
 def upstream_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every direct and indirect prerequisite of each task, with the shortest chain."""
     return GR.upstream_closure(_t(spark, base_dir, "task_prerequisites"))
 
 
 def dependency_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longest upstream chain of each task, and whether it is on or below a cycle."""
     return GR.dependency_levels(_t(spark, base_dir, "task_prerequisites"))
 
 
 def blocked_root_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upstream tasks whose failure explains each failed gate."""
     rules = _t(spark, base_dir, "task_prerequisites")
     latest = _latest(spark, base_dir)
     return GR.blocked_root_causes(G.gate_pass_calendar(rules, latest), G.rule_day_checks(rules, latest))
@@ -100,6 +111,7 @@ def run_gate_evaluation(spark: SparkSession, requests: DataFrame, rules: DataFra
 
 
 def gate_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run, skip for a holiday, wait or invalid for every request; writes rejects and decisions."""
     return run_gate_evaluation(spark, _t(spark, base_dir, "gate_requests"), _t(spark, base_dir, "task_prerequisites"),
                                _t(spark, base_dir, "holiday_calendar"), current_status(spark, base_dir),
                                job_folder(spark, "gate_evaluation"))

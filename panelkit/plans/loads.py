@@ -72,6 +72,7 @@ def _snapshot_of(pages: DataFrame, day: dt.date) -> DataFrame:
 
 
 def snapshot_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The participant table kept under ``root``."""
     return VersionedTable(spark, f"{root}/participants", schemas.SNAPSHOT)
 
 
@@ -139,6 +140,7 @@ def _close(spark, closes: VersionedTable, log_id: str, status_flag: int, message
 
 
 def participant_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the daily import for 2024-03-31 into a fresh job folder; returns the participant table."""
     return run_participant_import(spark, _pages(spark, base_dir),
                                   job_folder(spark, "participant_import"))
 
@@ -195,10 +197,12 @@ def participant_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def participant_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attribute history of every participant as validity intervals."""
     return S.participant_versions(S.snapshot_rows(_pages(spark, base_dir)))
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per 50-row batch and running totals per panel and import date."""
     return S.load_audit(S.snapshot_rows(_pages(spark, base_dir)), BATCH_ROWS)
 
 
@@ -235,5 +239,6 @@ def load_snapshot_history(spark: SparkSession, pages: DataFrame, root: str, date
 
 
 def participant_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill every import date into a date-partitioned history table; returns it."""
     return load_snapshot_history(spark, _pages(spark, base_dir),
                                  job_folder(spark, "snapshot_history"))

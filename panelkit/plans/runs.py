@@ -25,54 +25,67 @@ def current_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def close_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closes that cannot be applied, with their first reason."""
     return R.close_rejects(read_table(spark, base_dir, "run_updates"))
 
 
 def close_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current run log: every opened run with its latest valid close applied."""
     return current_runs(spark, base_dir)
 
 
 def latest_task_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run and its current status per task and day."""
     return R.latest_task_status(current_status(spark, base_dir))
 
 
 def recent_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten newest runs of the current run log."""
     return R.recent_runs(current_runs(spark, base_dir))
 
 
 def run_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The [OK]/[ERROR] notice of every run."""
     return R.run_notices(current_runs(spark, base_dir), read_table(spark, base_dir, "log_tasks"))
 
 
 def run_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds from opening to the winning close, for closed runs."""
     return R.run_durations(current_status(spark, base_dir))
 
 
 def stale_open_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs still marked started and never closed, aged at the cut-off."""
     return R.stale_open_runs(current_status(spark, base_dir))
 
 
 def orphan_closes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closes whose run id matches no opened run."""
     return R.orphan_closes(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))
 
 
 def task_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs, successes, failures, open runs and the final status per task and day."""
     return A.task_daily_summary(current_status(spark, base_dir))
 
 
 def task_monthly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly run and failure counts by task, owner group, month and overall."""
     return A.task_monthly_rollup(current_status(spark, base_dir), read_table(spark, base_dir, "log_tasks"))
 
 
 def retries_until_success(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failures before the first success of each task-day, and when it came."""
     return A.retries_until_success(current_status(spark, base_dir))
 
 
 def failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each task's longest streak of consecutive failed days."""
     return A.failure_streaks(R.latest_task_status(current_status(spark, base_dir)))
 
 
 def run_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each task's longest silence between consecutive runs."""
     return A.run_gaps(read_table(spark, base_dir, "run_log"))
 
 
@@ -83,14 +96,17 @@ def _signed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error signatures with their frequency, task spread and first and last occurrence."""
     return A.error_signatures(_signed_runs(spark, base_dir))
 
 
 def top_failing_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, the ten tasks with the most runs closed as failed."""
     return A.top_failing_tasks(current_status(spark, base_dir))
 
 
 def hourly_run_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs opened per task and clock hour."""
     return A.hourly_run_counts(read_table(spark, base_dir, "run_log"))
 
 
@@ -116,6 +132,7 @@ def run_open_runs(spark: SparkSession, requests: DataFrame, tasks: DataFrame, ro
 
 
 def open_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open one run per valid request (run twice: the retry adds nothing); returns the run-open table."""
     root = job_folder(spark, "open_runs")
     requests, tasks = read_table(spark, base_dir, "gate_requests"), read_table(spark, base_dir, "log_tasks")
     run_open_runs(spark, requests, tasks, root)
@@ -123,24 +140,30 @@ def open_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_error_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The frequent error signatures from one frequent-items sketch."""
     return A.approx_top_error_signatures(_signed_runs(spark, base_dir))
 
 
 def run_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per task."""
     return A.run_duration_quantiles(R.run_durations(current_status(spark, base_dir)))
 
 
 def run_failure_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each run from March on ends failed, learned from earlier runs."""
     return M.run_failure_model(read_table(spark, base_dir, "run_log"), current_status(spark, base_dir))
 
 
 def run_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted duration of each closed run from March on, learned from earlier runs."""
     return M.run_duration_model(read_table(spark, base_dir, "run_log"), current_status(spark, base_dir))
 
 
 def conflicting_closes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs closed more than once with different statuses, and which close won."""
     return R.conflicting_closes(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))
 
 
 def run_log_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, copied opens and closes, rejected and orphan closes and unclosed runs."""
     return R.run_log_quality_daily(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))

@@ -30,12 +30,14 @@ def run_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_run_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly run counts maintained by a late-tolerant stream over the run log."""
     query, sink = start_hourly_counts(spark, base_dir, job_folder(spark, "hourly_run_counts_stream"))
     query.awaitTermination()
     return sink.result()
 
 
 def page_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of good attempts emitted by the page stream, once each."""
     query, sink = start_page_ingest(spark, base_dir, job_folder(spark, "page_stream_ingest"))
     query.awaitTermination()
     return sink.result()

@@ -68,6 +68,7 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of input table ``name`` under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 

@@ -34,6 +34,7 @@ class EmptyInputError(ValueError):
 
 
 class VersionedTable:
+    """A Parquet table changed only by committing complete new versions."""
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -35,16 +35,19 @@ def sign(secret: str, timestamp: int, nonce: str) -> str:
 
 
 def new_nonce(length: int = 15) -> str:
+    """A fresh 15-letter nonce for one request."""
     return "".join(random.choice(string.ascii_letters) for _ in range(length))
 
 
 def signed_params(client: str, secret: str, now: int | None = None, nonce: str | None = None) -> dict:
+    """The api_key, nonce, timestamp and signature parameters of one request."""
     now = int(time.time()) if now is None else now
     nonce = new_nonce() if nonce is None else nonce
     return {"api_key": client, "nonce": nonce, "timestamp": str(now), "signature": sign(secret, now, nonce)}
 
 
 class HttpTransport:
+    """GET requests to the live endpoint, with a timeout."""
     def __init__(self, url: str, timeout: float):
         self.url, self.timeout = url, timeout
 
@@ -75,15 +78,18 @@ class FolderTransport:
 
 
 class PagePartition(InputPartition):
+    """The pages one task reads: offset, offset + stride, ... of one panel."""
     def __init__(self, panel_id: int, offset: int, stride: int):
         self.panel_id, self.offset, self.stride = panel_id, offset, stride
 
 
 class ApiError(RuntimeError):
+    """The API answered with something other than 200, or paged without end."""
     pass
 
 
 class PanelApiReader(DataSourceReader):
+    """Reads the pages of its partitions, signing each request."""
     def __init__(self, options: dict):
         self.options = options
 
@@ -119,6 +125,8 @@ class PanelApiReader(DataSourceReader):
 
 
 class PanelApiSource(DataSource):
+    """The ``panel_api`` data source."""
+
     @classmethod
     def name(cls):
         return "panel_api"

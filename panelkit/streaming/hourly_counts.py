@@ -34,6 +34,7 @@ def hourly_counts(opens: DataFrame, lateness: str = "4 days") -> DataFrame:
 
 
 class HourlyCountSink:
+    """foreachBatch target that upserts updated hourly counts per touched day."""
     def __init__(self, spark: SparkSession, root: str):
         checkpoint_root(spark)
         self.table = PartitionedVersionedTable(spark, f"{root}/hourly_counts", RESULT_SCHEMA, "day")
@@ -53,6 +54,7 @@ class HourlyCountSink:
 
 def start_hourly_counts(spark: SparkSession, location: str, root: str, available_now: bool = True,
                         max_files: int | None = None):
+    """Start the hourly-count stream; returns (query, sink)."""
     sink = HourlyCountSink(spark, root)
     writer = (hourly_counts(table_stream(spark, location, "run_log", max_files))
               .writeStream.outputMode("update").foreachBatch(sink)

@@ -42,6 +42,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 class PageIngestSink:
+    """foreachBatch target that lands pages, judges touched attempts and emits good ones."""
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         checkpoint_root(spark)
         self.buckets = buckets
@@ -75,6 +76,7 @@ class PageIngestSink:
 
 def start_page_ingest(spark: SparkSession, location: str, root: str, available_now: bool = True,
                       max_files: int | None = None):
+    """Start the page-ingest stream; returns (query, sink)."""
     sink = PageIngestSink(spark, root)
     writer = (table_stream(spark, location, "participant_pages", max_files).writeStream.foreachBatch(sink)
               .option("checkpointLocation", f"{root}/_stream_checkpoint"))

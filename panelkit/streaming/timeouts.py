@@ -55,6 +55,7 @@ def events(opens: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class TimeoutSink:
+    """foreachBatch target that tracks undecided runs and writes alerts."""
     def __init__(self, spark: SparkSession, root: str, timeout: dt.timedelta = TIMEOUT,
                  lateness: dt.timedelta = LATENESS):
         checkpoint_root(spark)
@@ -120,6 +121,7 @@ class TimeoutSink:
 
 def start_timeouts(spark: SparkSession, opens_location: str, updates_location: str, root: str,
                    available_now: bool = True, max_files: int | None = None):
+    """Start the open-run timeout stream; returns (query, sink)."""
     sink = TimeoutSink(spark, root)
     stream = events(table_stream(spark, opens_location, "run_log", max_files),
                     table_stream(spark, updates_location, "run_updates", max_files))
