@@ -28,8 +28,20 @@ GROUP BY r.log_task_id, t.task_name
 """
 
 
+def register_run_views(spark: SparkSession, base_dir: str) -> None:
+    """Views over the run tables: the inputs, plus the derived ``current_runs`` (closes applied)
+    and ``latest_task_status`` (latest run per task and day), all lazy."""
+    from panelkit.operators import runlog as R
+    from panelkit.sources.tables import read_table
+
+    register_views(spark, base_dir, ["run_log", "run_updates", "log_tasks"])
+    current = R.close_runs(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))
+    current.createOrReplaceTempView("current_runs")
+    R.latest_task_status(current).createOrReplaceTempView("latest_task_status")
+
+
 def sql_passthrough(spark: SparkSession, base_dir: str, text: str = TASK_SUMMARY_SQL,
                     args: dict | None = None) -> DataFrame:
-    """Register the run tables as views and run ``text`` with ``args`` over them."""
-    register_views(spark, base_dir, ["run_log", "run_updates", "log_tasks"])
+    """Register the run views and run ``text`` with ``args`` over them."""
+    register_run_views(spark, base_dir)
     return sql_query(spark, text, args if args is not None else {"status": 2})

@@ -73,6 +73,9 @@ def test_sql_with_bound_values_keeps_quotes(spark, data_root):
     df = sql_passthrough(spark, os.path.join(data_root, "sf0.01"))
     assert df.columns == ["log_task_id", "task_name", "n_rows", "n_runs", "n_with_status"]
     assert df.count() > 0
+    latest = sql_passthrough(spark, os.path.join(data_root, "sf0.01"),
+                             "SELECT count(*) AS n FROM latest_task_status WHERE status_flag = :s", {"s": 1})
+    assert latest.first()["n"] > 0
 
 
 def test_jdbc_arguments():
