@@ -39,13 +39,22 @@ def current_panel_rows(pages: DataFrame, run_date: dt.date = RUN_DATE) -> DataFr
     return S.participants_since(P.record_rows(chosen_pages, status, verdicts))
 
 
-def _day_sets(snap: DataFrame) -> DataFrame:
-    """Distinct (panel, date, id) with the panel's previous snapshot date and next one."""
-    ids = snap.filter(F.col("id").isNotNull()).select("panel_id", "import_date", "id").distinct()
+def _panel_dates(snap: DataFrame) -> DataFrame:
+    """Each panel's snapshot dates with the previous and next one (one row per panel and date)."""
     dates = snap.select("panel_id", "import_date").distinct()
     w = Window.partitionBy("panel_id").orderBy("import_date")
-    return ids, dates.withColumn("prev_import_date", F.lag("import_date").over(w)).withColumn(
-        "next_import_date", F.lead("import_date").over(w))
+    return (dates.withColumn("panel_prev", F.lag("import_date").over(w))
+            .withColumn("panel_next", F.lead("import_date").over(w)))
+
+
+def _appearances(rows: DataFrame, snap: DataFrame) -> DataFrame:
+    """Per (panel, id, date): the id's previous and next appearance in the panel and the panel's
+    previous and next snapshot dates.  The window is per panel and id, so it is bounded by the
+    number of days, and no set of ids is joined with another."""
+    w = Window.partitionBy("panel_id", "id").orderBy("import_date")
+    seen = (rows.withColumn("prev_app", F.lag("import_date").over(w))
+            .withColumn("next_app", F.lead("import_date").over(w)))
+    return seen.join(_panel_dates(snap), ["panel_id", "import_date"])
 
 
 def panel_daily_counts(snap: DataFrame) -> DataFrame:
@@ -54,19 +63,17 @@ def panel_daily_counts(snap: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("id").alias("n_participants"),
         F.count_distinct(F.when(F.col("profile_url").isNotNull(), F.col("id"))).alias("n_with_url"))
-    ids, dates = _day_sets(snap)
-    now = ids.join(dates.select("panel_id", "import_date", "prev_import_date"), ["panel_id", "import_date"])
-    # each id of a date, moved to the panel's next date, stands for "present the day before"
-    before = (ids.join(dates.select("panel_id", "import_date", "next_import_date"), ["panel_id", "import_date"])
-              .filter(F.col("next_import_date").isNotNull())
-              .select("panel_id", F.col("next_import_date").alias("import_date"), "id",
-                      F.lit(True).alias("was")))
-    now = now.withColumn("is", F.lit(True))
-    both = now.join(before, ["panel_id", "import_date", "id"], "full")
-    churn = both.groupBy("panel_id", "import_date").agg(
-        F.count(F.when(F.col("is") & F.col("was").isNull(), 1)).alias("n_joined"),
-        F.count(F.when(F.col("was") & F.col("is").isNull(), 1)).alias("n_left"))
-    return (base.join(churn, ["panel_id", "import_date"], "left")
+    ids = snap.filter(F.col("id").isNotNull()).select("panel_id", "import_date", "id").distinct()
+    seen = _appearances(ids, snap)
+    # joined: not present on the panel's previous date (all ids on its first date)
+    joined = (seen.filter(F.col("panel_prev").isNull() | F.col("prev_app").isNull()
+                          | (F.col("prev_app") != F.col("panel_prev")))
+              .groupBy("panel_id", "import_date").agg(F.count(F.lit(1)).alias("n_joined")))
+    # left: present now but absent on the panel's next date, counted on that next date
+    left = (seen.filter(F.col("panel_next").isNotNull()
+                        & (F.col("next_app").isNull() | (F.col("next_app") != F.col("panel_next"))))
+            .groupBy("panel_id", F.col("panel_next").alias("import_date")).agg(F.count(F.lit(1)).alias("n_left")))
+    return (base.join(joined, ["panel_id", "import_date"], "left").join(left, ["panel_id", "import_date"], "left")
             .select("panel_id", "import_date", "n_rows", "n_participants", "n_with_url",
                     F.coalesce("n_joined", F.lit(0)).cast("bigint").alias("n_joined"),
                     F.coalesce("n_left", F.lit(0)).cast("bigint").alias("n_left")))
@@ -76,29 +83,24 @@ def _last_copy(snap: DataFrame) -> DataFrame:
     """One row per (panel, date, id): the copy with the greater position."""
     latest = F.max_by(F.struct(*ATTRS), F.col("position"))
     return (snap.filter(F.col("id").isNotNull())
-            .groupBy("panel_id", "import_date", "id").agg(latest.alias("a"))
-            .select("panel_id", "import_date", "id", *[F.col(f"a.{c}").alias(c) for c in ATTRS]))
+            .groupBy("panel_id", "import_date", "id").agg(latest.alias("a")))
 
 
 def participant_daily_changes(snap: DataFrame) -> DataFrame:
     """Ids added, removed or changed between consecutive snapshot dates of each panel."""
     rows = _last_copy(snap)
-    _, dates = _day_sets(snap)
-    now = rows.join(dates.select("panel_id", "import_date", "prev_import_date"), ["panel_id", "import_date"])
-    before = (rows.join(dates.select("panel_id", "import_date", "next_import_date"), ["panel_id", "import_date"])
-              .filter(F.col("next_import_date").isNotNull())
-              .select("panel_id", F.col("next_import_date").alias("import_date"), "id",
-                      F.struct(*ATTRS).alias("old")))
-    now = now.select("panel_id", "import_date", "prev_import_date", "id", F.struct(*ATTRS).alias("new"))
-    j = now.join(before, ["panel_id", "import_date", "id"], "full")
-    prev = dates.select("panel_id", "import_date", F.col("prev_import_date").alias("p2"))
-    j = j.join(prev, ["panel_id", "import_date"], "left")
-    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
-              .when(~F.col("new").eqNullSafe(F.col("old")), "changed"))
-    return (j.filter(F.col("p2").isNotNull())
-            .select("panel_id", "import_date", F.col("p2").alias("prev_import_date"), "id",
-                    change.alias("change"))
-            .filter(F.col("change").isNotNull()))
+    w = Window.partitionBy("panel_id", "id").orderBy("import_date")
+    seen = _appearances(rows.withColumn("prev_a", F.lag("a").over(w)), snap)
+    was_there = F.col("prev_app").isNotNull() & (F.col("prev_app") == F.col("panel_prev"))
+    now = seen.filter(F.col("panel_prev").isNotNull()).select(
+        "panel_id", "import_date", F.col("panel_prev").alias("prev_import_date"), "id",
+        F.when(~was_there, F.lit("added"))
+        .when(~F.col("a").eqNullSafe(F.col("prev_a")), F.lit("changed")).alias("change"))
+    gone = seen.filter(F.col("panel_next").isNotNull()
+                       & (F.col("next_app").isNull() | (F.col("next_app") != F.col("panel_next")))).select(
+        "panel_id", F.col("panel_next").alias("import_date"), F.col("import_date").alias("prev_import_date"), "id",
+        F.lit("removed").alias("change"))
+    return now.filter(F.col("change").isNotNull()).unionByName(gone)
 
 
 def timezone_mix(snap: DataFrame) -> DataFrame:
