@@ -268,3 +268,27 @@ def task_name_clashes(tasks: DataFrame) -> DataFrame:
     return (keyed.withColumn("n_tasks", F.count("task_id").over(w))
             .filter(F.col("name_key").isNotNull() & (F.col("n_tasks") > 1))
             .select("task_id", "task_name", "name_key", "n_tasks"))
+
+
+def panel_attempt_retries(status: DataFrame) -> DataFrame:
+    """Per panel and import date: attempts made, failed attempts before the first good one, and
+    the delay from the first attempt to the first good one (null when none was good).
+
+    Built on the per-attempt table only (one small row per attempt), so it costs one aggregation.
+    """
+    first_good = F.min(F.when(F.col("good"), F.struct("first_requested_at", "fetch_id")))
+    agg = status.groupBy("panel_id", "import_date").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.min("first_requested_at").alias("first_attempt_at"),
+        first_good.alias("g"))
+    before = (status.join(agg.select("panel_id", "import_date", "g"), ["panel_id", "import_date"])
+              .filter(~F.col("good") & (F.col("g").isNull()
+                                        | (F.struct("first_requested_at", "fetch_id") < F.col("g"))))
+              .groupBy("panel_id", "import_date").agg(F.count(F.lit(1)).alias("n_failed_before_good")))
+    return (agg.join(before, ["panel_id", "import_date"], "left")
+            .select("panel_id", "import_date", "n_attempts",
+                    F.coalesce("n_failed_before_good", F.lit(0)).cast("bigint").alias("n_failed_before_good"),
+                    F.col("g.first_requested_at").isNotNull().alias("got_good"),
+                    "first_attempt_at", F.col("g.first_requested_at").alias("first_good_at"),
+                    ((F.unix_micros("g.first_requested_at") - F.unix_micros("first_attempt_at"))
+                     / F.lit(1_000_000.0)).alias("delay_seconds")))

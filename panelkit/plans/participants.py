@@ -130,3 +130,8 @@ def approx_distinct_participants(spark: SparkSession, base_dir: str) -> DataFram
 def task_name_clashes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registered tasks whose names collide after Unicode, blank and case folding."""
     return N.task_name_clashes(read_table(spark, base_dir, "log_tasks"))
+
+
+def panel_attempt_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per panel and day, attempts needed for a good snapshot and the delay until it."""
+    return N.panel_attempt_retries(P.attempt_status(_pages(spark, base_dir)))

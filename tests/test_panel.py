@@ -296,3 +296,27 @@ def test_task_name_clashes(spark, data_root):
     out = [(t["task_id"], t["task_name"], key[t["task_id"]], n[key[t["task_id"]]]) for t in tasks
            if n[key[t["task_id"]]] > 1]
     assert rows(M.task_name_clashes(spark, base)) == exp(out)
+
+
+def test_panel_attempt_retries(spark, folder):
+    base, pages, _ = folder
+    by_day = defaultdict(list)
+    for a in B.attempts(pages).values():
+        by_day[(a["panel_id"], a["import_date"])].append(a)
+    out = []
+    for (p, d), atts in by_day.items():
+        atts.sort(key=lambda a: (a["first_req"], a["fetch_id"]))
+        good = [a for a in atts if a["good"]]
+        first = atts[0]["first_req"]
+        g = good[0] if good else None
+        failed = sum(1 for a in atts if not a["good"] and (g is None or (a["first_req"], a["fetch_id"]) <
+                                                          (g["first_req"], g["fetch_id"])))
+        out.append((p, d, len(atts), failed, g is not None, first, g["first_req"] if g else None,
+                    (g["first_req"] - first).total_seconds() if g else None))
+    got = [tuple(r) for r in M.panel_attempt_retries(spark, base).collect()]
+
+    def norm(rows):
+        return sorted(((r[0], r[1], r[2], r[3], r[4], r[5].replace(tzinfo=None) if r[5] else None,
+                        r[6].replace(tzinfo=None) if r[6] else None,
+                        round(r[7], 6) if r[7] is not None else None) for r in rows), key=repr)
+    assert norm(got) == norm(out)
