@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.dates import SPAN_END, SPAN_START, is_weekend, parse_iso_date, span_days
+from panelkit.functions.dates import SPAN_END, SPAN_START, is_weekend, parse_iso_date, seconds_between, span_days
 from panelkit.operators.runlog import CURRENT_RUNS_CTE, LATEST_STATUS_CTE
 
 # The status codes a rule may accept: no run, success, started/failed, success with warnings.
@@ -374,3 +374,27 @@ WHERE isodow(days.run_date) <= 5
   AND days.run_date NOT IN (SELECT holiday_date FROM holiday_calendar WHERE holiday_date IS NOT NULL)
   AND NOT EXISTS (SELECT 1 FROM run_log r WHERE r.log_task_id = t.task_id AND CAST(r.log_dt_time AS DATE) = days.run_date)
 """
+
+
+def gate_wait_durations(requests: DataFrame, first_pass: DataFrame) -> DataFrame:
+    """How long after each request its task's prerequisites first passed on the requested day.
+
+    One row per valid request of a gated task (no rejected rule) whose date lies in the span
+    of ``first_pass`` (gate_first_pass_time).  wait_seconds is 0 when the gate had already
+    passed when the request came, and null when it never passed that day.
+    """
+    req = valid_requests(requests).select("request_id", "task_id", "ref_date", "requested_at")
+    j = req.join(first_pass, ["task_id", "ref_date"])
+    wait = F.greatest(seconds_between("first_pass_at", "requested_at"), F.lit(0.0))
+    return j.select("request_id", "task_id", "ref_date", "requested_at", "first_pass_at",
+                    F.when(F.col("first_pass_at").isNotNull(), wait).alias("wait_seconds"))
+
+
+GATE_WAIT_DURATIONS_SQL = f"""WITH fp AS ({GATE_FIRST_PASS_TIME_SQL}), {PARSED_REQUESTS_CTE}
+SELECT q.request_id, q.task_id, q.ref_date, q.requested_at, fp.first_pass_at,
+       CASE WHEN fp.first_pass_at IS NULL THEN NULL
+            ELSE greatest(CAST(epoch_us(fp.first_pass_at) - epoch_us(q.requested_at) AS DOUBLE) / 1e6, 0.0)
+       END AS wait_seconds
+FROM req q JOIN fp ON fp.task_id = q.task_id AND fp.ref_date = q.ref_date
+WHERE q.task_id IS NOT NULL AND q.ref_date IS NOT NULL
+"""

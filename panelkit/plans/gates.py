@@ -115,3 +115,9 @@ def gate_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_gate_evaluation(spark, _t(spark, base_dir, "gate_requests"), _t(spark, base_dir, "task_prerequisites"),
                                _t(spark, base_dir, "holiday_calendar"), current_status(spark, base_dir),
                                job_folder(spark, "gate_evaluation"))
+
+
+def gate_wait_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after each request its prerequisites first passed on the requested day."""
+    first_pass = G.gate_first_pass_time(_t(spark, base_dir, "task_prerequisites"), current_status(spark, base_dir))
+    return G.gate_wait_durations(_t(spark, base_dir, "gate_requests"), first_pass)

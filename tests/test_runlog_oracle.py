@@ -38,6 +38,7 @@ CASES = {
     "next_working_day": (gates.next_working_day, G.NEXT_WORKING_DAY_SQL),
     "missed_runs": (gates.missed_runs, G.MISSED_RUNS_SQL),
     "conflicting_closes": (runs.conflicting_closes, R.CONFLICTING_CLOSES_SQL),
+    "gate_wait_durations": (gates.gate_wait_durations, G.GATE_WAIT_DURATIONS_SQL),
     "run_log_quality_daily": (runs.run_log_quality_daily, R.RUN_LOG_QUALITY_DAILY_SQL),
 }
 
