@@ -29,6 +29,8 @@ from panelkit.sources.tables import read_table
 MAX_DOCUMENTS = 20_000
 #: Rarer words and pairs count as the shared backoff says.
 LEAST_COUNT = 6
+#: The curve without labelled documents: only an expression 8 times likelier in toxic text tips the score.
+PRIOR_CURVE = np.array([-5.0, 0.3, 2.5])
 #: Documents with at least this score are called toxic.
 TOXIC_SCORE = 0.7
 
@@ -154,13 +156,13 @@ def _features(mean: np.ndarray, worst: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Logistic regression by Newton's method with a light penalty; classes weigh the same."""
+    """Logistic regression by Newton's method, drawn towards ``PRIOR_CURVE``; classes weigh the same."""
     weight = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) * len(y)
-    beta = np.zeros(x.shape[1])
+    beta = PRIOR_CURVE.copy()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        grad = x.T @ (weight * (p - y)) + 0.1 * beta
-        beta -= np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(beta)), grad)
+        grad = x.T @ (weight * (p - y)) + (beta - PRIOR_CURVE)
+        beta -= np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(len(beta)), grad)
     return beta
 
 
