@@ -31,12 +31,12 @@ LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astyp
 
 _BASE = 0x9E3779B97F4A7C15
 _RANDOM = np.random.default_rng(20240101)
-_BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
 _POSITION_CODES = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def BASE_POWERS(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2^64."""
     both = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
@@ -89,9 +89,9 @@ class Words:
             base = self.starts[a]
             b = max(a + 1, int(np.searchsorted(self.ends, base + HASH_BYTES, "right")))
             end = int(self.ends[b - 1] - base)
-            powers, inverses = _powers(max(HASH_BYTES, end + 1))
+            powers, inverses = BASE_POWERS(max(HASH_BYTES, end + 1))
             sums = np.zeros(end + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self.data[base:base + end]] * powers[:end], out=sums[1:])
+            np.cumsum(BYTE_CODES[self.data[base:base + end]] * powers[:end], out=sums[1:])
             starts, ends = self.starts[a:b] - base, self.ends[a:b] - base
             out[a:b] = mix((sums[ends] - sums[starts]) * inverses[starts])
             a = b
