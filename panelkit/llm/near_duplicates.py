@@ -139,7 +139,8 @@ def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFra
     bags = stored(annotate(texts.join(wanted, "doc_id"), ["doc_id"], _weights, "bag binary")
                   .groupBy("document.doc_id").agg(F.min("bag").alias("bag")).withColumnRenamed("doc_id", "node"), "duplicate-shingles")
     links, roots = None, entries.select("node", F.col("node").alias("root")).distinct()
-    for turn in range(LEADERS + 1):
+    turn = 0
+    while turn <= LEADERS:
         placed = entries.join(roots, "node")
         rank = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
         first = placed.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
@@ -150,11 +151,13 @@ def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFra
             apart = apart.drop("leader").join(others, "bucket").where("root != other_root")
         pairs = apart.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         found = stored(_verified(pairs, bags, least), "duplicate-links")
-        links = found if links is None else links.union(found)
-        if turn < LEADERS and found.isEmpty():
+        if found.isEmpty():
+            turn = LEADERS if turn < LEADERS else turn + 1
             continue
+        links = found if links is None else links.union(found)
         roots = stored(entries.select("node").distinct().join(components(links), "node", "left")
                        .select("node", F.coalesce("root", "node").alias("root")), "duplicate-roots")
+        turn += 1
     groups = (marked.where("bands is not null").join(leaders.select("copy", F.col("doc_id").alias("node")), "copy")
               .join(roots, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("group_id")))
     return documents.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
