@@ -6,8 +6,8 @@ shingle that arrives first. Two texts agree in a register with their probability
 shingle stops as soon as its next arrival comes later than all registers of its text have been reached.
 
 Texts that agree in all registers of a band meet in a bucket. They are compared with one leader of the
-bucket, then with further leaders, as long as that links texts; what is still apart in a bucket is compared
-pair by pair. So a large group of copies costs a few comparisons for each text, and no link is lost.
+bucket, then with another. What is still apart is paired with the rest of its bucket, unless shingles that only
+one text has rule that out. So a text of a large group costs a few comparisons, and no link is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SIMILARITY = 0.8
 #: With 20 bands of 5 registers, two texts of similarity 0.8 share no bucket in 1 of 2,800 cases.
 BANDS, ROWS = 20, 5
 #: Rounds in which texts are compared with one leader of each bucket.
-LEADERS = 5
+LEADERS = 2
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +86,9 @@ def _weights(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
     hashes = (hashes >> np.uint64(32)).astype(np.uint32)
     order = np.lexsort((hashes, owners))
     cuts = np.searchsorted(owners[order], np.arange(len(offsets)))
-    return [pa.array([hashes[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())]
+    bags = [hashes[order[a:b]] for a, b in zip(cuts[:-1], cuts[1:])]
+    sizes = [len(np.unique(bag)) for bag in bags]
+    return [pa.array([bag.tobytes() for bag in bags], pa.binary()), pa.array(sizes, pa.int64()), pa.array([n == len(bag) for n, bag in zip(sizes, bags)])]
 
 
 def similarity(one: np.ndarray, other: np.ndarray) -> float:
@@ -119,6 +121,38 @@ def _verified(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "bag_a", "bag_b").mapInArrow(compare, "a long, b long")
 
 
+def _own_shingles(bags: DataFrame) -> DataFrame:
+    """(node, own): how many shingles of each text stand in no other one of ``bags``; texts without any are left out."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.unique(np.frombuffer(x, np.uint32)) for x in batch.column("bag").to_pylist()]
+            nodes = np.repeat(batch.column("node").to_numpy(), [len(x) for x in sets])
+            yield pa.RecordBatch.from_pydict({"node": nodes, "shingle": np.concatenate([*sets, np.zeros(0, np.uint32)]).view(np.int32)})
+
+    rows = bags.select("node", "bag").mapInArrow(unpack, "node long, shingle int")
+    return rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _remaining_pairs(placed: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no group yet and may be similar enough.
+
+    A shingle that no other text has can't be in common. So two texts of m and n shingles, k and l of them
+    their own, are at most (m - k) / (m + l) similar, which rules out nearly all pairs inside the join. Texts
+    that repeat shingles are never ruled out.
+    """
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket", "low")
+    entries = placed.join(mixed, "bucket")
+    texts = stored(bags.join(entries.select("node").distinct(), "node"), "duplicate-open")
+    own = F.when(F.col("plain"), F.coalesce("own", F.lit(0)))
+    sizes = stored(texts.join(_own_shingles(texts), "node", "left").select("node", "size", own.alias("own")), "duplicate-sizes")
+    entries = entries.join(sizes, "node")
+    left = entries.where("root != low").select("bucket", *[F.col(c).alias("a_" + c) for c in ("node", "root", "size", "own")])
+    right = entries.select("bucket", *[F.col(c).alias("b_" + c) for c in ("node", "root", "size", "own")])
+    may = F.expr(f"least(a_size - a_own, b_size - b_own) >= {least} * greatest(a_size + b_own, b_size + a_own)")
+    pairs = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a_root") != F.col("b_root")) & F.coalesce(may, F.lit(True)))
+    return pairs.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
 def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id): the least id among the texts that a document is linked to, over any number of links.
 
@@ -136,28 +170,24 @@ def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFra
     entries = stored(entries.join(shared.select("bucket"), "bucket"), "duplicate-buckets")
 
     wanted = entries.select(F.col("node").alias("doc_id")).distinct()
-    bags = stored(annotate(texts.join(wanted, "doc_id"), ["doc_id"], _weights, "bag binary")
-                  .groupBy("document.doc_id").agg(F.min("bag").alias("bag")).withColumnRenamed("doc_id", "node"), "duplicate-shingles")
+    bags = stored(annotate(texts.join(wanted, "doc_id"), ["doc_id"], _weights, "bag binary, size long, plain boolean")
+                  .groupBy("document.doc_id").agg(F.min(F.struct("bag", "size", "plain")).alias("least")).select(F.col("doc_id").alias("node"), "least.*"), "duplicate-shingles")
     links, roots = None, entries.select("node", F.col("node").alias("root")).distinct()
-    turn = 0
-    while turn <= LEADERS:
+    for turn in range(LEADERS + 1):
         placed = entries.join(roots, "node")
-        rank = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
-        first = placed.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-        first = first.where("low < high").select("bucket", F.col("first.node").alias("leader"), F.col("first.root").alias("leader_root"))
-        apart = placed.join(first, "bucket").where("root != leader_root")
-        if turn == LEADERS:  # the few that no leader has linked meet all others of their buckets
-            others = placed.select("bucket", F.col("node").alias("leader"), F.col("root").alias("other_root"))
-            apart = apart.drop("leader").join(others, "bucket").where("root != other_root")
-        pairs = apart.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        if turn == LEADERS:
+            pairs = _remaining_pairs(placed, bags, least)
+        else:
+            rank = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
+            first = placed.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+            first = first.where("low < high").select("bucket", F.col("first.node").alias("leader"), F.col("first.root").alias("leader_root"))
+            apart = placed.join(first, "bucket").where("root != leader_root")
+            pairs = apart.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         found = stored(_verified(pairs, bags, least), "duplicate-links")
-        if found.isEmpty():
-            turn = LEADERS if turn < LEADERS else turn + 1
-            continue
-        links = found if links is None else links.union(found)
-        roots = stored(entries.select("node").distinct().join(components(links), "node", "left")
-                       .select("node", F.coalesce("root", "node").alias("root")), "duplicate-roots")
-        turn += 1
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = stored(entries.select("node").distinct().join(components(links), "node", "left")
+                           .select("node", F.coalesce("root", "node").alias("root")), "duplicate-roots")
     groups = (marked.where("bands is not null").join(leaders.select("copy", F.col("doc_id").alias("node")), "copy")
               .join(roots, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("group_id")))
     return documents.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
