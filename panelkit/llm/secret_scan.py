@@ -95,7 +95,9 @@ def train_models(documents: DataFrame) -> np.ndarray:
     tables = np.zeros((2, _SIZE, _SIZE))
     for pair, secret, other in sums:
         tables[:, pair // _SIZE, pair % _SIZE] = secret, other
-    tables += np.array([5.0, 0.5])[:, None, None]  # random strings may pair any characters
+    tables[0] += 5  # random strings may pair any characters, identifiers mostly common ones
+    common = tables[1].sum(axis=0) + 1
+    tables[1] += 20 * common / common.sum()
     tables /= tables.sum(axis=2, keepdims=True)
     return np.log(tables[0] / tables[1]).ravel()
 
