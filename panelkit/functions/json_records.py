@@ -15,14 +15,20 @@ PROFILE_LINK_ID = "configurator_login_url"
 REQUIRED_KEYS = ["id", "tags", "time_zone", "created_at", "links"]
 
 
-def envelope(body: Column) -> Column:
-    """Parse a page body; ``_corrupt`` holds the text when it is not a JSON object."""
-    return F.from_json(body, schemas.PAGE_ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt"})
+# Spark's reader is laxer than JSON by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def records(participants_text: Column) -> Column:
-    """The participants member as an array of key/value maps, null unless it is an array."""
-    return F.from_json(participants_text, schemas.RECORDS)
+def is_object(body: Column) -> Column:
+    """True when ``body`` is one JSON object and nothing else; never null."""
+    # inside an array, text after the object and a second object show
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<participants: string>>", STRICT)
+    return F.coalesce((F.size(whole) == 1) & F.get(whole, 0).isNotNull(), F.lit(False))
+
+
+def records(body: Column) -> Column:
+    """The participants of a page body as an array of key/value maps, null unless the member is an array."""
+    return F.from_json(body, f"participants {schemas.RECORDS}", STRICT).getField("participants")
 
 
 def all_objects(recs: Column) -> Column:

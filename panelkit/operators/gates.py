@@ -227,7 +227,7 @@ def blocked_days(holidays: DataFrame, include_weekend: int) -> DataFrame:
     days = hol
     if include_weekend == 1:
         bounds = hol.agg(F.min("holiday_date").alias("lo"), F.max("holiday_date").alias("hi"))
-        weekend = (bounds.select(F.explode(F.sequence(F.date_sub("lo", 7), F.date_add("hi", 7))).alias("holiday_date"))
+        weekend = (bounds.select(F.explode(F.sequence(F.date_sub("lo", 7), F.next_day(F.date_add("hi", 7), "Mon"))).alias("holiday_date"))
                    .filter(is_weekend(F.col("holiday_date"))))
         days = hol.unionByName(weekend).distinct()
     w = Window.orderBy("holiday_date")

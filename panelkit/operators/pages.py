@@ -35,15 +35,13 @@ MISSING_KEY = "missing_key"
 
 def _page_copies(pages: DataFrame) -> DataFrame:
     """One row per stored page copy with its parse verdict; bodies are reduced to a digest."""
-    env = J.envelope(F.col("body"))
-    recs = J.records(env.getField("participants"))
     parsed = pages.select(
         "response_id", "panel_id", "fetch_id", "page", "requested_at", "status_code",
         # 64-bit hash, CRC and length together identify a body; copies are compared by this digest
         F.when(F.col("body").isNotNull(), F.struct(F.xxhash64("body").alias("h"), F.crc32("body").alias("c"),
                                                    F.length("body").alias("n"))).alias("body_digest"),
-        (F.col("body").isNotNull() & env.isNotNull() & env.getField("_corrupt").isNull()).alias("is_object"),
-        recs.alias("recs"),
+        J.is_object(F.col("body")).alias("is_object"),
+        J.records(F.col("body")).alias("recs"),
     )
     return parsed.select(
         "response_id", "panel_id", "fetch_id", "page", "requested_at", "status_code", "body_digest",
@@ -176,7 +174,7 @@ def record_rows(pages: DataFrame, status: DataFrame | None = None, verdicts: Dat
                .select("response_id", "import_date", "offset"))
     bodies = pages.select("response_id", "panel_id", "fetch_id", "page", "body")
     joined = bodies.join(offsets, "response_id")
-    recs = J.records(J.envelope(F.col("body")).getField("participants"))
+    recs = J.records(F.col("body"))
     exploded = joined.select(
         "fetch_id", "panel_id", "import_date", "page", "offset",
         F.posexplode(recs).alias("pos", "rec"))
@@ -220,15 +218,14 @@ def snapshot_from_responses(responses: DataFrame, run_date, date_from=None) -> D
     Flattens every page's records, takes the profile link, keeps records
     created on or after ``date_from`` when given, and projects the load
     columns.  A body that is not a JSON object with a participants array
-    fails the read (it must never reach the table as zero rows), as does a
-    run that returned no records at all.
+    fails the read (it must never reach the table as zero rows).  A run
+    without any record gives no rows, which the table refuses as a new version.
     """
     from panelkit.functions.dates import leading_iso_date
 
-    env = J.envelope(F.col("body"))
-    recs = J.records(env.getField("participants"))
+    recs = J.records(F.col("body"))
     checked = responses.withColumn("recs", F.when(
-        J.all_objects(recs) & env.getField("_corrupt").isNull(), recs).otherwise(
+        J.is_object(F.col("body")) & J.all_objects(recs), recs).otherwise(
         F.raise_error(F.concat(F.lit("malformed page "), F.col("page").cast("string")))))
     flat = checked.select("panel_id", "page", F.posexplode("recs").alias("pos", "rec"))
     rec = F.col("rec")

@@ -191,12 +191,11 @@ def inactive_participants(current: DataFrame, days: int = 3) -> DataFrame:
     seen = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
                   F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
     rows = (current.select("id", "import_date", "position", seen.alias("last_seen_at"))
-            .filter(F.col("last_seen_at").isNotNull() & F.col("id").isNotNull()))
-    # a participant listed twice counts once: the copy listed last
-    one = rows.groupBy("id").agg(F.max_by(F.struct("import_date", "last_seen_at"), "position").alias("r"))
-    one = one.select("id", "r.import_date", "r.last_seen_at").withColumn(
-        "days_inactive", F.datediff("import_date", utc_date(F.col("last_seen_at"))))
-    return one.filter(F.col("days_inactive") > days)
+            .withColumn("days_inactive", F.datediff("import_date", utc_date(F.col("last_seen_at"))))
+            .filter(F.col("id").isNotNull() & (F.col("days_inactive") > days)))
+    # a participant listed twice counts once: of the inactive copies, the one listed last
+    one = rows.groupBy("id").agg(F.max_by(F.struct("import_date", "last_seen_at", "days_inactive"), "position").alias("r"))
+    return one.select("id", "r.*")
 
 
 # Entries of the zone database that are not time zones, and "ROC", which the JVM's zone rules lack.

@@ -86,7 +86,7 @@ def run_participant_import(spark: SparkSession, pages: DataFrame, root: str,
     of bad ones, replaces the participant table all-or-nothing with each
     panel's latest good snapshot on or before ``run_date``, writes the 50-row
     batch audit, then closes the run (1 when every panel of ``run_date``
-    loaded, else 2 with the first error) and writes its notice.  A rerun
+    loaded, else 2 with the first error, also when none was fetched) and writes its notice.  A rerun
     replaces, never appends.
     """
     opens = VersionedTable(spark, f"{root}/run_opens", OPEN_SCHEMA)
@@ -116,7 +116,9 @@ def run_participant_import(spark: SparkSession, pages: DataFrame, root: str,
                   .agg(F.max(F.col("good").cast("int")).alias("ok"),
                        F.min_by(F.struct("reason", "bad_page"), "fetch_id").alias("first"))
                   .filter(F.col("ok") == 0).orderBy("panel_id").limit(1).collect())
-        if failed:
+        if today.isEmpty():
+            status_flag, message = R.STARTED_OR_FAILED, f"An error occurred:\nno panel was fetched on {run_date}"
+        elif failed:
             f = failed[0]
             status_flag = R.STARTED_OR_FAILED
             message = (f"An error occurred:\npanel {f['panel_id']}: {f['first']['reason']}"
@@ -214,25 +216,30 @@ def load_snapshot_history(spark: SparkSession, pages: DataFrame, root: str, date
 
     The snapshot is computed once and checkpointed; dates are then written in
     chunks with dynamic partition overwrite, and each finished chunk is
-    recorded in ``_committed``.  A restart skips committed dates and rewrites
-    (never doubles) a chunk that was interrupted.  ``stop_after`` ends the run
-    after that many chunks, as a stop part way would.
+    recorded in ``_committed`` with a digest of its dates' rows.  A restart
+    skips dates whose rows are still the same, replaces those that a later
+    good attempt has changed, and rewrites (never doubles) a chunk that was
+    interrupted.  ``stop_after`` ends the run after that many chunks, as a
+    stop part way would.
     """
     data_dir, log_dir = f"{root}/data", f"{root}/_committed"
     snap = S.participant_snapshot(pages).checkpoint()
-    done = set()
+    digest = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*schemas.SNAPSHOT_COLUMNS)).alias("rows")).alias("digest")
+    now = {r["import_date"]: tuple(r["digest"]) for r in snap.groupBy("import_date").agg(digest).collect()}
+    done = {}
     if path_exists(spark, log_dir):
-        done = {r["import_date"] for r in spark.read.parquet(log_dir).collect()}
-    dates = sorted(r["import_date"] for r in snap.select("import_date").distinct().collect())
-    pending = [d for d in dates if d not in done]
+        last = spark.read.parquet(log_dir).groupBy("import_date").agg(F.max_by("digest", "loaded_at").alias("digest"))
+        done = {r["import_date"]: tuple(r["digest"]) for r in last.collect()}
+    pending = [d for d in sorted(now) if done.get(d) != now[d]]
     for i in range(0, len(pending), dates_per_commit):
         if stop_after is not None and i // dates_per_commit >= stop_after:
             break
         chunk = pending[i:i + dates_per_commit]
         (snap.filter(F.col("import_date").isin(chunk)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("import_date").parquet(data_dir))
-        spark.createDataFrame([(d,) for d in chunk], "import_date date").coalesce(1).write.mode(
-            "append").parquet(log_dir)
+        loaded = [(d, now[d], dt.datetime.now(dt.timezone.utc)) for d in chunk]
+        spark.createDataFrame(loaded, "import_date date, digest struct<n: bigint, rows: bigint>, loaded_at timestamp").coalesce(
+            1).write.mode("append").parquet(log_dir)
     if not path_exists(spark, data_dir):
         return spark.createDataFrame([], schemas.SNAPSHOT)
     return spark.read.parquet(data_dir).select(*schemas.SNAPSHOT_COLUMNS)

@@ -89,7 +89,6 @@ SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT.fields]
 # A page body as the API sends it: an object whose ``participants`` member
 # holds the records.  The member is kept as raw JSON text here and parsed in a
 # second step so that a malformed body and a malformed member can be told apart.
-PAGE_ENVELOPE = "participants string, _corrupt string"
 RECORDS = "array<map<string,string>>"
 LINKS = "struct<configuration_parameters: string>"
 PARAMETERS = "array<map<string,string>>"

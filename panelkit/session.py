@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings that matter for the jobs at any scale: adaptive execution re-plans
@@ -45,14 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Uses ``spark.checkpoint.dir`` as configured for the cluster (or a folder
-    already registered with the context).  Only when neither exists (local
-    runs and tests) is a private folder created, once per context.
+    already registered with the context).  Only a local master may do without:
+    it gets a private folder, once per context.  On a cluster, executors could
+    not read such a folder, so a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not (sc.master or "").startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         key = id(sc)
         if key not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="panelkit-ckpt-")
@@ -88,3 +92,18 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target``; False, and nothing changed, if ``target`` exists."""
+    jvm = spark.sparkContext._jvm
+    hadoop, conf = jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(new.getFileSystem(conf).getUri(), conf).rename(old, new, options)
+    except Py4JJavaError:
+        if path_exists(spark, target):
+            return False
+        raise
+    return True

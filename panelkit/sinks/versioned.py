@@ -1,12 +1,11 @@
 """A Parquet table that changes only by committing a complete new version.
 
-Data files are written to a fresh folder first; only after the write has
-finished (and passed checks such as "not empty") is a commit row appended to
-the table's small ``_commits`` log.  Readers always read the paths of the
-latest commit, so a failed or interrupted write is never visible and the old
-rows stay readable.  Appends commit the previous paths plus the new folder,
-so earlier rows are never rewritten.  This gives replace, append, update and
-delete semantics on plain Parquet without a table format.
+Data files are written to a fresh folder first. Only after the write has finished (and passed checks such as
+"not empty") is a commit prepared aside and renamed to its version number. Readers use the latest complete
+commit, so a failed or interrupted write is never visible and the old rows stay readable. A number can be
+taken once: of two writers that started from the same version, the second gets a ``ConcurrentWriteError``
+and changes nothing. Appends commit the previous paths plus the new folder, so earlier rows are never
+rewritten. This gives replace, append, update and delete on plain Parquet without a table format.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.session import list_subfolders
+from panelkit.session import list_subfolders, path_exists, rename_new
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -33,6 +32,10 @@ class EmptyInputError(ValueError):
     """Raised when a replace would leave the table empty and that was not allowed."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Raised when another writer has committed since this one read the table."""
+
+
 class VersionedTable:
     """A Parquet table changed only by committing complete new versions."""
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -44,17 +47,21 @@ class VersionedTable:
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def latest_commit(self):
-        """The newest commit row, or None for a table never written.
+    def head(self):
+        """(number for the next commit, newest complete commit row or None)."""
+        names = sorted((n for n in list_subfolders(self.spark, self._commit_dir) if n.startswith("v=")), reverse=True)
+        following = int(names[0][2:]) + 1 if names else 0
+        for name in names:
+            path = f"{self._commit_dir}/{name}"
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).collect()
+                if rows:
+                    return following, rows[0]
+        return following, None
 
-        Each commit is its own folder named by its zero-padded version, so the
-        newest is found by listing names and only that one commit is read.
-        """
-        names = [n for n in list_subfolders(self.spark, self._commit_dir) if n.startswith("v=")]
-        if not names:
-            return None
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._commit_dir}/{max(names)}").collect()
-        return rows[0] if rows else None
+    def latest_commit(self):
+        """The newest complete commit row, or None for a table never written."""
+        return self.head()[1]
 
     def read(self) -> DataFrame:
         commit = self.latest_commit()
@@ -76,45 +83,50 @@ class VersionedTable:
         writer.parquet(path)
         return path, int(obs.get["n"])
 
-    def _commit(self, paths: list[str], n_rows: int, operation: str) -> int:
-        """Publish a new version; a writer racing for the same version fails instead of overwriting."""
-        last = self.latest_commit()
-        version = 0 if last is None else last["version"] + 1
+    def _commit(self, paths: list[str], n_rows: int, operation: str, version: int) -> None:
+        """Publish ``version``, the number that ``head`` gave when the table was read."""
         row = (version, paths, n_rows, operation, dt.datetime.now(dt.timezone.utc))
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
-         .parquet(f"{self._commit_dir}/v={version:012d}"))
-        return version
+        aside = f"{self._commit_dir}/staged-{uuid.uuid4().hex}"
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(aside)
+        if not rename_new(self.spark, aside, f"{self._commit_dir}/v={version:012d}"):
+            raise ConcurrentWriteError(f"{self.root} has changed since it was read; nothing was written")
+
+    def replace(self, df: DataFrame, allow_empty: bool = False, version: int | None = None) -> int:
+        """Make ``df`` the whole content of the table; refuse an empty input unless allowed.
 
-    def replace(self, df: DataFrame, allow_empty: bool = False) -> int:
-        """Make ``df`` the whole content of the table; refuse an empty input unless allowed."""
+        ``version`` is the number from ``head`` when ``df`` was derived from the table's rows.
+        """
+        version = self.head()[0] if version is None else version
         path, n = self._stage(df)
         if n == 0 and not allow_empty:
             raise EmptyInputError(f"refusing to replace {self.root} with no rows")
-        self._commit([path], n, "replace")
+        self._commit([path], n, "replace", version)
         return n
 
     def append(self, df: DataFrame, batch_rows: int | None = None, partition_by: str | None = None) -> int:
         """Add the rows of ``df`` (matched by column name), files of at most ``batch_rows`` rows."""
+        version, last = self.head()
         named = df.select(*[F.col(name) for name in self.schema.fieldNames()])
         path, n = self._stage(named, batch_rows, partition_by)
-        last = self.latest_commit()
         previous = list(last["paths"]) if last is not None else []
         total = (last["n_rows"] if last is not None else 0) + n
-        self._commit(previous + [path], total, "append")
+        self._commit(previous + [path], total, "append", version)
         return n
 
     def update_where(self, predicate, assignments: dict) -> int:
         """Rows where ``predicate`` is true get the assigned values; a null predicate keeps the row."""
+        version = self.head()[0]
         current = self.read()
         hit = F.coalesce(predicate, F.lit(False))
         cols = [F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
                 for c in current.columns]
-        return self.replace(current.select(*cols), allow_empty=True)
+        return self.replace(current.select(*cols), allow_empty=True, version=version)
 
     def delete_where(self, predicate) -> int:
         """Remove rows where ``predicate`` is true; rows where it is false or null stay."""
+        version = self.head()[0]
         current = self.read()
-        return self.replace(current.filter(~F.coalesce(predicate, F.lit(False))), allow_empty=True)
+        return self.replace(current.filter(~F.coalesce(predicate, F.lit(False))), allow_empty=True, version=version)
 
 
 class PartitionedVersionedTable(VersionedTable):
@@ -157,16 +169,15 @@ class PartitionedVersionedTable(VersionedTable):
 
     def append_partitioned(self, df: DataFrame) -> None:
         """Add the rows of ``df``; earlier files are kept as they are."""
+        version, last = self.head()
         new_paths = self._write_partitions(df)
-        if not new_paths:
-            return
-        last = self.latest_commit()
-        self._commit((list(last["paths"]) if last is not None else []) + new_paths, -1, "append")
+        if new_paths:
+            self._commit((list(last["paths"]) if last is not None else []) + new_paths, -1, "append", version)
 
     def replace_partitions(self, df: DataFrame, values: list) -> None:
         """Make ``df`` the full content of the partitions ``values`` (all rows of df must lie in them)."""
+        version, last = self.head()
         new_paths = self._write_partitions(df)
-        last = self.latest_commit()
         touched = {str(v) for v in values}
         kept = [p for p in (last["paths"] if last is not None else []) if self._value_of(p) not in touched]
-        self._commit(kept + new_paths, -1, "replace_partitions")
+        self._commit(kept + new_paths, -1, "replace_partitions", version)

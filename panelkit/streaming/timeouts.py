@@ -1,14 +1,11 @@
 """Alert on runs still unclosed six hours after they opened, from the run streams.
 
-Event time is the open time of runs and the close time of closes.  The
-watermark trails the latest event time seen by a lateness bound; a run is
-decided once the watermark passes its deadline: it times out unless a valid
-close at or before the deadline has arrived by then, however late that close
-landed.  Undecided runs and closes waiting for their run are the only state,
-so the state is bounded by the lateness window, not by history.  Decided
-runs are removed and alerts are written per micro-batch, so a replayed batch
-rewrites its own alerts and never repeats an earlier one.  ``finish`` decides
-everything left when the input is known to be complete.
+The state is one slim row for each run: when it opened, its earliest and latest close, and whether it was
+alerted. The clock is the earlier of the latest open and the latest close seen, so closes that come behind
+the opens cause no alert. A run is judged once the clock is ``LATENESS`` past its deadline, and past the
+moment when the open itself arrived: an open that comes late waits for its closes like any other. State and
+alerts are one table with one commit for each micro-batch, so a replayed batch changes nothing. ``finish``
+judges all other runs when the input is complete.
 """
 
 from __future__ import annotations
@@ -22,101 +19,78 @@ from pyspark.sql import types as T
 from panelkit.functions.dates import ntz_from_micros, ntz_literal, ntz_micros
 from panelkit.operators import runlog as R
 from panelkit.session import checkpoint_root
-from panelkit.sinks.versioned import PartitionedVersionedTable, VersionedTable
+from panelkit.sinks.versioned import VersionedTable
 from panelkit.streaming.sources import table_stream
 
 TIMEOUT = dt.timedelta(hours=6)
 LATENESS = dt.timedelta(days=4)
-FINAL_BATCH = -1
 
 STATE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("log_id", T.StringType()),
     T.StructField("log_task_id", T.LongType()), T.StructField("log_dt_time", T.TimestampNTZType()),
-    T.StructField("first_close", T.TimestampNTZType()),
+    T.StructField("first_close", T.TimestampNTZType()), T.StructField("last_close", T.TimestampNTZType()),
+    T.StructField("clock_at_open", T.TimestampNTZType()), T.StructField("alerted", T.BooleanType()),
 ])
-ALERT_SCHEMA = T.StructType([
-    T.StructField("log_id", T.StringType()), T.StructField("log_task_id", T.LongType()),
-    T.StructField("log_dt_time", T.TimestampNTZType()), T.StructField("deadline", T.TimestampNTZType()),
-    T.StructField("batch_id", T.LongType()),
-])
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_event", T.TimestampNTZType())])
 
 
 def events(opens: DataFrame, updates: DataFrame) -> DataFrame:
-    """Started opens and valid closes as (key, open fields, close time, event time) rows."""
+    """Started opens and valid closes as (key, open fields, close time) rows."""
     o = opens.filter(F.col("status_flag") == R.STARTED_OR_FAILED).select(
         R.run_key().alias("key"), "log_id", "log_task_id", "log_dt_time",
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"), F.col("log_dt_time").alias("event_time"))
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"))
     c = R.valid_closes(updates).select(
         R.run_key().alias("key"), F.lit(None).cast("string").alias("log_id"),
         F.lit(None).cast("bigint").alias("log_task_id"), F.lit(None).cast("timestamp_ntz").alias("log_dt_time"),
-        "updated_at", F.col("updated_at").alias("event_time"))
+        "updated_at")
     return o.unionByName(c)
 
 
+def _after(moment, by: dt.timedelta):
+    return ntz_from_micros(ntz_micros(moment) + F.lit(int(by.total_seconds() * 1_000_000)))
+
+
 class TimeoutSink:
-    """foreachBatch target that tracks undecided runs and writes alerts."""
+    """foreachBatch target that keeps one row for each run and marks those that timed out."""
     def __init__(self, spark: SparkSession, root: str, timeout: dt.timedelta = TIMEOUT,
                  lateness: dt.timedelta = LATENESS):
         checkpoint_root(spark)
-        self.spark = spark
         self.timeout, self.lateness = timeout, lateness
         self.state = VersionedTable(spark, f"{root}/state", STATE_SCHEMA)
-        self.alerts = PartitionedVersionedTable(spark, f"{root}/alerts", ALERT_SCHEMA, "batch_id")
-        self.progress = VersionedTable(spark, f"{root}/progress", PROGRESS_SCHEMA)
-
-    def _max_event(self):
-        rows = self.progress.read().collect()
-        return rows[0]["max_event"] if rows else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._max_event()
-        batch = batch.checkpoint(eager=True)
-        seen = batch.agg(F.max("event_time")).collect()[0][0]
-        now = max([t for t in (before, seen) if t is not None], default=None)
-        if before is not None:
-            # opens older than the previous watermark are too late to be judged
-            batch = batch.filter(F.col("log_dt_time").isNull()
-                                 | (F.col("log_dt_time") >= ntz_literal(before - self.lateness)))
+        version = self.state.head()[0]
         delta = batch.groupBy("key").agg(
             F.min_by(F.struct("log_id", "log_task_id", "log_dt_time"),
                      F.when(F.col("log_id").isNotNull(), F.col("log_dt_time"))).alias("run"),
-            F.min("updated_at").alias("first_close"))
-        delta = delta.select("key", "run.log_id", "run.log_task_id", "run.log_dt_time", "first_close")
-        old = self.state.read()
-        d = delta.select(*[F.col(c).alias(f"d_{c}") for c in STATE_SCHEMA.fieldNames()])
-        merged = old.join(d, old.key == d.d_key, "full").select(
+            F.min("updated_at").alias("first_close"), F.max("updated_at").alias("last_close"))
+        delta = delta.select("key", "run.*", "first_close", "last_close")
+        delta = delta.select(F.col("key").alias("d_key"), *[F.col(c).alias(f"d_{c}") for c in delta.columns[1:]])
+        merged = self.state.read().join(delta, F.col("key") == F.col("d_key"), "full").select(
             F.coalesce("key", "d_key").alias("key"),
             *[F.coalesce(c, f"d_{c}").alias(c) for c in ("log_id", "log_task_id", "log_dt_time")],
-            F.least("first_close", "d_first_close").alias("first_close"))
-        watermark = None if now is None else now - self.lateness
-        self._decide(merged, watermark, batch_id)
-        if now is not None:
-            self.progress.replace(self.spark.createDataFrame([(now,)], PROGRESS_SCHEMA))
-
-    def _decide(self, merged: DataFrame, watermark, batch_id: int) -> None:
-        shift = F.lit(int(self.timeout.total_seconds() * 1_000_000))
-        merged = merged.withColumn("deadline", ntz_from_micros(ntz_micros(F.col("log_dt_time")) + shift)
-                                   ).checkpoint(eager=True)
-        if watermark is None:
-            decided = F.col("log_id").isNotNull()
-            expired = F.lit(True)
-        else:
-            decided = F.col("log_id").isNotNull() & (F.col("deadline") <= ntz_literal(watermark))
-            expired = F.col("first_close") < ntz_literal(watermark - self.lateness)
-        timed_out = decided & (F.col("first_close").isNull() | (F.col("first_close") > F.col("deadline")))
-        alerts = merged.filter(timed_out).select("log_id", "log_task_id", "log_dt_time", "deadline",
-                                                 F.lit(batch_id).cast("bigint").alias("batch_id"))
-        self.alerts.replace_partitions(alerts, [batch_id])
-        keep = ~decided & ~(F.col("log_id").isNull() & expired)
-        self.state.replace(merged.filter(keep).select(*STATE_SCHEMA.fieldNames()), allow_empty=True)
+            F.least("first_close", "d_first_close").alias("first_close"),
+            F.greatest("last_close", "d_last_close").alias("last_close"), "clock_at_open",
+            F.coalesce("alerted", F.lit(False)).alias("alerted")).checkpoint(eager=True)
+        opened, closed = merged.agg(F.max("log_dt_time"), F.max("last_close")).first()
+        clock = F.lit(None).cast("timestamp_ntz") if opened is None or closed is None else ntz_literal(min(opened, closed))
+        seen = F.when(F.col("log_id").isNotNull(), F.coalesce("clock_at_open", clock))
+        merged = merged.withColumn("clock_at_open", seen)
+        ready = _after(F.greatest(_after(F.col("log_dt_time"), self.timeout), "clock_at_open"), self.lateness) <= clock
+        self._save(merged, F.coalesce(ready, F.lit(False)), version)
+
+    def _save(self, runs: DataFrame, ready, version: int) -> None:
+        deadline = _after(F.col("log_dt_time"), self.timeout)
+        late = F.col("log_id").isNotNull() & (F.col("first_close").isNull() | (F.col("first_close") > deadline))
+        self.state.replace(runs.withColumn("alerted", F.col("alerted") | (ready & late)), allow_empty=True, version=version)
 
     def finish(self) -> None:
-        """Decide every run still waiting: the input is complete."""
-        self._decide(self.state.read(), None, FINAL_BATCH)
+        """Judge every run still waiting: the input is complete."""
+        version = self.state.head()[0]
+        self._save(self.state.read(), F.lit(True), version)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("batch_id").dropDuplicates(["log_id"])
+        deadline = _after(F.col("log_dt_time"), self.timeout).alias("deadline")
+        return self.state.read().where("alerted").select("log_id", "log_task_id", "log_dt_time", deadline)
 
 
 def start_timeouts(spark: SparkSession, opens_location: str, updates_location: str, root: str,

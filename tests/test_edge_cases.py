@@ -72,6 +72,10 @@ def test_attempt_reasons(spark):
         _page(16, 19, 1, _body([REC])), _page(17, 19, 1, _body([REC])), _page(18, 19, 2, EMPTY),
         _page(19, 20, 1, '[1, 2]'),
         _page(20, 21, 1, _body([REC, None])),
+        # end pages that only look like JSON
+        *[_page(30 + 2 * k + n, 30 + k, 1 + n, b) for k, end in enumerate(
+            ['{"participants":[]} xyz', '{"participants":[]}{"participants":[]}', "{'participants':[]}", '{"participants":"[]"}'])
+          for n, b in enumerate([_body([REC]), end])],
     ]
     pages = spark.createDataFrame(rows, schemas.PARTICIPANT_PAGES)
     got = {r["fetch_id"]: (r["good"], r["reason"], r["bad_page"], r["n_pages"], r["n_records"])
@@ -89,6 +93,8 @@ def test_attempt_reasons(spark):
         19: (True, None, None, 2, 1),
         20: (False, "bad_json", 1, 1, None),
         21: (False, "no_participants", 1, 1, None),
+        **{k: (False, "bad_json", 2, 2, None) for k in (30, 31, 32)},
+        33: (False, "no_participants", 2, 2, None),
     }
     recs = P.participant_records(pages).collect()
     assert sorted((r["fetch_id"], r["position"]) for r in recs) == [(10, 1), (19, 1)]

@@ -9,11 +9,12 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit import schemas
 from panelkit.operators import snapshot as S
 from panelkit.plans import loads
-from panelkit.sinks.versioned import EmptyInputError, VersionedTable
+from panelkit.sinks.versioned import ConcurrentWriteError, EmptyInputError, VersionedTable
 from panelkit.sources.tables import read_table
 from tests import brute_pages as B
 
@@ -208,3 +209,22 @@ def test_failed_append_keeps_earlier_rows(spark, folder):
     commit = table.latest_commit()
     per_file = spark.read.parquet(*commit["paths"]).groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) <= 50
+
+
+def test_half_written_commit_is_ignored(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("x", T.LongType())]))
+    table.append(spark.range(3).toDF("x"))
+    (tmp_path / "t" / "_commits" / "v=000000000001").mkdir()  # a commit that never finished
+    assert table.read().count() == 3
+    table.append(spark.range(2).toDF("x"))
+    assert table.read().count() == 5
+
+
+def test_second_of_two_writers_fails_and_loses_nothing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("x", T.LongType())]))
+    table.append(spark.range(3).toDF("x"))
+    version = table.head()[0]
+    table.append(spark.range(10, 12).toDF("x"))  # another writer commits in between
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(spark.range(1).toDF("x"), version=version)
+    assert table.read().count() == 5

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import pathlib
 import shutil
 import tempfile
 
@@ -77,18 +79,51 @@ def test_timeouts_single_pass(spark, base):
     assert_matches_sql(streams.open_run_timeouts_stream(spark, base), base, OPEN_RUN_TIMEOUTS_SQL)
 
 
-def test_timeouts_in_increments(spark, data_root):
+@pytest.mark.parametrize("order", ["rising", "falling"])
+def test_timeouts_in_increments(spark, data_root, order):
+    """Files are read by their times, which the test sets; falling times bring the oldest runs last."""
     from panelkit.streaming.timeouts import OPEN_RUN_TIMEOUTS_SQL, start_timeouts
     base = os.path.join(data_root, "sf0.01")
     landing = tempfile.mkdtemp(prefix="panelkit-landing-")
     root = tempfile.mkdtemp(prefix="panelkit-timeouts-")
-    land(base, "run_log", landing, 4)
-    land(base, "run_updates", landing, 4)
+    for name in ("run_log", "run_updates"):
+        land(base, name, landing, 4)
+        files = sorted(str(p) for p in pathlib.Path(landing).rglob("*.parquet") if name in str(p) and p.is_file())
+        for k, path in enumerate(files if order == "rising" else files[::-1]):
+            os.utime(path, (1_700_000_000 + 60 * k,) * 2)
     q, sink = start_timeouts(spark, landing, landing, root, available_now=True, max_files=1)
     q.awaitTermination()
     sink.finish()
     assert_matches_sql(sink.result(), base, OPEN_RUN_TIMEOUTS_SQL)
-    shutil.rmtree(landing)
+
+
+def test_timeouts_of_replayed_late_and_lagging_batches(spark):
+    from panelkit.streaming.timeouts import TimeoutSink
+    sink = TimeoutSink(spark, tempfile.mkdtemp(prefix="panelkit-timeouts-"))
+    schema = "key string, log_id string, log_task_id long, log_dt_time timestamp_ntz, updated_at timestamp_ntz"
+
+    def day(d, h=0):
+        return dt.datetime(2024, 1, d, h)
+
+    def batch(*rows):
+        return spark.createDataFrame([(k, k if o else None, 1 if o else None, o, c) for k, o, c in rows], schema)
+
+    def alerts():
+        return sorted(r.log_id for r in sink.result().collect())
+
+    first = batch(("never", day(1), None), ("lag", day(1), None), ("x", day(1), None), ("x", None, day(1, 1)))
+    later = batch(("y", day(20), None), ("lag", None, day(1, 2)), ("late", day(2), None))
+    sink(first, 0)
+    sink(later, 1)  # the closes are still at day 1, so nothing is judged
+    assert alerts() == []
+    closes = batch(("y", None, day(20, 1)), ("late", None, day(2, 1)))
+    sink(closes, 2)
+    assert alerts() == ["never"]
+    sink(closes, 2)  # replayed after a stop
+    assert alerts() == ["never"]
+    sink(batch(("never", None, day(21)), ("old", day(3), None)), 3)  # an open far behind the clock
+    sink.finish()
+    assert alerts() == ["never", "old"]
 
 
 def test_page_ingest_equals_records(spark, data_root):
