@@ -6,8 +6,8 @@ shingle that arrives first. Two texts agree in a register with their probability
 shingle stops as soon as its next arrival comes later than all registers of its text have been reached.
 
 Texts that agree in all registers of a band meet in a bucket. They are compared with one leader of the
-bucket, then with another. What is still apart is paired with the rest of its bucket, unless shingles that only
-one text has rule that out. So a text of a large group costs a few comparisons, and no link is lost.
+bucket, then with another. What is still apart is paired with the rest of its bucket, unless rare shingles that
+the two don't share rule that out. So a text of a large group costs a few comparisons, and no link is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Rounds in which texts are compared with one leader of each bucket.
 LEADERS = 2
+#: A shingle in at most so many of the texts left after these rounds is rare; all pairs that share one are looked at.
+RARE = 8
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,6 +96,9 @@ def _weights(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
 def similarity(one: np.ndarray, other: np.ndarray) -> float:
     """Probability Jaccard similarity of two bags of shingles."""
     (x, a), (y, b) = (np.unique(bag, return_counts=True) for bag in (one, other))
+    if len(x) == len(one) and len(y) == len(other):  # nothing repeats: the plain Jaccard similarity
+        same = len(np.intersect1d(x, y, assume_unique=True))
+        return same / max(1, len(x) + len(y) - same)
     every = np.union1d(x, y)
     left, right = np.zeros(len(every)), np.zeros(len(every))
     left[np.searchsorted(every, x)], right[np.searchsorted(every, y)] = a, b
@@ -121,36 +126,54 @@ def _verified(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "bag_a", "bag_b").mapInArrow(compare, "a long, b long")
 
 
-def _own_shingles(bags: DataFrame) -> DataFrame:
-    """(node, own): how many shingles of each text stand in no other one of ``bags``; texts without any are left out."""
+def _rare_shingles(bags: DataFrame) -> DataFrame:
+    """(shingle, node, times, n): shingles that stand in at most ``RARE`` of the texts, n, and how often in each."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(np.frombuffer(x, np.uint32)) for x in batch.column("bag").to_pylist()]
-            nodes = np.repeat(batch.column("node").to_numpy(), [len(x) for x in sets])
-            yield pa.RecordBatch.from_pydict({"node": nodes, "shingle": np.concatenate([*sets, np.zeros(0, np.uint32)]).view(np.int32)})
+            for node, bag in zip(batch.column("node").to_pylist(), batch.column("bag").to_pylist()):
+                shingle, times = np.unique(np.frombuffer(bag, np.uint32), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"shingle": shingle.view(np.int32), "node": np.full(len(shingle), node), "times": times})
 
-    rows = bags.select("node", "bag").mapInArrow(unpack, "node long, shingle int")
-    return rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    rows = bags.select("node", "bag").mapInArrow(unpack, "shingle int, node long, times long")
+    return rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE), "shingle")
+
+
+def _may_match(left: DataFrame, right: DataFrame, key: str, part: str, least: float) -> DataFrame:
+    """Pairs (a, b) of the same ``key``, not yet in one group, that may be similar without their ``part`` shingles in common.
+
+    If p of the x shingles of one text and q of the y of another are not in common, repeats included, the two
+    are at most 1 / (1 + p / (x - p) + q / (y - q)) similar. Where no text repeats a shingle, the smaller
+    rest over the size of the union is a bound too.
+    """
+    odds = F.when(F.col("weight") > F.col(f"{part}_weight"), F.col(f"{part}_weight") / (F.col("weight") - F.col(f"{part}_weight")))
+    limit = 1 / least - 1 + 1e-9
+    a, b = (side.withColumn("odds", odds).where(F.col("odds") <= limit)
+            .select(F.col(key).alias(f"{name}_key"), *[F.col(c).alias(f"{name}_{c}") for c in ("node", "root", "odds", "plain", "size")], F.col(part).alias(f"{name}_part"))
+            for name, side in (("a", left), ("b", right)))
+    fits = F.expr(f"""a_key = b_key AND a_root != b_root AND a_odds + b_odds <= {limit} AND (NOT (a_plain AND b_plain)
+                  OR least(a_size - a_part, b_size - b_part) >= {least} * greatest(a_size + b_part, b_size + a_part))""")
+    return a.join(b, fits).select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
 
 
 def _remaining_pairs(placed: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) that share a bucket but no group yet and may be similar enough.
 
-    A shingle that no other text has can't be in common. So two texts of m and n shingles, k and l of them
-    their own, are at most (m - k) / (m + l) similar, which rules out nearly all pairs inside the join. Texts
-    that repeat shingles are never ruled out.
+    Two texts either share a rare shingle, and such pairs are few, or all their rare shingles are not in common,
+    which rules out nearly all pairs of a large bucket inside the join.
     """
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket", "low")
     entries = placed.join(mixed, "bucket")
-    texts = stored(bags.join(entries.select("node").distinct(), "node"), "duplicate-open")
-    own = F.when(F.col("plain"), F.coalesce("own", F.lit(0)))
-    sizes = stored(texts.join(_own_shingles(texts), "node", "left").select("node", "size", own.alias("own")), "duplicate-sizes")
-    entries = entries.join(sizes, "node")
-    left = entries.where("root != low").select("bucket", *[F.col(c).alias("a_" + c) for c in ("node", "root", "size", "own")])
-    right = entries.select("bucket", *[F.col(c).alias("b_" + c) for c in ("node", "root", "size", "own")])
-    may = F.expr(f"least(a_size - a_own, b_size - b_own) >= {least} * greatest(a_size + b_own, b_size + a_own)")
-    pairs = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a_root") != F.col("b_root")) & F.coalesce(may, F.lit(True)))
-    return pairs.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+    texts = stored(bags.join(entries.select("node", "root").distinct(), "node"), "duplicate-open")
+    rare = stored(_rare_shingles(texts), "duplicate-rare")
+    own = F.col("n") == 1
+    counts = rare.groupBy("node").agg(F.count("*").alias("rare"), F.sum("times").alias("rare_weight"), F.count_if(own).alias("own"),
+                                      F.sum(F.when(own, F.col("times")).otherwise(0)).alias("own_weight"))
+    sizes = stored(texts.select("node", "root", "size", "plain", (F.octet_length("bag") / 4).alias("weight"))
+                   .join(counts, "node", "left").na.fill(0), "duplicate-sizes")
+    entries = entries.drop("root").join(sizes, "node")
+    shared = rare.where(~own).select("shingle", "node").join(sizes, "node")
+    return (_may_match(entries.where("root != low"), entries, "bucket", "rare", least)
+            .union(_may_match(shared, shared, "shingle", "own", least)).distinct())
 
 
 def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
