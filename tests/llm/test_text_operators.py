@@ -99,6 +99,22 @@ def test_near_duplicates(documents, nothing, rows):
     assert kept.columns == documents.columns and kept.count() == len(set(group.values()))
 
 
+def test_leftover_pairs_of_a_large_bucket(spark):
+    """Every similar pair of a bucket is found, repeats of shingles included, and few others."""
+    rng, bags = np.random.default_rng(5), []
+    for i in range(90):
+        bag = np.arange(1, 151) + 1000 * (i % 3)  # three texts, each much copied and changed
+        changed = rng.choice(150, rng.integers(0, 45), replace=False)
+        bag[changed] = rng.integers(10_000, 11_500, len(changed))
+        bags.append(np.sort(np.concatenate([bag, np.repeat(bag[:5], 4 * (i % 2))])).astype(np.uint32))
+    rows = [(i, bytearray(b.tobytes()), len(np.unique(b)), len(np.unique(b)) == len(b)) for i, b in enumerate(bags)]
+    texts = spark.createDataFrame(rows, "node long, bag binary, size long, plain boolean")
+    found = near_duplicates._remaining_pairs(texts.selectExpr("1L bucket", "node", "node root"), texts, 0.8).collect()
+    similar = {(a, b) for b in range(90) for a in range(b) if near_duplicates.similarity(bags[a], bags[b]) >= 0.8}
+    assert len(similar) > 50 and similar <= {tuple(r) for r in found}
+    assert len(found) < 90 * 89 / 4
+
+
 def test_registers_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     one, other = np.repeat(np.arange(1, 60), rng.integers(1, 4, 59)), np.repeat(np.arange(15, 75), rng.integers(1, 4, 60))
