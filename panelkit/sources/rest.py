@@ -4,8 +4,8 @@
 ``parallelism`` n, task i of a panel reads pages i+1, i+1+n, ... until it
 meets a page whose ``participants`` list is empty.  Every request is signed
 inside the task (a fresh nonce per request, so a retried task signs anew);
-any answer but 200 fails the read, and ``max_pages`` guards against a server
-that ignores paging.  The transport is pluggable: ``http`` for the live
+any answer but 200 fails the read, and the option ``max_pages``, unset by
+default, guards against a server that ignores paging.  The transport is pluggable: ``http`` for the live
 endpoint, or ``folder`` to replay stored responses from a folder with one
 ``page=<n>`` sub-folder per page (one body per file) for each panel.
 """
@@ -16,7 +16,7 @@ import hashlib
 import hmac
 import json
 import os
-import random
+import secrets
 import string
 import time
 import urllib.parse
@@ -36,7 +36,7 @@ def sign(secret: str, timestamp: int, nonce: str) -> str:
 
 def new_nonce(length: int = 15) -> str:
     """A fresh 15-letter nonce for one request."""
-    return "".join(random.choice(string.ascii_letters) for _ in range(length))
+    return "".join(secrets.choice(string.ascii_letters) for _ in range(length))
 
 
 def signed_params(client: str, secret: str, now: int | None = None, nonce: str | None = None) -> dict:
@@ -61,10 +61,15 @@ class HttpTransport:
 
 
 class FolderTransport:
-    """Stored responses: <root>/panel_id=<p>/page=<n>/<file> holding the body; missing pages are empty."""
+    """Stored responses: <root>/panel_id=<p>/page=<n>/<file> holding the body; missing pages are empty.
+
+    A task that cannot see the folder itself fails, so that it isn't taken for a panel without participants.
+    """
 
     def __init__(self, root: str):
-        self.root = root
+        self.root = root.removeprefix("file://").removeprefix("file:")
+        if not os.path.isdir(self.root):
+            raise ApiError(f"no folder of stored responses at {root}")
 
     def get(self, panel_id: int, params: dict) -> tuple[int, str]:
         folder = os.path.join(self.root, f"panel_id={panel_id}", f"page={params['page']}")
@@ -108,16 +113,16 @@ class PanelApiReader(DataSourceReader):
         transport = self._transport()
         extra = json.loads(self.options.get("query", "{}"))
         per_page = int(self.options.get("per_page", "100"))
-        max_pages = int(self.options.get("max_pages", "100000"))
+        max_pages = float(self.options.get("max_pages", "inf"))
         page = partition.offset + 1
         while True:
             if page > max_pages:
-                raise ApiError(f"panel {partition.panel_id}: more than {max_pages} pages")
+                raise ApiError(f"panel {partition.panel_id}: more than {max_pages:.0f} pages")
             params = {**extra, "per_page": per_page, "page": page,
                       **signed_params(self.options.get("client", ""), self.options.get("secret", ""))}
             status, body = transport.get(partition.panel_id, params)
             if status != 200:
-                raise ApiError(f"Error: {status}, exiting")
+                raise ApiError(f"panel {partition.panel_id}, page {page}: the API answered with status {status}")
             yield (partition.panel_id, page, status, body)
             if not json.loads(body).get("participants"):
                 return

@@ -50,13 +50,22 @@ def test_rest_reader_reads_until_empty_page_in_parallel(spark):
     assert len(snap) == 21 and all(r["profile_url"] == "https://example.test/a" for r in snap)
 
 
-def test_rest_reader_fails_on_bad_status(spark):
+def test_rest_reader_fails_on_bad_status(tmp_path):
     class Failing(rest.FolderTransport):
         def get(self, panel_id, params):
             return 500, ""
-    reader = rest.PanelApiReader({"panels": "1", "transport": "folder", "path": "/nonexistent"})
-    reader._transport = lambda: Failing("/nonexistent")
-    with pytest.raises(rest.ApiError):
+    reader = rest.PanelApiReader({"panels": "1"})
+    reader._transport = lambda: Failing(str(tmp_path))
+    with pytest.raises(rest.ApiError, match="status 500"):
+        list(reader.read(rest.PagePartition(1, 0, 1)))
+
+
+def test_missing_folder_of_responses_fails(tmp_path):
+    for path in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}"):
+        reader = rest.PanelApiReader({"panels": "1", "transport": "folder", "path": path})
+        assert len(list(reader.read(rest.PagePartition(1, 0, 1)))) == 1  # the empty end page
+    reader = rest.PanelApiReader({"panels": "1", "transport": "folder", "path": f"{tmp_path}/absent"})
+    with pytest.raises(rest.ApiError, match="no folder"):
         list(reader.read(rest.PagePartition(1, 0, 1)))
 
 
