@@ -100,7 +100,7 @@ TEXTS = (
     ("mit", 3, 0.9, "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", 3, 0.9, "hereby granted", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd", 3, 0.9, "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    ("bsd-3-clause", 3, 0.9, "endorse", r"neither the name of( \S+){1,12} may be used to endorse or promote products"),
+    ("bsd-3-clause", 3, 0.9, "endorse", r"neither the name of( [^ ]+){1,12} may be used to endorse or promote products"),
     ("zlib", 3, 0.9, "warranty", r"this software is provided as is without any express or implied warranty"),
     ("gpl", 3, 0.9, "redistribute", r"you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("unlicense", 3, 0.9, "unencumbered", r"this is free and unencumbered software released into the public domain"),
@@ -123,7 +123,7 @@ def signature_rules() -> list[tuple[str, list[tuple[str, int, float, re.Pattern]
             rules.setdefault(gate, []).append((label, priority, score, form.format(tag=tag, name=name)))
     for label, priority, score, keyword, pattern in TEXTS:
         rules.setdefault(keyword, []).append((label, priority, score, pattern))
-    return [(keyword, [(a, b, c, re.compile(rf"(?<!\S)(?:{d})(?!\S)")) for a, b, c, d in own]) for keyword, own in rules.items()]
+    return [(keyword, [(a, b, c, re.compile(rf"(?<![^ ])(?:{d})(?![^ ])")) for a, b, c, d in own]) for keyword, own in rules.items()]
 
 
 #: One of these stands in every text that a rule fits.
@@ -134,11 +134,12 @@ GATES = (b"licen", b"bsd", b"clause", b"cc0", b"creative", b"attribution", b"her
 def scan(text: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, str, float]]]:
     """Base places (first word, label) and the rules' detections (start, end, label, score) in ``text``.
 
-    ``text`` is lower-cased words joined by blanks. Detections are character spans in it.
+    ``text`` is lower-cased words joined by blanks. Detections are character spans in it. Only a blank ends a
+    word: other Unicode spaces count as letters.
     """
     base, word, at = [], 0, 0
     for start, label in sorted((m.start(), label) for phrase, label in BASE_PHRASES.items()
-                               for m in re.finditer(rf"(?<!\S){phrase}(?!\S)", text)):
+                               for m in re.finditer(rf"(?<![^ ]){phrase}(?![^ ])", text)):
         word, at = word + text.count(" ", at, start), start
         base.append((word, label))
     found = [(m.start(), -m.end(), -priority, label, score) for keyword, rules in signature_rules() if keyword in text
@@ -152,25 +153,26 @@ def scan(text: str) -> tuple[list[tuple[int, str]], list[tuple[int, int, str, fl
 
 
 def _judge(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    lower, rows = LOWER[data].tobytes(), []
+    lettered, rows = np.where(ALNUM[data], LOWER[data], np.uint8(0x20)).tobytes(), []
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        base, found = [], []
-        if any(lower.find(gate, a, b) >= 0 for gate in GATES):
-            base, found = scan(" ".join(_WORD.findall(lower[a:b].decode())))
+        words, base, found = lettered[a:b].split(), [], []
+        text = b" ".join(words)
+        if any(gate in text for gate in GATES):
+            base, found = scan(text.decode())
         labels = {label for _, label in base}
-        rows.append((len(base), base[0][0] if base else None, base[-1][0] if base else None, ",".join(sorted(labels)),
+        rows.append((len(words), len(base), base[0][0] if base else None, base[-1][0] if base else None, ",".join(sorted(labels)),
                      ",".join(sorted(labels | {x[2] for x in found})), max([0.5 * bool(base), *(x[3] for x in found)])))
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64())
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64())
     return [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
 
 
 def find_licenses(documents: DataFrame, keep: list[str]) -> DataFrame:
-    """(document, n_base, first_word, last_word, base_labels, labels, score) of every document.
+    """(document, n_words, n_base, first_word, last_word, base_labels, labels, score) of every document.
 
-    Null and empty texts have no places, null positions, empty labels and score 0. Repeated rows are each
+    Null and empty texts have no words and no places, null positions, empty labels and score 0. Repeated rows are each
     scanned. ``score`` is that of the surest detection.
     """
-    return annotate(documents, keep, _judge, "n_base long, first_word long, last_word long, base_labels string, labels string, score double")
+    return annotate(documents, keep, _judge, "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
 
 
 def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -158,11 +158,14 @@ def test_licenses():
     assert [label for *_, label, _ in found] == ["lgpl-3.0", "mit", "mit"]
     assert license_scan.scan("spdx license identifier bsd 3 clause")[1][0][2:] == ("bsd-3-clause", 1.0)
     assert license_scan.scan("a submit license") == ([], [])
+    assert all(license_scan.scan(f"{space}mit license{space}") == ([], []) for space in "\u00a0\u0085\u3000")
 
 
 def test_license_table(spark, nothing):
-    found = license_scan.find_licenses(spark.createDataFrame([(1, None), (2, "Under the MIT\nLicense, or\tApache-License!")], "doc_id long, text string"), ["doc_id"])
-    assert {tuple(r)[1:6] for r in found.collect()} == {(0, None, None, "", ""), (2, 2, 5, "apache,mit", "apache,mit")}
+    texts = [None, "Under the MIT\nLicense, or\tApache-License!", "No such word; só\u00a0there", "a \u00a0MIT license"]
+    found = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"])
+    assert {r.document.doc_id: tuple(r)[1:7] for r in found.collect()} == {
+        0: (0, 0, None, None, "", ""), 1: (7, 2, 2, 5, "apache,mit", "apache,mit"), 2: (4, 0, None, None, "", ""), 3: (3, 0, None, None, "", "")}
     assert license_scan.find_licenses(nothing, nothing.columns).count() == 0
 
 
