@@ -129,14 +129,19 @@ def _compared(runs: DataFrame, kind: Kind) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
+        last = None
         for batch in batches:
+            if not len(batch):
+                continue
             anchors = batch.column("anchor").to_numpy()
-            whole = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
+            whole = int(np.searchsorted(anchors, anchors[-1]))
             waiting.append(batch.slice(0, whole))
-            if sum(map(len, waiting)) >= BATCH_RUNS:
+            # a batch of one anchor may go on with the last one waiting, which then isn't complete yet
+            if anchors[-1] != last and sum(map(len, waiting)) >= BATCH_RUNS:
                 yield judge(pa.Table.from_batches(waiting))
                 waiting = []
             waiting.append(batch.slice(whole))  # its last anchor may go on in the next batch
+            last = anchors[-1]
         if waiting and sum(map(len, waiting)):
             yield judge(pa.Table.from_batches(waiting))
 

@@ -80,6 +80,22 @@ def test_repeated_bytes(documents, rows, monkeypatch, many):
     assert set(map(tuple, repeats.cut_repeated_bytes(documents).collect())) == expected
 
 
+@pytest.mark.parametrize("kind", [repeats.WORDS, repeats.BYTES])
+def test_runs_of_an_anchor_are_compared_together(spark, monkeypatch, kind):
+    """A run that comes in a later batch than the others of its anchor still meets them."""
+    monkeypatch.setattr(repeats, "BATCH_RUNS", 3)
+    rows = [(anchor, doc, 0, bytearray(anchor.to_bytes(8, "little") if kind.words else bytes([anchor]) * kind.window))
+            for doc, anchor in enumerate([1, 1, 1, 2, 2, 2, 2])]
+    runs, batch_rows = spark.createDataFrame(rows, "anchor long, doc_id long, first int, windows binary"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "2")
+    try:
+        found = {r.doc_id for r in repeats._compared(runs, kind).collect()}
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert found == ({1, 2, 4, 5, 6} if kind.keep_first else set(range(7)))
+
+
 def test_near_duplicates(documents, nothing, rows):
     bags = {i: Counter(zip(*[w[k:] for k in range(5)]) if len(w := lowered(t)) > 4 else [tuple(w)]) for i, t, *_ in rows if lowered(t)}
 
