@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.tables import stored
+from panelkit.llm.tables import numbered, stored
 from panelkit.sources.tables import read_table
 
 #: Weights dealt to the sources in code-point order, repeating.
@@ -51,26 +51,26 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
     return level.select("source", "source_size", F.coalesce(F.least(cap, share), cap).alias("target"))
 
 
-def mix_plan(documents: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies) of every document.
+def mix_plan(documents: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, source, size, source_size, target, copies) of every document, and its ``keep`` columns.
 
     A null text has size 0 and null is a source of its own. Repeated rows are sampled each. The same
     documents and seed always give the same copies, however they are partitioned.
     """
-    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    # groups of like size, split by a hash of the id so that no source is numbered by one task
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("digest"), *keep), "mix-sizes")
+    # groups of like size, split by a hash of id and text so that no source is numbered by one task
     cell = ["source", "size_class", "part"]
     placed = (sized.withColumn("size_class", F.floor(F.log2(F.col("size") + F.lit(1.0)) * 4))
-              .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS))))
+              .withColumn("part", F.pmod("digest", F.lit(GROUPS))))
     earlier = Window.partitionBy("source").orderBy("size_class", "part").rowsBetween(Window.unboundedPreceding, -1)
     cells = (placed.groupBy(*cell).agg(F.count("*").alias("n"))
              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
              .join(source_targets(sized, weights, max_repeats).withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
              .select(*[F.col(c).alias("c_" + c) for c in cell], "before", "source_size", "target"))
-    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("size", "doc_id")))
+    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("size", "doc_id", "digest")))
     same = [F.col(c).eqNullSafe(F.col("c_" + c)) for c in cell]
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    placed = ranked.join(cells, same).select("doc_id", "source", "size", "source_size", "target", rate.alias("rate"),
+    placed = ranked.join(cells, same).select("doc_id", "source", "size", "source_size", "target", *keep, rate.alias("rate"),
                                              (F.col("before") + F.col("rank")).alias("upto"))
 
     # evenly spaced offsets from a random first one; each source keeps the one that meets its target best
@@ -84,14 +84,18 @@ def mix_plan(documents: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEA
     best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"w{k}") - F.col("t")), o.alias("offset")) for k, o in enumerate(offsets)]))
     chosen = tried.select(F.col("source").alias("s"), best.getField("offset").alias("offset"))
     return (placed.join(chosen, F.col("source").eqNullSafe(F.col("s")))
-            .select("doc_id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies")))
+            .select("doc_id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies"), *keep))
 
 
 def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
-    """The mix itself: every document as often as it was taken, with the columns of ``documents``."""
-    plan = mix_plan(documents, **settings).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_time")
-    return documents.join(plan, "doc_id").select(*documents.columns, times).drop("_time")
+    """The mix itself: every row as often as it was taken, with the columns of ``documents``.
+
+    Rows without an id, or with the same one, are each taken by their own number of copies.
+    """
+    rows = numbered(documents, "mix-rows")
+    plan = mix_plan(rows.select("row", "document.doc_id", "document.source", "document.text"), keep=("row",), **settings)
+    taken = rows.join(plan.where("copies > 0").select("row", "copies"), "row")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelkit.session import job_folder
 
@@ -16,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """(row, document): every row of ``df`` as a struct, with a number of its own.
+
+    The numbers are stored with the rows, so they stay the same however often the table is read.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("document")), name)

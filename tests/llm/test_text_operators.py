@@ -248,6 +248,17 @@ def test_mix_meets_targets(spark, nothing):
     assert source_mix.mix_plan(nothing).count() == 0
 
 
+def test_rows_with_equal_or_no_ids_are_mixed_each(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice([None, 1, 2, i]), prose(rng, rng.randint(1, 60)), rng.choice("aaaabc")) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = Counter()
+    for r in source_mix.mix_plan(documents, keep=("text",)).collect():
+        planned[r.doc_id, r.text, r.source] += r.copies
+    mixed = Counter(map(tuple, source_mix.mixed_documents(documents.repartition(5)).collect()))
+    assert mixed == +planned and any(doc_id is None for doc_id, *_ in mixed)
+
+
 def test_toxicity_on_held_out_rows(spark):
     # invented texts; "zugblat" stands for a slur
     rng = random.Random(4)
