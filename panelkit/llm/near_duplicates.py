@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import components
-from panelkit.llm.tables import stored
+from panelkit.llm.tables import numbered, stored
 from panelkit.llm.words import ALNUM, Words, annotate, mix, window_hashes
 from panelkit.sources.tables import read_table
 
@@ -217,9 +217,16 @@ def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFra
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, that with the least id, with all columns."""
-    gone = duplicate_groups(documents).where("group_id != doc_id").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+    """One row of each group of near-duplicates, that with the least id, with all columns.
+
+    Rows are grouped by their texts alone, so copies go also where they have the same id or none. A row without
+    an id only stays if its whole group has none. Texts without words all stay.
+    """
+    rows = numbered(documents, "distinct-rows")
+    groups = duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text")).withColumnRenamed("doc_id", "row")
+    ids = rows.select("row", F.col("document.doc_id").alias("id"), F.xxhash64("document.text").alias("digest"))
+    first = groups.join(ids, "row").groupBy("group_id").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "digest", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

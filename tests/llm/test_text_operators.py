@@ -115,6 +115,14 @@ def test_near_duplicates(documents, nothing, rows):
     assert kept.columns == documents.columns and kept.count() == len(set(group.values()))
 
 
+def test_one_row_stays_of_copies_with_equal_or_no_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (3, c), (2, c + " end"), (2, d), (None, None)]
+    kept = near_duplicates.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (2, c + " end"), (2, d), (None, None)])
+
+
 def test_leftover_pairs_of_a_large_bucket(spark):
     """Every similar pair of a bucket is found, repeats of shingles included, and few others."""
     rng, bags = np.random.default_rng(5), []
