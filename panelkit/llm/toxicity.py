@@ -7,8 +7,9 @@ document is scored by the difference of its log-likelihoods for each word, as th
 its most toxic expression, so a single slur in a long text still counts. A logistic curve, fitted on labelled
 documents that the models were not trained on, turns both into a score from 0 to 1.
 
-Expressions that stand only once in the training rows tell nothing and aren't kept, so the models' size is
-bounded by the number of training rows. Labels enter through these rows only.
+A pair counts once for every document that holds it. Every count is kept, less its Kneser-Ney discount, so
+rare expressions give some evidence too. Labels enter through the training rows only, whose number bounds
+the models' size.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from panelkit.sources.tables import read_table
 
 #: Labelled documents of each class that the models are trained on, at most, and those for the curve.
 MAX_DOCUMENTS = 20_000
-#: Rarer words and pairs count as the shared backoff says.
-LEAST_COUNT = 6
 #: The curve without labelled documents: only an expression 8 times likelier in toxic text tips the score.
 PRIOR_CURVE = np.array([-5.0, 0.3, 2.5])
 #: Documents with at least this score are called toxic.
@@ -52,6 +51,7 @@ class Lookup:
     def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indices of the hashes that have a value, and of their values."""
         at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        at = at[np.argsort(hashes[at])]  # a large table is searched much faster in order
         if not len(self.keys):
             return at[:0], at[:0]
         found = np.minimum(np.searchsorted(self.keys, hashes[at]), len(self.keys) - 1)
@@ -73,8 +73,8 @@ def _discounts(times: dict[int, int]) -> list[float]:
 
 
 def _kept(n: Column, discounts: list[float]) -> Column:
-    """What is left of a count; one below ``LEAST_COUNT`` is left to backoff altogether."""
-    return F.when(n >= LEAST_COUNT, n - F.when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])).otherwise(0.0)
+    """What is left of a count; the discount goes to backoff."""
+    return n - F.when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
 
 
 def _times(rows: DataFrame) -> dict[int, int]:
@@ -86,10 +86,10 @@ class PairModel:
 
     def __init__(self, pairs: DataFrame):
         pairs = pairs.withColumn("kept", _kept(F.col("n"), _discounts(_times(pairs))))
-        contexts = pairs.groupBy("before").agg(F.sum("n").alias("all"), F.sum("kept").alias("kept")).where("all > 1")
-        often = pairs.where(F.col("n") >= LEAST_COUNT).join(contexts.select("before", "all"), "before").select("pair", (F.col("kept") / F.col("all")).alias("p")).toPandas()
-        contexts = contexts.toPandas()
-        self.pairs = Lookup(often["pair"].to_numpy(), often["p"].to_numpy())
+        contexts = pairs.groupBy("before").agg(F.sum("n").alias("all"), F.sum("kept").alias("kept"))
+        known = pairs.join(contexts.select("before", "all"), "before").select("pair", (F.col("kept") / F.col("all")).alias("p")).toArrow()
+        contexts = contexts.toArrow()
+        self.pairs = Lookup(known["pair"].to_numpy(), known["p"].to_numpy())
         self.rest = Lookup(contexts["before"].to_numpy(), 1 - contexts["kept"].to_numpy() / contexts["all"].to_numpy())
 
     def probability(self, words: np.ndarray, pairs: np.ndarray, backoff: np.ndarray) -> np.ndarray:
@@ -102,7 +102,7 @@ class WordModel:
     def __init__(self, pairs: DataFrame):
         follows = pairs.groupBy("word").agg(F.count("*").alias("n"))
         total = max(1, follows.agg(F.sum("n")).first()[0] or 0)
-        words = follows.where(F.col("n") >= LEAST_COUNT).select("word", _kept(F.col("n"), _discounts(_times(follows))).alias("kept")).toPandas()
+        words = follows.select("word", _kept(F.col("n"), _discounts(_times(follows))).alias("kept")).toArrow()
         self.words = Lookup(words["word"].to_numpy(), words["kept"].to_numpy() / total)
         self.unseen = 1 - float(self.words.values.sum())
 
@@ -185,16 +185,16 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCU
         for rows, data, offsets in pieces(batches):
             text = Words(data, offsets, ALNUM, lower=True)
             words, owner = text.hashes(), text.owners()
-            same = owner[2:] == owner[:-2]
-            toxic = rows.column(1).to_numpy(zero_copy_only=False)[owner[2:][same]]
+            same = owner[1:] == owner[:-1]
+            toxic = rows.column(1).to_numpy(zero_copy_only=False)[owner[1:][same]]
             pair, word = _pair_hashes(words).view(np.int64), words.view(np.int64)
-            found = pd.DataFrame({"before_pair": word[:-2][same], "pair": pair[1:][same], "before": word[1:-1][same],
-                                  "word": word[2:][same], "toxic": toxic.astype(np.int64)})
-            yield pa.RecordBatch.from_pandas(found.drop_duplicates(), preserve_index=False)
+            found = pd.DataFrame({"document": owner[1:][same], "pair": pair[same], "before": word[:-1][same],
+                                  "word": word[1:][same], "toxic": toxic.astype(np.int64)})
+            found = found.drop_duplicates(["document", "pair"]).drop(columns="document")
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
 
-    kind = "before_pair long, pair long, before long, word long, toxic long"
-    # a pair counts once for each different word before it, so copied passages add nothing
-    counted = stored(sample.where("not curve").select("text", "toxic").mapInArrow(pairs, kind).distinct()
+    kind = "pair long, before long, word long, toxic long"
+    counted = stored(sample.where("not curve").select("text", "toxic").mapInArrow(pairs, kind)
                      .groupBy("pair", "before", "word", "toxic").agg(F.count("*").alias("n")), "toxicity-pairs")
     toxic, ordinary = ((PairModel(own), WordModel(own)) for own in (counted.where("toxic = 1"), counted.where("toxic = 0")))
     both = PairModel(counted.groupBy("pair", "before", "word").agg(F.sum("n").alias("n")))
