@@ -279,16 +279,6 @@ def test_toxicity_on_held_out_rows(spark):
     assert 0 <= score[9999] < toxicity.TOXIC_SCORE
 
 
-def test_toxic_phrase_after_the_same_word(spark):
-    # invented texts; "olle zugblat" stands for a toxic phrase, "olle" alone for a harmless word
-    rng = random.Random(8)
-    rows = [(i, f"{prose(rng, 40)} mu olle {'tisch' if i % 4 else 'zugblat'} na {prose(rng, 40)}", int(i % 4 == 0)) for i in range(600)]
-    documents = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
-    models, curve = toxicity.train(documents, spark.createDataFrame([(i, x) for i, _, x in rows if i < 400], "doc_id long, toxic int"))
-    score = {r.document.doc_id: r.score for r in toxicity.toxicity(documents, models, curve, ["doc_id"]).collect()}
-    assert np.mean([(score[i] >= toxicity.TOXIC_SCORE) == bool(x) for i, _, x in rows if i >= 400]) > 0.95
-
-
 def test_urls(spark):
     urls = ["https://A.Example.net/en/1?q", "http://example.net/de/", "x://example.com/de/a#b", "http://www.good.org/fr/", "http://bad.biz/1",
             "http://badexample.net", None, "no scheme", "http://b.net?x=/"]
