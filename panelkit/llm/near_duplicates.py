@@ -34,9 +34,9 @@ LEADERS = 2
 RARE = 8
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shingles(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = ALNUM) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles and the documents they stand in; a text of 1 to 4 words is one shingle."""
-    text = Words(data, offsets, ALNUM, lower=True)
+    text = Words(data, offsets, letters, lower=True)
     words, owners, counts = text.hashes(), text.owners(), text.counts()
     hashes = window_hashes(words, SHINGLE)
     whole = owners[SHINGLE - 1:] == owners[:len(hashes)]
