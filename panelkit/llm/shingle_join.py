@@ -137,7 +137,7 @@ def _buckets(documents: DataFrame, described: DataFrame) -> DataFrame:
     rows = _index(documents).repartition("key")
     even = F.col("node").bitwiseAND(F.lit(-2))
     shared = rows.groupBy("key").agg(F.count("*").alias("times"), F.min(even).alias("low"), F.max(even).alias("high")).where("low < high")
-    found = rows.join(shared.select("key", "times"), "key").distinct()
+    found = stored(rows.join(shared.select("key", "times"), "key").distinct(), "join-shared")
     beyond = F.when(F.col("node").bitwiseAND(F.lit(1)) == 0, F.col("beyond_own")).otherwise(F.col("beyond_next"))
     # of all subsets in order of rarity, the first differences + 1 must hold one that a partner has too
     per_set = found.groupBy("node").agg(F.count("*").alias("n"), F.sum("times").alias("weight")).withColumn("code", even)
