@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.medians import exact_medians
 from panelkit.session import checkpoint_root
 
 
@@ -110,3 +111,32 @@ def blocked_root_causes(calendar: DataFrame, checks: DataFrame) -> DataFrame:
             break
     return (roots.groupBy("task_id", "ref_date", "root_task_id")
             .agg(F.min("depth").cast("int").alias("depth")))
+
+
+def batch_critical_path(rules: DataFrame, durations: DataFrame) -> DataFrame:
+    """When each task of a full batch starts and finishes if it waits for all its prerequisites.
+
+    ``durations`` is run_durations; a task takes the median of its successful
+    runs (0 without one, or if clocks make it negative).  Tasks are placed in
+    dependency order, one join per level, and each keeps the prerequisite that
+    finishes last (of equals the smaller id): followed upwards, this is the
+    critical path.  Tasks in or below a cycle never get to start.
+    """
+    typical = exact_medians(durations.filter(F.col("status_flag").isin(1, 3)), "log_task_id", "duration_seconds")
+    tasks = _freeze(dependency_levels(rules).join(typical.withColumnRenamed("log_task_id", "task_id"), "task_id", "left")
+                    .select("task_id", "level", F.greatest(F.coalesce("median", F.lit(0.0)), F.lit(0.0)).alias("typical_seconds")))
+    waits = _freeze(edges(rules).join(tasks.filter("level > 0"), "task_id"))
+    placed = tasks.filter("level = 0").select(
+        "task_id", "typical_seconds", F.lit(0.0).alias("start_seconds"), F.col("typical_seconds").alias("finish_seconds"),
+        F.lit(None).cast("bigint").alias("waits_for"))
+    deepest = tasks.agg(F.max("level")).first()[0] or 0
+    for level in range(1, deepest + 1):
+        done = placed.select(F.col("task_id").alias("up"), "finish_seconds")
+        last = F.max(F.struct("finish_seconds", (-F.col("up")).alias("rank"))).alias("last")
+        ready = waits.filter(F.col("level") == level).join(done, "up").groupBy("task_id", "typical_seconds").agg(last)
+        start = F.col("last.finish_seconds")
+        placed = _freeze(placed.unionByName(ready.select(
+            "task_id", "typical_seconds", start.alias("start_seconds"), (start + F.col("typical_seconds")).alias("finish_seconds"),
+            (-F.col("last.rank")).alias("waits_for"))))
+    return tasks.join(placed.drop("typical_seconds"), "task_id", "left").select(
+        "task_id", "typical_seconds", "start_seconds", "finish_seconds", "waits_for")

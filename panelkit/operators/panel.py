@@ -103,6 +103,29 @@ def participant_daily_changes(snap: DataFrame) -> DataFrame:
     return now.filter(F.col("change").isNotNull()).unionByName(gone)
 
 
+def panel_retention(snap: DataFrame) -> DataFrame:
+    """Per panel and week of first appearance, the share of participants listed in each later week.
+
+    Weeks are counted from each participant's own first date.  A week is
+    observed if the panel has a snapshot on one of its seven days, so days
+    without an import don't look like departures.  Participants are counted by
+    first date; which weeks a first date has observed depends on the panel alone.
+    """
+    listed = snap.filter(F.col("id").isNotNull()).select("panel_id", "id", "import_date").distinct()
+    first = listed.groupBy("panel_id", "id").agg(F.min("import_date").alias("first_date"))
+    week = F.floor(F.date_diff("import_date", "first_date") / 7).cast("int").alias("week_no")
+    weeks = (listed.join(first, ["panel_id", "id"]).select("panel_id", "id", "first_date", week).distinct()
+             .groupBy("panel_id", "first_date", "week_no").agg(F.count(F.lit(1)).alias("n_listed")))
+    starts = first.groupBy("panel_id", "first_date").agg(F.count(F.lit(1)).alias("n_observed"))
+    dates = listed.select("panel_id", "import_date").distinct()
+    observed = (starts.join(dates, "panel_id").filter(F.col("import_date") >= F.col("first_date"))
+                .select("panel_id", "first_date", week, "n_observed").distinct())
+    cohort = F.date_sub("first_date", F.weekday("first_date")).alias("cohort_week")
+    out = (observed.join(weeks, ["panel_id", "first_date", "week_no"], "left").groupBy("panel_id", cohort, "week_no")
+           .agg(F.sum("n_observed").alias("n_observed"), F.coalesce(F.sum("n_listed"), F.lit(0)).alias("n_listed")))
+    return out.withColumn("retention", F.col("n_listed") / F.col("n_observed"))
+
+
 def timezone_mix(snap: DataFrame) -> DataFrame:
     """Participants per time zone and import date."""
     return snap.groupBy("import_date", "time_zone").agg(F.count_distinct("id").alias("n_participants"))

@@ -142,8 +142,8 @@ def notice(job, day, status_flag, log_msg):
     day_text = F.date_format(day, "dd MMMM yyyy")
     failed = status_flag == STARTED_OR_FAILED
     subject = F.concat(F.when(failed, F.lit("[ERROR] ")).otherwise(F.lit("[OK] ")), job, F.lit(" - "), day_text)
-    error_text = F.coalesce(F.regexp_replace(log_msg, r"^An error occurred:(\r\n|\n|\r)", ""), F.lit(""))
-    body = F.when(failed, F.concat(F.lit("An error occurred: \n"), error_text, F.lit(" \n"))).otherwise(
+    error_text = F.coalesce(F.regexp_replace(log_msg, r"^An error occurred:\n", ""), F.lit(""))
+    body = F.when(failed, F.concat(F.lit("An error occurred: \n"), error_text, F.lit(" "))).otherwise(
         F.concat(job, F.lit(" completed successfully.")))
     return subject.alias("subject"), F.concat(body, F.lit("\n" + NOTICE_FOOTER)).alias("body")
 
@@ -229,7 +229,7 @@ SELECT log_id,
   CASE WHEN status_flag = 2 THEN '[ERROR] ' ELSE '[OK] ' END || job || ' - ' || day AS subject,
   CASE WHEN status_flag = 2
        THEN 'An error occurred: ' || chr(10)
-            || coalesce(regexp_replace(log_msg, '^An error occurred:(\\r\\n|\\n|\\r)', ''), '') || ' ' || chr(10)
+            || coalesce(regexp_replace(log_msg, '^An error occurred:\\n', ''), '') || ' '
        ELSE job || ' completed successfully.' END
   || chr(10) || '*This is an auto generated email, do not reply to this email.' AS body
 FROM named

@@ -82,6 +82,11 @@ def blocked_root_causes(spark: SparkSession, base_dir: str) -> DataFrame:
     return GR.blocked_root_causes(G.gate_pass_calendar(rules, latest), G.rule_day_checks(rules, latest))
 
 
+def batch_critical_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each task of a full batch can start and finish, and which prerequisite it waits for longest."""
+    return GR.batch_critical_path(_t(spark, base_dir, "task_prerequisites"), R.run_durations(current_status(spark, base_dir)))
+
+
 DECISION_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("task_id", T.LongType()),
     T.StructField("ref_date", T.DateType()), T.StructField("is_holiday", T.BooleanType()),

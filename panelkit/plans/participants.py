@@ -135,3 +135,8 @@ def task_name_clashes(spark: SparkSession, base_dir: str) -> DataFrame:
 def panel_attempt_retries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per panel and day, attempts needed for a good snapshot and the delay until it."""
     return N.panel_attempt_retries(P.attempt_status(_pages(spark, base_dir)))
+
+
+def panel_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long participants stay: per panel and week of first appearance, the share still listed."""
+    return N.panel_retention(_snap(spark, base_dir))

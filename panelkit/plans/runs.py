@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from panelkit.operators import models as M
 from panelkit.operators import run_analytics as A
 from panelkit.operators import runlog as R
+from panelkit.operators import timing
 from panelkit.session import job_folder
 from panelkit.sinks.versioned import VersionedTable
 from panelkit.sources.tables import read_table
@@ -167,3 +168,20 @@ def conflicting_closes(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_log_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, copied opens and closes, rejected and orphan closes and unclosed runs."""
     return R.run_log_quality_daily(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))
+
+
+def premature_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of gated tasks that started before their prerequisites had passed, by what was known then."""
+    return timing.premature_runs(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"),
+                                 read_table(spark, base_dir, "task_prerequisites"),
+                                 R.latest_task_status(current_status(spark, base_dir)))
+
+
+def run_concurrency_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most runs in progress at once on each database and day, and when that was."""
+    return timing.run_concurrency_peaks(current_status(spark, base_dir), read_table(spark, base_dir, "log_tasks"))
+
+
+def run_close_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per task, the share of runs still open after each minute."""
+    return timing.run_close_survival(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
+import statistics
 from collections import defaultdict, deque
 
 import pyarrow.parquet as pq
 import pytest
 
+from panelkit.functions.medians import exact_medians
 from panelkit.operators import gates as G
 from panelkit.operators import graph as GR
 from panelkit.operators.runlog import CURRENT_RUNS_CTE, LATEST_STATUS_CTE
@@ -113,3 +116,34 @@ def test_blocked_root_causes(spark, folder):
         walk(t, d, t, {t}, 0)
     expected = sorted(((t, d, p, n) for (t, d, p), n in best.items()), key=repr)
     assert rows(gates.blocked_root_causes(spark, base)) == expected
+
+
+def test_batch_critical_path(spark, folder):
+    base, rules = folder
+    up, nodes = graph(rules)
+    levels = {r.task_id: r.level for r in gates.dependency_levels(spark, base).collect()}
+    durations = defaultdict(list)
+    _, found = duck_rows(base, f"WITH {CURRENT_RUNS_CTE} SELECT log_task_id, epoch_us(closed_at) - epoch_us(log_dt_time) FROM current_runs "
+                               "WHERE closed_at IS NOT NULL AND status_flag IN (1, 3)")
+    for task, micros in found:
+        durations[task].append(micros / 1e6)
+    typical = {t: max(0.0, statistics.median(durations[t])) if durations[t] else 0.0 for t in nodes}
+    finish, expected = {}, {}
+    for t in sorted((t for t in nodes if levels[t] is not None), key=levels.get):
+        last = min(up[t], key=lambda u: (-finish[u], u), default=None)
+        start = finish[last] if last is not None else 0.0
+        finish[t] = start + typical[t]
+        expected[t] = (start, finish[t], last)
+    got = {r.task_id: r for r in gates.batch_critical_path(spark, base).collect()}
+    assert got.keys() == nodes
+    for t, r in got.items():
+        start, end, last = expected.get(t, (None, None, None))
+        assert r.typical_seconds == pytest.approx(typical[t]) and r.waits_for == last
+        assert (r.start_seconds, r.finish_seconds) == (pytest.approx(start), pytest.approx(end))
+
+
+def test_exact_medians(spark):
+    rng = random.Random(3)
+    rows = [("many", float(rng.randrange(1000))) for _ in range(30_001)] + [("even", v) for v in (1.0, 2.0, 9.0, 4.0)] + [("one", -3.5), ("null", None)]
+    got = dict(map(tuple, exact_medians(spark.createDataFrame(rows, "k string, v double"), "k", "v").collect()))
+    assert got == {"many": statistics.median(v for k, v in rows if k == "many"), "even": 3.0, "one": -3.5}

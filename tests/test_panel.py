@@ -320,3 +320,22 @@ def test_panel_attempt_retries(spark, folder):
                         r[6].replace(tzinfo=None) if r[6] else None,
                         round(r[7], 6) if r[7] is not None else None) for r in rows), key=repr)
     assert norm(got) == norm(out)
+
+
+def test_panel_retention(spark, folder):
+    base, _, snap = folder
+    listed, dates = defaultdict(set), defaultdict(set)
+    for r in snap:
+        if r["id"] is not None:
+            listed[r["panel_id"], r["id"]].add(r["import_date"])
+            dates[r["panel_id"]].add(r["import_date"])
+    counts = defaultdict(lambda: [0, 0])
+    for (panel, _), days in listed.items():
+        first = min(days)
+        cohort = first - dt.timedelta(days=first.weekday())
+        for week in {(d - first).days // 7 for d in dates[panel] if d >= first}:
+            counts[panel, cohort, week][0] += 1
+            counts[panel, cohort, week][1] += any((d - first).days // 7 == week for d in days)
+    got = rows(M.panel_retention(spark, base))
+    assert got == exp((*k, n, m, m / n) for k, (n, m) in counts.items())
+    assert all(r[5] == 1 for r in got if r[2] == 0)
