@@ -1,10 +1,10 @@
-"""Runs per task and clock hour, counted continuously from the run-open stream.
+"""Runs per task and clock hour, counted continuously from the run-open stream, however late a run arrives.
 
-Event time is the run's open time.  A four-day watermark bounds the state:
-copies of an open are dropped while their id is remembered (until the
-watermark passes), and each hour's count stays open for rows up to four days
-late.  Updated counts are upserted into a result table partitioned by day,
-rewriting only the days a micro-batch touched.
+The ids of counted runs are kept by the day the runs were opened.  A batch
+reads and rewrites only the days it touches: it adds the ids that are new there
+and counts these days again.  Copies of a run share its time, so they meet in
+the same day.  Nothing depends on when rows arrive, and a batch that is replayed
+after a stop finds its ids and changes nothing.
 """
 
 from __future__ import annotations
@@ -13,40 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.functions.dates import instant_as_ntz, ntz_as_instant
+from panelkit.functions.dates import hour_start
 from panelkit.session import checkpoint_root
 from panelkit.sinks.versioned import PartitionedVersionedTable
 from panelkit.streaming.sources import table_stream
 
+COUNTED_SCHEMA = T.StructType([
+    T.StructField("log_id", T.StringType()), T.StructField("log_task_id", T.LongType()),
+    T.StructField("hour_start", T.TimestampNTZType()), T.StructField("day", T.DateType()),
+])
 RESULT_SCHEMA = T.StructType([
     T.StructField("log_task_id", T.LongType()), T.StructField("hour_start", T.TimestampNTZType()),
     T.StructField("n_runs", T.LongType()), T.StructField("day", T.DateType()),
 ])
 
 
-def hourly_counts(opens: DataFrame, lateness: str = "4 days") -> DataFrame:
-    """Streaming aggregate of distinct opens per task and hour, in update mode."""
-    timed = opens.withColumn("event_time", ntz_as_instant("log_dt_time"))
-    distinct = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["log_id"])
-    return (distinct.groupBy("log_task_id", F.window("event_time", "1 hour"))
-            .agg(F.count(F.lit(1)).alias("n_runs"))
-            .select("log_task_id", instant_as_ntz(F.col("window.start")).alias("hour_start"), "n_runs"))
-
-
 class HourlyCountSink:
-    """foreachBatch target that upserts updated hourly counts per touched day."""
+    """foreachBatch target that keeps the counted ids and the hourly counts of each day."""
     def __init__(self, spark: SparkSession, root: str):
         checkpoint_root(spark)
+        self.counted = PartitionedVersionedTable(spark, f"{root}/counted_runs", COUNTED_SCHEMA, "day")
         self.table = PartitionedVersionedTable(spark, f"{root}/hourly_counts", RESULT_SCHEMA, "day")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        delta = batch.withColumn("day", F.to_date("hour_start")).checkpoint(eager=True)
-        days = [r[0] for r in delta.select("day").distinct().collect()]
+        new = batch.select("log_id", "log_task_id", hour_start(F.col("log_dt_time")).alias("hour_start"),
+                           F.to_date("log_dt_time").alias("day")).checkpoint(eager=True)
+        days = [r[0] for r in new.select("day").distinct().collect()]
         if not days:
             return
-        old = self.table.read_partitions(days)
-        kept = old.join(delta.select("log_task_id", "hour_start"), ["log_task_id", "hour_start"], "left_anti")
-        self.table.replace_partitions(kept.unionByName(delta).checkpoint(eager=True), days)
+        runs = self.counted.read_partitions(days).unionByName(new).dropDuplicates(["day", "log_id"]).checkpoint(eager=True)
+        self.counted.replace_partitions(runs, days)
+        self.table.replace_partitions(runs.groupBy("log_task_id", "hour_start", "day").agg(F.count(F.lit(1)).alias("n_runs")), days)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
@@ -56,8 +53,7 @@ def start_hourly_counts(spark: SparkSession, location: str, root: str, available
                         max_files: int | None = None):
     """Start the hourly-count stream; returns (query, sink)."""
     sink = HourlyCountSink(spark, root)
-    writer = (hourly_counts(table_stream(spark, location, "run_log", max_files))
-              .writeStream.outputMode("update").foreachBatch(sink)
+    writer = (table_stream(spark, location, "run_log", max_files).writeStream.foreachBatch(sink)
               .option("checkpointLocation", f"{root}/_stream_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), sink

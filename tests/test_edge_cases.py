@@ -244,3 +244,16 @@ def test_task_name_clashes_on_built_rows(spark):
     assert df.columns == ["task_id", "task_name", "name_key", "n_tasks"]
     got = sorted((r["task_id"], r["name_key"], r["n_tasks"]) for r in df.collect())
     assert got == [(1, "tload", 2), (2, "tload", 2), (3, "caf\u00e9 sync", 2), (4, "caf\u00e9 sync", 2)]
+
+
+def test_notice_texts(spark):
+    """One line feed stands before the footer, and only a leading error line that ends in one is taken off."""
+    rows = [("a", 2, "An error occurred:\nno connection"), ("b", 2, "An error occurred:\r\nno connection"), ("c", 2, None), ("d", 1, "x")]
+    current = spark.createDataFrame([(i, 7, s, m, dt.datetime(2024, 3, 1, 9)) for i, s, m in rows],
+                                    "log_id string, log_task_id long, status_flag int, log_msg string, log_dt_time timestamp_ntz")
+    tasks = spark.createDataFrame([(7, " nightly load ")], "task_id long, task_name string")
+    got = {r.log_id: (r.subject, r.body) for r in R.run_notices(current, tasks).collect()}
+    footer = "\n*This is an auto generated email, do not reply to this email."
+    error = "[ERROR] nightly load - 01 March 2024"
+    assert got == {"a": (error, "An error occurred: \nno connection " + footer), "b": (error, "An error occurred: \nAn error occurred:\r\nno connection " + footer),
+                   "c": (error, "An error occurred: \n " + footer), "d": ("[OK] nightly load - 01 March 2024", "nightly load completed successfully." + footer)}

@@ -14,7 +14,7 @@ import pytest
 from panelkit.operators import run_analytics as A
 from panelkit.operators import runlog as R
 from panelkit.plans import streams
-from panelkit.streaming.hourly_counts import start_hourly_counts
+from panelkit.streaming.hourly_counts import HourlyCountSink, start_hourly_counts
 from panelkit.streaming.run_state import start_run_state
 from tests.oracle import assert_matches_sql
 
@@ -62,16 +62,28 @@ def test_hourly_counts_stream(spark, base):
     assert_matches_sql(streams.hourly_run_counts_stream(spark, base), base, A.HOURLY_RUN_COUNTS_SQL)
 
 
-def test_hourly_counts_in_increments(spark, data_root):
-    # rows of the scale tables arrive at most a few days late, within the stream's lateness bound
-    base = os.path.join(data_root, "sf0.01")
+def test_hourly_counts_of_late_runs_and_copies(spark, base):
+    """The odd tables list runs up to three months late; here the job also stops half way and starts again."""
     landing = tempfile.mkdtemp(prefix="panelkit-landing-")
     root = tempfile.mkdtemp(prefix="panelkit-hourly-")
-    land(base, "run_log", landing, 5)
-    q, sink = start_hourly_counts(spark, landing, root, available_now=True, max_files=1)
+    land(base, "run_log", landing, 3, only={0, 2})
+    start_hourly_counts(spark, landing, root, max_files=1)[0].awaitTermination()
+    land(base, "run_log", landing, 3)
+    q, sink = start_hourly_counts(spark, landing, root, max_files=1)
     q.awaitTermination()
     assert_matches_sql(sink.result(), base, A.HOURLY_RUN_COUNTS_SQL)
-    shutil.rmtree(landing)
+
+
+def test_hourly_counts_correct_earlier_days(spark):
+    """Made-up runs: one 75 days late, with a copy just as late, and a replayed batch."""
+    sink = HourlyCountSink(spark, tempfile.mkdtemp(prefix="panelkit-hourly-"))
+
+    def batch(*rows):
+        return spark.createDataFrame([(i, 1, dt.datetime(2024, m, d, 5, 30)) for i, m, d in rows], "log_id string, log_task_id long, log_dt_time timestamp_ntz")
+
+    for k, rows in enumerate([[("a", 1, 1)], [("b", 3, 16)], [("late", 1, 1)], [("late", 1, 1), ("a", 1, 1)], [("late", 1, 1), ("a", 1, 1)]]):
+        sink(batch(*rows), k)
+    assert sorted(map(tuple, sink.result().collect())) == [(1, dt.datetime(2024, 1, 1, 5), 2), (1, dt.datetime(2024, 3, 16, 5), 1)]
 
 
 def test_timeouts_single_pass(spark, base):
