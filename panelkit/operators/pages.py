@@ -7,10 +7,9 @@ copies, and page k is the first empty one.  Only good attempts ever reach a
 snapshot; every page of a bad one is set aside with the attempt's reason.
 
 Plan shape: bodies are parsed once per branch inside the scan stage; page- and
-attempt-level checks are aggregations over small derived rows (no bodies in
-those shuffles).  Records are produced by one join of the page bodies with the
-page-level verdict on ``response_id``, which AQE turns into a broadcast when
-the verdict is small and a balanced shuffle join otherwise.
+attempt-level checks are aggregations over small derived rows, and records are
+taken out of the bodies before they are joined with the page-level verdict on
+``response_id``: no shuffle carries bodies.
 """
 
 from __future__ import annotations
@@ -154,34 +153,36 @@ def fetch_attempt_status(pages: DataFrame) -> DataFrame:
         "fetch_id", "panel_id", "import_date", "good", "reason", "bad_page", "n_pages", "n_records")
 
 
-def record_rows(pages: DataFrame, status: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
-    """One row per record of the pages before the end page of every good attempt.
+def record_pages(pages: DataFrame, status: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
+    """(response_id, import_date, offset) of the pages that hold a good attempt's records.
 
-    Keeps the parsed record map (``rec``) so that callers can read further
-    keys; a repeated page contributes its lowest ``response_id`` copy only.
+    These are the pages before its end page, each as its lowest
+    ``response_id`` copy, with the number of records on the pages before.
     Pass the ``verdicts`` and ``status`` already built on the same pages so
     the plan shares them instead of judging the pages again.
     """
     verdicts = verdicts if verdicts is not None else page_verdicts(pages, materialize=True)
     status = status if status is not None else attempt_status(pages, verdicts)
     good = status.filter("good").select("fetch_id", "end_page", "import_date")
-    # cumulative record offset of each page inside its attempt (page-level rows only)
-    offsets = (verdicts.join(good, "fetch_id")
-               .filter(F.col("page") < F.col("end_page"))
-               .withColumn("offset", F.coalesce(
-                   F.sum("n_recs").over(Window.partitionBy("fetch_id").orderBy("page")
-                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select("response_id", "import_date", "offset"))
-    bodies = pages.select("response_id", "panel_id", "fetch_id", "page", "body")
-    joined = bodies.join(offsets, "response_id")
-    recs = J.records(F.col("body"))
-    exploded = joined.select(
-        "fetch_id", "panel_id", "import_date", "page", "offset",
-        F.posexplode(recs).alias("pos", "rec"))
+    return (verdicts.join(good, "fetch_id")
+            .filter(F.col("page") < F.col("end_page"))
+            .withColumn("offset", F.coalesce(
+                F.sum("n_recs").over(Window.partitionBy("fetch_id").orderBy("page")
+                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .select("response_id", "import_date", "offset"))
+
+
+def record_rows(pages: DataFrame, status: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
+    """One row per record of every good attempt (see ``record_pages`` for the arguments).
+
+    Keeps the parsed record map (``rec``) so that callers can read further keys.
+    """
+    offsets = record_pages(pages, status, verdicts)
+    # bodies are taken apart where they are read, so the join moves the fields in use only
+    parsed = pages.select("response_id", "panel_id", "fetch_id", "page", F.posexplode(J.records(F.col("body"))).alias("pos", "rec"))
     rec = F.col("rec")
-    return exploded.select(
-        "fetch_id", "panel_id", "import_date", "page",
-        (F.col("offset") + F.col("pos") + 1).cast("int").alias("position"),
+    fields = parsed.select(
+        "response_id", "fetch_id", "panel_id", "page", "pos",
         F.expr("try_cast(rec['id'] AS BIGINT)").alias("id"),
         rec.getItem("tags").alias("tags"),
         rec.getItem("time_zone").alias("time_zone"),
@@ -189,6 +190,10 @@ def record_rows(pages: DataFrame, status: DataFrame | None = None, verdicts: Dat
         J.profile_url(rec.getItem("links")).alias("profile_url"),
         rec,
     )
+    return fields.join(offsets, "response_id").select(
+        "fetch_id", "panel_id", "import_date", "page",
+        (F.col("offset") + F.col("pos") + 1).cast("int").alias("position"),
+        "id", "tags", "time_zone", "created_at", "profile_url", "rec")
 
 
 RECORD_COLUMNS = ["fetch_id", "panel_id", "import_date", "page", "position", "id", "tags",

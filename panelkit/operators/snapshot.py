@@ -33,14 +33,12 @@ def chosen_attempts(status: DataFrame) -> DataFrame:
 def snapshot_rows(pages: DataFrame, date_from: dt.date = DATE_FROM) -> DataFrame:
     """Snapshot records with their panel, attempt, position and parsed map.
 
-    The attempt choice is a small per-attempt aggregate joined back by
-    ``fetch_id``; it never carries bodies.
+    The attempt is chosen from small per-attempt rows before any record is joined.
     """
     verdicts = P.page_verdicts(pages, materialize=True)
     status = P.attempt_status(pages, verdicts)
-    rows = P.record_rows(pages, status, verdicts)
-    chosen = chosen_attempts(status).select("fetch_id")
-    return participants_since(rows.join(chosen, "fetch_id", "left_semi"), date_from)
+    chosen = status.join(chosen_attempts(status).select("fetch_id"), "fetch_id", "left_semi")
+    return participants_since(P.record_rows(pages, chosen, verdicts), date_from)
 
 
 def participant_snapshot(pages: DataFrame, date_from: dt.date = DATE_FROM) -> DataFrame:

@@ -17,7 +17,8 @@ from panelkit.operators import pages as P
 from panelkit.operators import panel as N
 from panelkit.operators import runlog as R
 from panelkit.operators import snapshot as S
-from panelkit.session import job_folder, path_exists
+from panelkit.operators.record_table import load_record_table
+from panelkit.session import checkpoint_root, job_folder, path_exists
 from panelkit.sinks.versioned import VersionedTable
 from panelkit.sources.tables import read_table, spread_narrow_scan
 
@@ -249,3 +250,9 @@ def participant_snapshot_history(spark: SparkSession, base_dir: str) -> DataFram
     """Backfill every import date into a date-partitioned history table; returns it."""
     return load_snapshot_history(spark, _pages(spark, base_dir),
                                  job_folder(spark, "snapshot_history"))
+
+
+def inferred_record_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the API's records with whatever columns they carry; returns each column's type and how often it occurs."""
+    checkpoint_root(spark)
+    return load_record_table(read_table(spark, base_dir, "participant_pages"), job_folder(spark, "record_table"))[1]

@@ -10,8 +10,10 @@ import re
 import pytest
 
 from panelkit.operators import pages as P
+from panelkit.operators import snapshot as S
 from panelkit.plans import gates, runs
 from panelkit.sources.rest import SCHEMA
+from panelkit.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -54,3 +56,17 @@ def test_response_flattening_is_narrow(spark):
     responses = spark.createDataFrame([(1, 1, 200, '{"participants":[]}')], SCHEMA)
     text = plan_text(P.snapshot_from_responses(responses, dt.date(2024, 3, 21)))
     assert shuffles(text) == 0
+
+
+def test_no_shuffle_carries_page_bodies(spark, base):
+    """Also when nothing is small enough to broadcast; ``rec`` is a record with all its keys."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        snapshot = S.participant_snapshot(read_table(spark, base, "participant_pages"))
+        text = snapshot._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = re.findall(r"\) Exchange\nInput[^:]*: (\[.*\])", text)
+    assert len(moved) > 2 and any("profile_url" in columns for columns in moved)
+    assert not any(re.search(r"\b(body|rec)#", columns) for columns in moved)
