@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from panelkit.operators import cofailures
 from panelkit.operators import models as M
 from panelkit.operators import run_analytics as A
 from panelkit.operators import runlog as R
@@ -185,3 +186,8 @@ def run_concurrency_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_close_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per task, the share of runs still open after each minute."""
     return timing.run_close_survival(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))
+
+
+def tasks_failing_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of tasks that tend to fail on the same days."""
+    return cofailures.tasks_failing_together(R.latest_task_status(current_status(spark, base_dir)))
