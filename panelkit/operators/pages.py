@@ -217,6 +217,21 @@ def bad_page_quarantine(pages: DataFrame) -> DataFrame:
         "response_id", "fetch_id", "panel_id", "page", "status_code", "reason", "bad_page", "body")
 
 
+def check_responses(responses: DataFrame) -> None:
+    """Raise unless the live responses hold records, and each required key in at least one of them.
+
+    A key that the API no longer sends would otherwise load as a column of
+    nulls; call this before the participant table is replaced.
+    """
+    recs = J.records(F.col("body"))
+    found = responses.agg(F.sum(F.size(recs)).alias("n"), *[F.bool_or(J.has_key(recs, key)).alias(key) for key in J.REQUIRED_KEYS]).first()
+    if not found["n"]:
+        raise ValueError("the responses hold no records")
+    missing = [key for key in J.REQUIRED_KEYS if not found[key]]
+    if missing:
+        raise ValueError(f"no record has: {', '.join(missing)}")
+
+
 def snapshot_from_responses(responses: DataFrame, run_date, date_from=None) -> DataFrame:
     """The load rows of live API responses (panel_id, page, body), stamped with ``run_date``.
 

@@ -91,11 +91,23 @@ def latest_task_status(current: DataFrame) -> DataFrame:
             .select("log_task_id", "run_date", "l.log_id", "l.status_flag", "l.log_dt_time"))
 
 
-def recent_runs(current: DataFrame, n: int = 10) -> DataFrame:
-    """The n newest runs; a distributed top-n, then numbering of those n rows."""
-    order = [F.col("log_dt_time").desc(), F.lower("log_id").desc()]
-    top = current.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rn"), *CURRENT_COLUMNS)
+def newest_ids(runs: DataFrame, n: int) -> list[str]:
+    """Ids of the n newest runs: a distributed top-k that is widened while copies of a run take up its rows."""
+    size = n
+    while True:
+        top = runs.orderBy(F.desc("log_dt_time"), F.lower("log_id").desc()).select(run_key().alias("key")).limit(size).collect()
+        ids = list(dict.fromkeys(r["key"] for r in top))
+        if len(ids) >= n or len(top) < size:
+            return ids[:n]
+        size *= 2
+
+
+def recent_runs(runs: DataFrame, updates: DataFrame, n: int = 10) -> DataFrame:
+    """The n newest runs with their closes applied; only the rows of these runs are shuffled."""
+    ids = newest_ids(runs, n)
+    current = close_runs(runs.filter(run_key().isin(ids)), updates.filter(run_key().isin(ids)))
+    order = Window.orderBy(F.desc("log_dt_time"), F.lower("log_id").desc())
+    return current.select(F.row_number().over(order).cast("int").alias("rn"), *CURRENT_COLUMNS)
 
 
 def run_durations(current: DataFrame) -> DataFrame:

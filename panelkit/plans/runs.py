@@ -43,7 +43,7 @@ def latest_task_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recent_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten newest runs of the current run log."""
-    return R.recent_runs(current_runs(spark, base_dir))
+    return R.recent_runs(read_table(spark, base_dir, "run_log"), read_table(spark, base_dir, "run_updates"))
 
 
 def run_notices(spark: SparkSession, base_dir: str) -> DataFrame:

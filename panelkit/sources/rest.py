@@ -19,6 +19,7 @@ import os
 import secrets
 import string
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 

@@ -257,3 +257,26 @@ def test_notice_texts(spark):
     error = "[ERROR] nightly load - 01 March 2024"
     assert got == {"a": (error, "An error occurred: \nno connection " + footer), "b": (error, "An error occurred: \nAn error occurred:\r\nno connection " + footer),
                    "c": (error, "An error occurred: \n " + footer), "d": ("[OK] nightly load - 01 March 2024", "nightly load completed successfully." + footer)}
+
+
+def test_recent_runs_among_copies(spark):
+    """Made-up runs: the newest is listed thirty times, which must not push out the others."""
+    rows = [("new", 9)] * 30 + [("Mid", 5), ("mid2", 5), ("old", 1)]
+    opened = spark.createDataFrame([(i, 1, 2, "x", dt.datetime(2024, 1, d)) for i, d in rows], "log_id string, log_task_id long, status_flag int, log_msg string, log_dt_time timestamp_ntz")
+    closes = spark.createDataFrame([(1, "MID", 1, 1, "done", dt.datetime(2024, 1, 6))], "update_id long, log_id string, log_task_id long, status_flag int, log_msg string, updated_at timestamp_ntz")
+    got = [(r.rn, r.log_id, r.status_flag) for r in R.recent_runs(opened, closes, 3).orderBy("rn").collect()]
+    assert got == [(1, "new", 2), (2, "mid2", 2), (3, "Mid", 1)]
+    assert R.recent_runs(opened.limit(0), closes).count() == 0
+
+
+def test_vanished_key_fails_before_the_load(spark):
+    """Made-up responses: a key may be missing from some records, but not from all."""
+    def check(*records):
+        P.check_responses(spark.createDataFrame([(i, json.dumps({"participants": r})) for i, r in enumerate(records)], "page int, body string"))
+
+    whole = {"id": 1, "tags": "a", "time_zone": None, "created_at": "2024-01-01", "links": {}}
+    check([whole, {"id": 2}], [])
+    with pytest.raises(ValueError, match="no record has: links"):
+        check([{k: v for k, v in whole.items() if k != "links"}])
+    with pytest.raises(ValueError, match="no records"):
+        check([])

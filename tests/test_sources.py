@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
 import tempfile
+import urllib.error
+import urllib.parse
+import urllib.request
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +64,32 @@ def test_rest_reader_fails_on_bad_status(tmp_path):
         list(reader.read(rest.PagePartition(1, 0, 1)))
 
 
+def test_http_transport(monkeypatch):
+    """The transport with a stand-in for the connection: parameters, timeout, text and failed requests."""
+    sent = []
+
+    class Response(io.BytesIO):
+        status = 200
+
+    def opener(url, timeout):
+        parts = urllib.parse.urlsplit(url)
+        sent.append((parts._replace(query="").geturl(), dict(urllib.parse.parse_qsl(parts.query)), timeout))
+        page = int(sent[-1][1]["page"])
+        if page == 9:
+            raise urllib.error.HTTPError(url, 429, "slow down", {}, io.BytesIO("später".encode()))
+        return Response(json.dumps({"participants": [{"id": page, "tags": "é"}] if page < 3 else []}, ensure_ascii=False).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", opener)
+    reader = rest.PanelApiReader({"panels": "4", "url": "https://api.example/participants", "client": "me", "secret": "s", "timeout": "5", "query": '{"include": "links,tags"}'})
+    got = list(reader.read(rest.PagePartition(4, 0, 1)))
+    assert [r[:3] for r in got] == [(4, 1, 200), (4, 2, 200), (4, 3, 200)] and "é" in got[0][3]
+    assert len({params["nonce"] for _, params, _ in sent}) == 3  # every request is signed anew
+    for k, (url, params, timeout) in enumerate(sent, start=1):
+        assert (url, timeout, params["panel"], params["page"], params["include"], params["api_key"]) == ("https://api.example/participants", 5.0, "4", str(k), "links,tags", "me")
+        assert params["signature"] == rest.sign("s", int(params["timestamp"]), params["nonce"]) and "secret" not in params
+    assert rest.HttpTransport("https://api.example/participants", 5).get(4, {"page": 9}) == (429, "später")
+
+
 def test_missing_folder_of_responses_fails(tmp_path):
     for path in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}"):
         reader = rest.PanelApiReader({"panels": "1", "transport": "folder", "path": path})
