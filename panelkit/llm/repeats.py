@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,10 @@ from panelkit.llm.tables import stored
 from panelkit.llm.words import BYTE_CODES, NON_BLANK, Words, pieces
 from panelkit.sources.tables import read_table
 
-#: Windows of an anchor with more runs than this are compared by Spark, row by row, instead of in one task.
-MANY_RUNS = 5_000
-#: Runs compared at a time.
-BATCH_RUNS = 20_000
+#: Anchors with more runs, or more windows in them, are compared by Spark, row by row, instead of in one task.
+MANY_RUNS, MANY_WINDOWS = 5_000, 1 << 20
+#: Bytes of runs compared at a time; each takes some sixty bytes of memory meanwhile.
+BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,8 @@ def _windows(texts: DataFrame, kind: Kind) -> DataFrame:
             runs = rows.column(2)
             each, owner = runs.flatten(), np.repeat(np.arange(len(rows)), np.diff(runs.offsets.to_numpy()))
             first, last = (each.field(name).to_numpy().astype(np.int64) for name in ("first", "last"))
+            own = np.flatnonzero(last + kind.window <= np.diff(bounds)[owner])  # others are of a longer text with the same id
+            each, owner, first, last = each.take(pa.array(own)), owner[own], first[own], last[own]
             at, end = first + bounds[owner], last + bounds[owner]
             if kind.words:
                 codes, end = run_hashes(codes, kind.window), end + 1
@@ -91,6 +94,11 @@ def _windows(texts: DataFrame, kind: Kind) -> DataFrame:
     return texts.mapInArrow(cut, "anchor long, many boolean, doc_id long, first int, windows binary")
 
 
+def _sizes(batch: pa.RecordBatch) -> np.ndarray:
+    """Bytes of each run."""
+    return pc.binary_length(batch.column("windows")).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def _unpacked(batch: pa.RecordBatch | pa.Table, kind: Kind) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, document and position of all windows of the runs in ``batch``."""
     runs = [np.frombuffer(x, np.uint64 if kind.words else np.uint8) for x in batch.column("windows").to_pylist()]
@@ -129,18 +137,23 @@ def _compared(runs: DataFrame, kind: Kind) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
-        last = None
+        last, size = None, 0
         for batch in batches:
             if not len(batch):
                 continue
             anchors = batch.column("anchor").to_numpy()
-            whole = int(np.searchsorted(anchors, anchors[-1]))
-            waiting.append(batch.slice(0, whole))
-            # a batch of one anchor may go on with the last one waiting, which then isn't complete yet
-            if anchors[-1] != last and sum(map(len, waiting)) >= BATCH_RUNS:
-                yield judge(pa.Table.from_batches(waiting))
-                waiting = []
-            waiting.append(batch.slice(whole))  # its last anchor may go on in the next batch
+            until = np.cumsum(_sizes(batch))
+            begins = np.r_[np.flatnonzero(np.r_[anchors[0] != last, anchors[1:] != anchors[:-1]]), len(batch)]
+            done = 0
+            for here, following in zip(begins[:-1], begins[1:]):
+                # an anchor begins, so what waits is complete; judge it before it gets too much
+                if size + until[following - 1] - (until[done - 1] if done else 0) > BATCH_BYTES:
+                    waiting.append(batch.slice(done, here - done))
+                    if sum(map(len, waiting)):
+                        yield judge(pa.Table.from_batches(waiting))
+                    waiting, done, size = [], here, 0
+            waiting.append(batch.slice(done))
+            size += until[-1] - (until[done - 1] if done else 0)
             last = anchors[-1]
         if waiting and sum(map(len, waiting)):
             yield judge(pa.Table.from_batches(waiting))
@@ -152,8 +165,10 @@ def _compared_by_rows(runs: DataFrame, kind: Kind) -> DataFrame:
     """The same for anchors with many runs: one row for each window, counted and joined by Spark."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, len(batch), 1000):
-                hashes, doc, at = _unpacked(batch.slice(a, 1000), kind)
+            part = np.cumsum(_sizes(batch)) // BATCH_BYTES
+            cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                hashes, doc, at = _unpacked(batch.slice(a, b - a), kind)
                 yield _batch(window=hashes.view(np.int64), doc_id=doc, first=at.astype(np.int32))
 
     rows = runs.mapInArrow(unpack, "window long, doc_id long, first int")
@@ -170,8 +185,10 @@ def repeated_spans(documents: DataFrame, kind: Kind) -> DataFrame:
     runs = _runs(known, kind)
     if not kind.words:
         runs = stored(runs, "repeat-runs")
-    anchors = runs.groupBy("anchor").agg(F.sum("places").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    anchors = anchors.where("low < high" if kind.keep_first else "n > 1").select("anchor", (F.col("n") > MANY_RUNS).alias("many"))
+    anchors = runs.groupBy("anchor").agg(F.sum("places").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                          F.sum(F.col("last") - F.col("first") + 1).alias("windows"))
+    many = (F.col("n") > MANY_RUNS) | (F.col("windows") > MANY_WINDOWS)
+    anchors = anchors.where("low < high" if kind.keep_first else "n > 1").select("anchor", many.alias("many"))
     wanted = runs.join(anchors, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "many", "first", "last")).alias("runs"))
     met = stored(_windows(known.join(wanted, "doc_id").select("doc_id", "text", "runs"), kind), "repeat-windows")
     spans = _compared(met.where("not many"), kind).union(_compared_by_rows(met.where("many"), kind))
@@ -191,8 +208,8 @@ def _cut(documents: DataFrame, kind: Kind, fields: str, work: Callable[[np.ndarr
             for i, spans in enumerate(rows.column(2)):
                 edge = np.zeros(bounds[i + 1] - bounds[i] + 1, np.int64)
                 if spans.is_valid:
-                    np.add.at(edge, spans.values.field("first").to_numpy(), 1)
-                    np.add.at(edge, spans.values.field("last").to_numpy(), -1)
+                    for name, step in (("first", 1), ("last", -1)):  # of rows that share an id, another may be longer
+                        np.add.at(edge, np.minimum(spans.values.field(name).to_numpy(), len(edge) - 1), step)
                 own = slice(bounds[i], bounds[i + 1])
                 out.append(work(data if kind.words else data[own], (text.starts[own], text.ends[own]) if kind.words else None, np.cumsum(edge[:-1]) > 0))
             kinds = [pa.string() if f.endswith("string") else pa.int64() for f in fields.split(", ")]

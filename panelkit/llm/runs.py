@@ -12,7 +12,7 @@ def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     n = len(codes) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    powers, inverses = BASE_POWERS(len(codes) + 1)
+    powers, inverses = BASE_POWERS(1 << len(codes).bit_length())  # few sizes, as each is kept
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers[:len(codes)], out=sums[1:])
     return mix((sums[length:] - sums[:n]) * inverses[:n])

@@ -7,7 +7,7 @@ document is scored by the difference of its log-likelihoods for each word, as th
 its most toxic expression, so a single slur in a long text still counts. A logistic curve, fitted on labelled
 documents that the models were not trained on, turns both into a score from 0 to 1.
 
-Expressions that stand only once in the training rows tell nothing and aren't kept, so the models' size is
+Expressions in fewer than ``LEAST_COUNT`` training documents are left to the shared backoff, and the models' size is
 bounded by the number of training rows. Labels enter through these rows only.
 """
 
@@ -115,13 +115,10 @@ def corpus_frequencies(documents: DataFrame, words: np.ndarray) -> Lookup:
     known = documents.sparkSession.sparkContext.broadcast(Lookup(words, np.zeros(len(words))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, every = np.zeros(len(known.value.keys), np.int64), 0
         for _, data, offsets in pieces(batches):
             hashes = Words(data, offsets, ALNUM, lower=True).hashes()
-            total += np.bincount(known.value.places(hashes)[1], minlength=len(total))
-            every += len(hashes)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[every, total[used]])], ["word", "n"])
+            used, times = np.unique(known.value.places(hashes)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[len(hashes), times])], ["word", "n"])
 
     sums = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     sums, out = sums.set_index("word")["n"], known.value
@@ -158,11 +155,18 @@ def _features(mean: np.ndarray, worst: np.ndarray) -> np.ndarray:
 def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
     """Logistic regression by Newton's method, drawn towards ``PRIOR_CURVE``; classes weigh the same."""
     weight = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) * len(y)
+
+    def loss(beta: np.ndarray) -> float:
+        return float((weight * np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ beta))).sum() + ((beta - PRIOR_CURVE) ** 2).sum() / 2)
+
     beta = PRIOR_CURVE.copy()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         grad = x.T @ (weight * (p - y)) + (beta - PRIOR_CURVE)
-        beta -= np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(len(beta)), grad)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(len(beta)), grad)
+        while loss(beta - step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta = beta - step
     return beta
 
 
@@ -185,16 +189,15 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCU
         for rows, data, offsets in pieces(batches):
             text = Words(data, offsets, ALNUM, lower=True)
             words, owner = text.hashes(), text.owners()
-            same = owner[2:] == owner[:-2]
-            toxic = rows.column(1).to_numpy(zero_copy_only=False)[owner[2:][same]]
+            same = owner[1:] == owner[:-1]
+            toxic = rows.column(1).to_numpy(zero_copy_only=False)[owner[1:][same]]
             pair, word = _pair_hashes(words).view(np.int64), words.view(np.int64)
-            found = pd.DataFrame({"before_pair": word[:-2][same], "pair": pair[1:][same], "before": word[1:-1][same],
-                                  "word": word[2:][same], "toxic": toxic.astype(np.int64)})
-            yield pa.RecordBatch.from_pandas(found.drop_duplicates(), preserve_index=False)
+            found = pd.DataFrame({"text": owner[1:][same], "pair": pair[same], "before": word[:-1][same],
+                                  "word": word[1:][same], "toxic": toxic.astype(np.int64)})
+            yield pa.RecordBatch.from_pandas(found.drop_duplicates().drop(columns="text"), preserve_index=False)
 
-    kind = "before_pair long, pair long, before long, word long, toxic long"
-    # a pair counts once for each different word before it, so copied passages add nothing
-    counted = stored(sample.where("not curve").select("text", "toxic").mapInArrow(pairs, kind).distinct()
+    # a pair counts once for each document that holds it, so repeating it there adds nothing
+    counted = stored(sample.where("not curve").select("text", "toxic").mapInArrow(pairs, "pair long, before long, word long, toxic long")
                      .groupBy("pair", "before", "word", "toxic").agg(F.count("*").alias("n")), "toxicity-pairs")
     toxic, ordinary = ((PairModel(own), WordModel(own)) for own in (counted.where("toxic = 1"), counted.where("toxic = 0")))
     both = PairModel(counted.groupBy("pair", "before", "word").agg(F.sum("n").alias("n")))

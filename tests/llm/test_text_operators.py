@@ -83,7 +83,7 @@ def test_repeated_bytes(documents, rows, monkeypatch, many):
 @pytest.mark.parametrize("kind", [repeats.WORDS, repeats.BYTES])
 def test_runs_of_an_anchor_are_compared_together(spark, monkeypatch, kind):
     """A run that comes in a later batch than the others of its anchor still meets them."""
-    monkeypatch.setattr(repeats, "BATCH_RUNS", 3)
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 2_000)
     rows = [(anchor, doc, 0, bytearray(anchor.to_bytes(8, "little") if kind.words else bytes([anchor]) * kind.window))
             for doc, anchor in enumerate([1, 1, 1, 2, 2, 2, 2])]
     runs, batch_rows = spark.createDataFrame(rows, "anchor long, doc_id long, first int, windows binary"), "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -279,6 +279,25 @@ def test_toxicity_on_held_out_rows(spark):
     assert 0 <= score[9999] < toxicity.TOXIC_SCORE
 
 
+def test_a_common_insult_is_learned(spark):
+    """Made-up texts: the toxic ones hold one phrase, always after the same words, in otherwise ordinary prose."""
+    rng = random.Random(8)
+    rows = [(i, " ".join([prose(rng, 40), "you are a moron" if i % 2 else "you are a friend", prose(rng, 40)]), i % 2) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models, curve = toxicity.train(table.select("doc_id", "text"), table.where("doc_id < 400").select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.toxicity(table, models, curve, ["doc_id"]).select("document.doc_id", "score").collect()}
+    called = [i for i in range(400, 600) if scores[i] >= toxicity.TOXIC_SCORE]
+    assert sum(i % 2 for i in called) >= 95 and sum(i % 2 == 0 for i in called) <= 2
+
+
+def test_repeats_of_rows_that_share_an_id(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 120)
+    rows = [(1, passage), (2, passage + " end"), (2, "short"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert repeats.cut_repeated_bytes(table).count() == repeats.cut_repeated_words(table).count() == 4
+
+
 def test_urls(spark):
     urls = ["https://A.Example.net/en/1?q", "http://example.net/de/", "x://example.com/de/a#b", "http://www.good.org/fr/", "http://bad.biz/1",
             "http://badexample.net", None, "no scheme", "http://b.net?x=/"]
