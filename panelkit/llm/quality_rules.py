@@ -172,7 +172,8 @@ def fit_rules(statistics: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS
     share = min(1.0, max_rows / max(1, marked.count()))
     marked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = (statistics.where(~base_failed()).select(F.col("document.doc_id"), *[v.alias(k) for k, v in features().items()])
-            .join(marked, "doc_id").drop("doc_id").toPandas())
+            .join(marked, "doc_id").toPandas())
+    rows = rows.sort_values(list(rows.columns))  # rules are grown and pruned on the same rows whatever order they come in
     return learn_rules({k: rows[k].to_numpy(float) for k in features()}, rows["quality"].to_numpy() == 0)
 
 

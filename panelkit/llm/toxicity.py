@@ -111,22 +111,17 @@ class WordModel:
 
 
 def corpus_frequencies(documents: DataFrame, words: np.ndarray) -> Lookup:
-    """How frequent each of ``words`` is in all documents."""
-    known = documents.sparkSession.sparkContext.broadcast(Lookup(words, np.zeros(len(words))))
-
+    """How frequent each of ``words`` is in all documents; all words are counted, so the work follows the texts alone."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in pieces(batches):
-            hashes = Words(data, offsets, ALNUM, lower=True).hashes()
-            used, times = np.unique(known.value.places(hashes)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[len(hashes), times])], ["word", "n"])
+            hashes, times = np.unique(Words(data, offsets, ALNUM, lower=True).hashes(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, hashes.view(np.int64)]), pa.array(np.r_[times.sum(), times])], ["word", "n"])
 
-    sums = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    sums, out = sums.set_index("word")["n"], known.value
+    wanted = documents.sparkSession.createDataFrame(pd.DataFrame({"word": np.r_[-1, words]}))  # bounded like the training rows
+    sums = stored(documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "toxicity-words")
+    sums = sums.join(F.broadcast(wanted), "word", "left_semi").toPandas().set_index("word")["n"]
     every = max(1, int(sums.get(-1, 0)))
-    out.values[:] = 0.5 / every
-    sums = sums[sums.index >= 0]
-    out.values[sums.index.to_numpy()] = sums.to_numpy() / every
-    return out
+    return Lookup(words, sums.reindex(words).fillna(0.5).to_numpy() / every)
 
 
 def _evidence(models, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
