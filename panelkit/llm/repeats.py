@@ -183,10 +183,12 @@ def repeated_spans(documents: DataFrame, kind: Kind) -> DataFrame:
     texts = documents.select("doc_id", "text")
     known = texts.where("doc_id is not null")
     runs = _runs(known, kind)
-    if not kind.words:
+    if kind.words:  # there are many: both uses below share this one shuffle, as they read the same rows and columns
+        runs = runs.where("anchor is not null and doc_id is not null").repartition("anchor")
+    else:
         runs = stored(runs, "repeat-runs")
-    anchors = runs.groupBy("anchor").agg(F.sum("places").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                          F.sum(F.col("last") - F.col("first") + 1).alias("windows"))
+    anchors = runs.groupBy("anchor").agg((F.count("*") if kind.keep_first else F.sum("places")).alias("n"), F.min("doc_id").alias("low"),
+                                          F.max("doc_id").alias("high"), F.sum(F.col("last") - F.col("first") + 1).alias("windows"))
     many = (F.col("n") > MANY_RUNS) | (F.col("windows") > MANY_WINDOWS)
     anchors = anchors.where("low < high" if kind.keep_first else "n > 1").select("anchor", many.alias("many"))
     wanted = runs.join(anchors, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "many", "first", "last")).alias("runs"))
