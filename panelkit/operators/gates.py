@@ -149,74 +149,6 @@ def gate_pass_calendar(rules: DataFrame, latest: DataFrame,
                       F.when(~F.col("any_rejected"), F.col("n_passed") == F.col("n_rules")).alias("passed"))
 
 
-def gate_first_pass_time(rules: DataFrame, current: DataFrame,
-                         start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
-    """Earliest instant of each day at which every rule of a gated task passes.
-
-    A rule's state only changes when its prerequisite opens a run, so each
-    distinct condition (prerequisite, allowed set) is turned into its change
-    events once: +1 when it starts passing, -1 when it stops.  A task passes
-    at the first instant where its starting count plus the running sum of its
-    rules' changes equals its rule count.  Only changes, not every run, are
-    fanned out to the tasks sharing a condition.
-
-    Both ordered passes (previous state, running sum) run inside hour buckets,
-    with a second pass over at most 24 bucket summaries per day carrying the
-    state across buckets, so a busy prerequisite's day is spread over many
-    window partitions instead of one.
-    """
-    scored = rules_with_reason(rules)
-    bad_tasks = scored.filter(F.col("reason").isNotNull()).select("task_id").distinct()
-    ok_rules = (scored.join(bad_tasks, "task_id", "left_anti")
-                .withColumn("cond", F.array_join(F.array_sort(F.array_distinct("allowed_status")), ","))
-                .withColumn("base", F.array_contains("allowed_status", F.lit(NO_RUN)).cast("int")))
-    conds = ok_rules.select("prereq_task_id", "cond", "allowed_status").dropDuplicates(["prereq_task_id", "cond"])
-    runs = current.filter(F.to_date("log_dt_time").between(F.lit(start), F.lit(end)))
-    instants = (runs.groupBy(F.col("log_task_id").alias("prereq_task_id"),
-                             F.to_date("log_dt_time").alias("ref_date"), F.col("log_dt_time").alias("t"))
-                .agg(F.max_by("status_flag", F.lower("log_id")).alias("status")))
-    states = (instants.join(conds, "prereq_task_id")
-              .withColumn("ok", F.array_contains("allowed_status", F.col("status")).cast("int"))
-              .withColumn("bucket", F.hour("t"))
-              .withColumn("base", F.array_contains("allowed_status", F.lit(NO_RUN)).cast("int")))
-    key = ["prereq_task_id", "cond", "ref_date"]
-    # state before each instant: previous instant in the bucket, else the last state of the
-    # nearest earlier bucket, else the state with no run yet
-    in_bucket = Window.partitionBy(*key, "bucket").orderBy("t")
-    summary = (states.groupBy(*key, "bucket").agg(F.max_by("ok", "t").alias("last_ok")))
-    carried = summary.withColumn("carry", F.lag("last_ok").over(Window.partitionBy(*key).orderBy("bucket")))
-    changes = (states.withColumn("prev", F.lag("ok").over(in_bucket))
-               .join(carried.select(*key, "bucket", "carry"), [*key, "bucket"])
-               .withColumn("prev", F.coalesce("prev", "carry", "base"))
-               .withColumn("delta", F.col("ok") - F.col("prev"))
-               .filter(F.col("delta") != 0)
-               .select("prereq_task_id", "cond", "ref_date", "t", "delta"))
-    per_task = ok_rules.groupBy("task_id").agg(F.count(F.lit(1)).alias("n_rules"), F.sum("base").alias("n_base"))
-    task_changes = (ok_rules.select("task_id", "prereq_task_id", "cond").join(changes, ["prereq_task_id", "cond"])
-                    .groupBy("task_id", "ref_date", "t").agg(F.sum("delta").alias("delta"))
-                    .withColumn("bucket", F.hour("t")))
-    # running count: sum of the earlier buckets plus the running sum inside the bucket
-    day_key = ["task_id", "ref_date"]
-    bucket_sums = task_changes.groupBy(*day_key, "bucket").agg(F.sum("delta").alias("bucket_sum"))
-    offsets = bucket_sums.withColumn("offset", F.coalesce(F.sum("bucket_sum").over(
-        Window.partitionBy(*day_key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    running = Window.partitionBy(*day_key, "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    counted = (task_changes.join(offsets.select(*day_key, "bucket", "offset"), [*day_key, "bucket"])
-               .join(per_task, "task_id")
-               .withColumn("count", F.col("n_base") + F.col("offset") + F.sum("delta").over(running)))
-    passing = counted.groupBy(*day_key).agg(
-        F.min("t").alias("first_change"),
-        F.min(F.when(F.col("count") == F.col("n_rules"), F.col("t"))).alias("first_change_pass"))
-    days = per_task.select("task_id", "n_rules", "n_base", F.explode(span_days(start, end)).alias("ref_date"))
-    midnight = F.col("ref_date").cast("timestamp_ntz")
-    out = days.join(passing, day_key, "left")
-    # midnight passes on the starting states unless a run at exactly midnight changes them
-    at_midnight = (F.col("n_base") == F.col("n_rules")) & (
-        F.col("first_change").isNull() | (F.col("first_change") > midnight))
-    return out.select("task_id", "ref_date",
-                      F.when(at_midnight, midnight).otherwise(F.col("first_change_pass")).alias("first_pass_at"))
-
-
 def blocked_days(holidays: DataFrame, include_weekend: int) -> DataFrame:
     """Days on which a task with the given weekend flag does not run, with the next free day.
 

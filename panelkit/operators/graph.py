@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.medians import exact_medians
+from panelkit.operators.runlog import STARTED_OR_FAILED
 from panelkit.session import checkpoint_root
 
 
@@ -140,3 +141,36 @@ def batch_critical_path(rules: DataFrame, durations: DataFrame) -> DataFrame:
             (-F.col("last.rank")).alias("waits_for"))))
     return tasks.join(placed.drop("typical_seconds"), "task_id", "left").select(
         "task_id", "typical_seconds", "start_seconds", "finish_seconds", "waits_for")
+
+
+def rerun_plan(rules: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per day, the tasks that failed and all tasks downstream of them, with the wave in which to run each again.
+
+    ``latest`` is latest_task_status. Tasks that are upstream of each other run in one wave; a task's wave is the
+    length of the longest chain of such groups that leads to it within the day's plan. One join per wave
+    moves all days on at once, and only the groups that still have a longer chain stay in it.
+    """
+    closure = _freeze(upstream_closure(rules).select("task_id", F.col("upstream_task_id").alias("up")))
+    failed = _freeze(latest.filter(F.col("status_flag") == STARTED_OR_FAILED).select(F.col("run_date").alias("ref_date"), "log_task_id"))
+    own = failed.select("ref_date", F.col("log_task_id").alias("task_id"), F.lit(None).cast("bigint").alias("up"), F.lit(True).alias("failed"))
+    caused = failed.join(closure, failed.log_task_id == closure.up).select("ref_date", "task_id", "up", F.lit(False).alias("failed"))
+    plan = own.unionByName(caused).groupBy("ref_date", "task_id").agg(
+        F.bool_or("failed").alias("failed"), F.count_if(F.col("up") != F.col("task_id")).alias("n_failed_upstream"))
+    mutual = closure.join(closure.select(F.col("task_id").alias("up"), F.col("up").alias("task_id")), ["task_id", "up"])
+    group = mutual.groupBy("task_id").agg(F.least("task_id", F.min("up")).alias("group"))
+    plan = _freeze(plan.join(group, "task_id", "left").withColumn("group", F.coalesce("group", "task_id")))
+    of_up = group.select(F.col("task_id").alias("up"), F.col("group").alias("up_group"))
+    steps = _freeze(edges(rules).join(group, "task_id", "left").join(of_up, "up", "left")
+                    .select(F.coalesce("up_group", "up").alias("from"), F.coalesce("group", "task_id").alias("to")).filter("from != to").distinct())
+    reached = plan.select("ref_date", "group").distinct().withColumn("wave", F.lit(0))
+    waves, wave = reached, 0
+    while True:
+        wave += 1
+        # whatever is downstream of a planned task is planned too
+        reached = _freeze(reached.join(steps, F.col("group") == F.col("from")).select("ref_date", F.col("to").alias("group")).distinct()
+                          .withColumn("wave", F.lit(wave)))
+        if reached.isEmpty():
+            break
+        waves = waves.unionByName(reached)
+    return (plan.join(waves.groupBy("ref_date", "group").agg(F.max("wave").cast("int").alias("wave")), ["ref_date", "group"])
+            .select("ref_date", "task_id", "failed", "n_failed_upstream", "wave"))

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 from panelkit.operators import gates as G
 from panelkit.operators import graph as GR
 from panelkit.operators import runlog as R
-from panelkit.plans.runs import current_status
+from panelkit.operators import waiting
+from panelkit.plans.runs import current_status, run_open_runs
 from panelkit.session import job_folder
 from panelkit.sinks.versioned import VersionedTable
 from panelkit.sources.tables import read_table
@@ -51,7 +52,7 @@ def gate_pass_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gate_first_pass_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """The earliest instant of each day at which a gated task's rules all passed."""
-    return G.gate_first_pass_time(_t(spark, base_dir, "task_prerequisites"), current_status(spark, base_dir))
+    return waiting.gate_first_pass_time(_t(spark, base_dir, "task_prerequisites"), current_status(spark, base_dir))
 
 
 def next_working_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,5 +125,44 @@ def gate_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gate_wait_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long after each request its prerequisites first passed on the requested day."""
-    first_pass = G.gate_first_pass_time(_t(spark, base_dir, "task_prerequisites"), current_status(spark, base_dir))
+    first_pass = waiting.gate_first_pass_time(_t(spark, base_dir, "task_prerequisites"), current_status(spark, base_dir))
     return G.gate_wait_durations(_t(spark, base_dir, "gate_requests"), first_pass)
+
+
+REQUEST_REJECT_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("task_id", T.LongType()), T.StructField("reason", T.StringType()),
+])
+
+REPLAY_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("task_id", T.LongType()), T.StructField("ref_date", T.DateType()),
+    T.StructField("decision", T.StringType()), T.StructField("started_at", T.TimestampNTZType()),
+])
+
+
+def run_scheduler_replay(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """The scheduler as one job: rejects, decisions and one opened run for each request that starts.
+
+    Rejects and decisions are replaced as a whole. Runs are only opened for requests that have none yet, so
+    running the job again starts nothing twice.
+    """
+    requests, rules, holidays = (_t(spark, base_dir, name) for name in ("gate_requests", "task_prerequisites", "holiday_calendar"))
+    VersionedTable(spark, f"{root}/rule_rejects", REJECT_SCHEMA).replace(G.rule_rejects(rules), allow_empty=True)
+    rejects = waiting.request_problems(requests, rules, holidays).filter("reason is not null").select(*REQUEST_REJECT_SCHEMA.names)
+    VersionedTable(spark, f"{root}/request_rejects", REQUEST_REJECT_SCHEMA).replace(rejects, allow_empty=True)
+    table = VersionedTable(spark, f"{root}/decisions", REPLAY_SCHEMA)
+    table.replace(waiting.scheduler_replay(requests, rules, holidays, _t(spark, base_dir, "run_log"), _t(spark, base_dir, "run_updates")),
+                  allow_empty=True)
+    decisions = table.read()
+    run_open_runs(spark, decisions.filter("decision = 'run'").withColumnRenamed("started_at", "requested_at"),
+                  _t(spark, base_dir, "log_tasks"), root)
+    return decisions
+
+
+def scheduler_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold each request until its prerequisites pass, judged by what was known at each moment, and start its run once."""
+    return run_scheduler_replay(spark, base_dir, job_folder(spark, "scheduler_replay"))
+
+
+def rerun_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, every task to run again after failures, in waves that respect the prerequisites."""
+    return GR.rerun_plan(_t(spark, base_dir, "task_prerequisites"), _latest(spark, base_dir))

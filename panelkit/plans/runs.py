@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from panelkit.operators import cofailures
+from panelkit.operators import cofailures, incidents
 from panelkit.operators import models as M
 from panelkit.operators import run_analytics as A
 from panelkit.operators import runlog as R
@@ -191,3 +191,8 @@ def run_close_survival(spark: SparkSession, base_dir: str) -> DataFrame:
 def tasks_failing_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of tasks that tend to fail on the same days."""
     return cofailures.tasks_failing_together(R.latest_task_status(current_status(spark, base_dir)))
+
+
+def shared_error_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outages that hit several tasks with the same error, and when all of them worked again."""
+    return incidents.shared_error_incidents(_signed_runs(spark, base_dir))

@@ -12,6 +12,7 @@ from panelkit import schemas
 from panelkit.functions import json_records as J
 from panelkit.functions.text import error_signature
 from panelkit.operators import gates as G
+from panelkit.operators import waiting
 from panelkit.operators import pages as P
 from panelkit.operators import run_analytics as A
 from panelkit.operators import runlog as R
@@ -227,7 +228,7 @@ def test_first_pass_time_midnight_and_bucket_carry(spark):
     ], "log_id string, log_task_id bigint, status_flag int, log_msg string, log_dt_time timestamp_ntz, "
        "closed_at timestamp_ntz")
     got = {(r["task_id"], r["ref_date"]): r["first_pass_at"]
-           for r in G.gate_first_pass_time(rules, current, day, day).collect()}
+           for r in waiting.gate_first_pass_time(rules, current, day, day).collect()}
     assert got == {(100, day): at(3, 5), (200, day): at(0, 30)}
 
 
