@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit import schemas
+from panelkit.operators import departed as D
 from panelkit.operators import pages as P
 from panelkit.operators import panel as N
 from panelkit.operators import runlog as R
@@ -256,3 +257,19 @@ def inferred_record_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the API's records with whatever columns they carry; returns each column's type and how often it occurs."""
     checkpoint_root(spark)
     return load_record_table(read_table(spark, base_dir, "participant_pages"), job_folder(spark, "record_table"))[1]
+
+
+RESPONSE_SCHEMA = T.StructType([f for f in schemas.PARTICIPANT_PAGES.fields if f.name != "body"]
+                               + [T.StructField("n_records", T.IntegerType()), T.StructField("n_blanked", T.IntegerType()),
+                                  T.StructField("body", T.StringType())])
+
+
+def blank_departed_participants(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store all API responses anew, without the records of people who left their panel over 30 days ago.
+
+    The new table appears at once or not at all, and no unblanked response is ever written to it. The responses
+    it takes the place of belong to the caller, who removes them once this job has ended.
+    """
+    table = VersionedTable(spark, f"{root or job_folder(spark, 'blank_departed_participants')}/responses", RESPONSE_SCHEMA)
+    table.replace(D.blank_departed(spread_narrow_scan(read_table(spark, base_dir, "participant_pages"))), allow_empty=True)
+    return table.read().select("response_id", "panel_id", "n_records", "n_blanked", "body")

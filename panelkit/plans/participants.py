@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.operators import pages as P
 from panelkit.operators import panel as N
 from panelkit.operators import snapshot as S
+from panelkit.operators import weights as W
 from panelkit.session import checkpoint_root
 from panelkit.sources.tables import read_table, spread_narrow_scan
 
@@ -140,3 +141,8 @@ def panel_attempt_retries(spark: SparkSession, base_dir: str) -> DataFrame:
 def panel_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long participants stay: per panel and week of first appearance, the share still listed."""
     return N.panel_retention(_snap(spark, base_dir))
+
+
+def panel_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weights that give every panel's present participants the make-up of its first import."""
+    return W.panel_weights(_snap(spark, base_dir))

@@ -8,7 +8,7 @@ from panelkit.session import job_folder
 from panelkit.streaming.hourly_counts import start_hourly_counts
 from panelkit.streaming.page_ingest import start_page_ingest
 from panelkit.streaming.run_state import start_run_state
-from panelkit.streaming.timeouts import start_timeouts
+from panelkit.streaming.timeouts import standing_alerts, start_timeouts, undecided_runs
 
 
 def run_log_sync(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,8 +44,7 @@ def page_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def open_run_timeouts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts over everything landed; the input is then complete, so pending runs are decided."""
-    query, sink = start_timeouts(spark, base_dir, base_dir, job_folder(spark, "open_run_timeouts"))
-    query.awaitTermination()
-    sink.finish()
-    return sink.result()
+    """Alerts over everything landed; the input is then complete, so runs still waiting have timed out too."""
+    root = job_folder(spark, "open_run_timeouts")
+    start_timeouts(spark, base_dir, base_dir, root).awaitTermination()
+    return standing_alerts(spark, root).union(undecided_runs(spark, root))

@@ -1,107 +1,141 @@
 """Alert on runs still unclosed six hours after they opened, from the run streams.
 
-The state is one slim row for each run: when it opened, its earliest and latest close, and whether it was
-alerted. The clock is the earlier of the latest open and the latest close seen, so closes that come behind
-the opens cause no alert. A run is judged once the clock is ``LATENESS`` past its deadline, and past the
-moment when the open itself arrived: an open that comes late waits for its closes like any other. State and
-alerts are one table with one commit for each micro-batch, so a replayed batch changes nothing. ``finish``
-judges all other runs when the input is complete.
+Spark keeps one state row for each run, with an event-time timer at its deadline. Event time is the earlier of
+the latest open and the latest close read, so closes that come behind the opens cause no alert; after a restart
+it moves on once both streams have brought rows again. A run whose timer fires without a close in time is
+alerted. A close timed in time may still arrive later, even by months: then a second row withdraws the alert.
+The state therefore keeps every run; it lies in RocksDB on local disks and in the query's checkpoint.
+
+Alerts and withdrawals are appended to one table by Spark's file sink, once each, also after a restart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from panelkit.functions.dates import ntz_from_micros, ntz_literal, ntz_micros
+from panelkit.functions.dates import ntz_as_instant, ntz_from_micros, ntz_micros
 from panelkit.operators import runlog as R
 from panelkit.session import checkpoint_root
-from panelkit.sinks.versioned import VersionedTable
 from panelkit.streaming.sources import table_stream
 
 TIMEOUT = dt.timedelta(hours=6)
-LATENESS = dt.timedelta(days=4)
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("log_id", T.StringType()),
-    T.StructField("log_task_id", T.LongType()), T.StructField("log_dt_time", T.TimestampNTZType()),
-    T.StructField("first_close", T.TimestampNTZType()), T.StructField("last_close", T.TimestampNTZType()),
-    T.StructField("clock_at_open", T.TimestampNTZType()), T.StructField("alerted", T.BooleanType()),
-])
-
-
-def events(opens: DataFrame, updates: DataFrame) -> DataFrame:
-    """Started opens and valid closes as (key, open fields, close time) rows."""
-    o = opens.filter(F.col("status_flag") == R.STARTED_OR_FAILED).select(
-        R.run_key().alias("key"), "log_id", "log_task_id", "log_dt_time",
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"))
-    c = R.valid_closes(updates).select(
-        R.run_key().alias("key"), F.lit(None).cast("string").alias("log_id"),
-        F.lit(None).cast("bigint").alias("log_task_id"), F.lit(None).cast("timestamp_ntz").alias("log_dt_time"),
-        "updated_at")
-    return o.unionByName(c)
-
-
-def _after(moment, by: dt.timedelta):
-    return ntz_from_micros(ntz_micros(moment) + F.lit(int(by.total_seconds() * 1_000_000)))
-
-
-class TimeoutSink:
-    """foreachBatch target that keeps one row for each run and marks those that timed out."""
-    def __init__(self, spark: SparkSession, root: str, timeout: dt.timedelta = TIMEOUT,
-                 lateness: dt.timedelta = LATENESS):
-        checkpoint_root(spark)
-        self.timeout, self.lateness = timeout, lateness
-        self.state = VersionedTable(spark, f"{root}/state", STATE_SCHEMA)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = self.state.head()[0]
-        delta = batch.groupBy("key").agg(
-            F.min_by(F.struct("log_id", "log_task_id", "log_dt_time"),
-                     F.when(F.col("log_id").isNotNull(), F.col("log_dt_time"))).alias("run"),
-            F.min("updated_at").alias("first_close"), F.max("updated_at").alias("last_close"))
-        delta = delta.select("key", "run.*", "first_close", "last_close")
-        delta = delta.select(F.col("key").alias("d_key"), *[F.col(c).alias(f"d_{c}") for c in delta.columns[1:]])
-        merged = self.state.read().join(delta, F.col("key") == F.col("d_key"), "full").select(
-            F.coalesce("key", "d_key").alias("key"),
-            *[F.coalesce(c, f"d_{c}").alias(c) for c in ("log_id", "log_task_id", "log_dt_time")],
-            F.least("first_close", "d_first_close").alias("first_close"),
-            F.greatest("last_close", "d_last_close").alias("last_close"), "clock_at_open",
-            F.coalesce("alerted", F.lit(False)).alias("alerted")).checkpoint(eager=True)
-        opened, closed = merged.agg(F.max("log_dt_time"), F.max("last_close")).first()
-        clock = F.lit(None).cast("timestamp_ntz") if opened is None or closed is None else ntz_literal(min(opened, closed))
-        seen = F.when(F.col("log_id").isNotNull(), F.coalesce("clock_at_open", clock))
-        merged = merged.withColumn("clock_at_open", seen)
-        ready = _after(F.greatest(_after(F.col("log_dt_time"), self.timeout), "clock_at_open"), self.lateness) <= clock
-        self._save(merged, F.coalesce(ready, F.lit(False)), version)
-
-    def _save(self, runs: DataFrame, ready, version: int) -> None:
-        deadline = _after(F.col("log_dt_time"), self.timeout)
-        late = F.col("log_id").isNotNull() & (F.col("first_close").isNull() | (F.col("first_close") > deadline))
-        self.state.replace(runs.withColumn("alerted", F.col("alerted") | (ready & late)), allow_empty=True, version=version)
-
-    def finish(self) -> None:
-        """Judge every run still waiting: the input is complete."""
-        version = self.state.head()[0]
-        self._save(self.state.read(), F.lit(True), version)
-
-    def result(self) -> DataFrame:
-        deadline = _after(F.col("log_dt_time"), self.timeout).alias("deadline")
-        return self.state.read().where("alerted").select("log_id", "log_task_id", "log_dt_time", deadline)
+
+ALERT_SCHEMA = "log_id string, log_task_id long, opened long, withdrawn boolean"
+RUN_STATE_SCHEMA = "log_id string, log_task_id long, opened long, closed long, alerted boolean"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def events(opens: DataFrame, updates: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Started opens and valid closes as (key, log_id, log_task_id, opened, closed) rows, times in microseconds.
+
+    Both streams move event time on, less ``delay``. The column that does so is dropped afterwards, since Spark
+    discards late rows by it, and here late rows count.
+    """
+    opens = opens.where(F.col("status_flag") == R.STARTED_OR_FAILED).select(
+        R.run_key().alias("key"), "log_id", "log_task_id", ntz_micros(F.col("log_dt_time")).alias("opened"),
+        F.lit(None).cast("long").alias("closed"), ntz_as_instant("log_dt_time").alias("at"))
+    closes = R.valid_closes(updates).select(
+        R.run_key().alias("key"), F.lit(None).cast("string").alias("log_id"), F.lit(None).cast("long").alias("log_task_id"),
+        F.lit(None).cast("long").alias("opened"), ntz_micros(F.col("updated_at")).alias("closed"), ntz_as_instant("updated_at").alias("at"))
+    return opens.withWatermark("at", delay).drop("at").union(closes.withWatermark("at", delay).drop("at"))
+
+
+class RunTimeouts(StatefulProcessor):
+    """Alerts a run once event time has passed its deadline, and withdraws the alert if it was closed in time after all."""
+
+    def __init__(self, timeout: dt.timedelta = TIMEOUT):
+        self.timeout = _micros(timeout)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.run = handle.getValueState("run", RUN_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        log_id, task, opened, closed, alerted = self.run.get() or (None, None, None, None, False)
+        waiting = opened is not None and not alerted and not self._in_time(opened, closed)
+        for row in rows:
+            if row.opened is not None and opened is None:
+                log_id, task, opened = row.log_id, row.log_task_id, row.opened
+            if row.closed is not None:
+                closed = row.closed if closed is None else min(closed, row.closed)
+        if opened is not None:
+            in_time, timer = self._in_time(opened, closed), self._timer(opened)
+            if in_time and waiting:
+                self.handle.deleteTimer(timer)
+            elif in_time and alerted:
+                alerted = False
+                yield Row(log_id=log_id, log_task_id=task, opened=opened, withdrawn=True)
+            elif not in_time and not waiting and not alerted:
+                if timer <= timerValues.getCurrentWatermarkInMs():
+                    alerted = True
+                    yield Row(log_id=log_id, log_task_id=task, opened=opened, withdrawn=False)
+                else:
+                    self.handle.registerTimer(timer)
+        self.run.update((log_id, task, opened, closed, alerted))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        log_id, task, opened, closed, _ = self.run.get()
+        self.run.update((log_id, task, opened, closed, True))
+        yield Row(log_id=log_id, log_task_id=task, opened=opened, withdrawn=False)
+
+    def close(self) -> None:
+        pass
+
+    def _in_time(self, opened: int, closed: int | None) -> bool:
+        return closed is not None and closed <= opened + self.timeout
+
+    def _timer(self, opened: int) -> int:
+        """The first whole millisecond after the deadline."""
+        return (opened + self.timeout) // 1000 + 1
 
 
 def start_timeouts(spark: SparkSession, opens_location: str, updates_location: str, root: str,
-                   available_now: bool = True, max_files: int | None = None):
-    """Start the open-run timeout stream; returns (query, sink)."""
-    sink = TimeoutSink(spark, root)
+                   available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Start the stream of alerts, or go on with the one that ``root`` holds."""
+    checkpoint_root(spark)
     stream = events(table_stream(spark, opens_location, "run_log", max_files),
                     table_stream(spark, updates_location, "run_updates", max_files))
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/_stream_checkpoint")
+    alerts = stream.groupBy("key").transformWithState(RunTimeouts(), ALERT_SCHEMA, "Append", "EventTime")
+    writer = alerts.writeStream.format("parquet").option("path", f"{root}/alerts").option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(), sink
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # the only store with timers; a query keeps the settings it starts with
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def _published(runs: DataFrame, timeout: dt.timedelta) -> DataFrame:
+    return runs.select("log_id", "log_task_id", ntz_from_micros(F.col("opened")).alias("log_dt_time"),
+                       ntz_from_micros(F.col("opened") + _micros(timeout)).alias("deadline"))
+
+
+def standing_alerts(spark: SparkSession, root: str, timeout: dt.timedelta = TIMEOUT) -> DataFrame:
+    """The alerts given so far and not withdrawn, one row for each run."""
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts")
+    runs = alerts.groupBy("log_id", "log_task_id", "opened").agg(F.bool_or("withdrawn").alias("withdrawn"))
+    return _published(runs.where("NOT withdrawn"), timeout)
+
+
+def undecided_runs(spark: SparkSession, root: str, timeout: dt.timedelta = TIMEOUT) -> DataFrame:
+    """Runs not closed in time whose deadline event time has not reached: they time out if no more input comes.
+
+    Read from the state of the stopped query.
+    """
+    runs = spark.read.format("statestore").option("stateVarName", "run").load(f"{root}/checkpoint").select("value.*")
+    late = F.col("closed").isNull() | (F.col("closed") > F.col("opened") + _micros(timeout))
+    return _published(runs.where(F.col("opened").isNotNull() & ~F.col("alerted") & late), timeout)
 
 
 # Expected-result SQL (DuckDB dialect): the alerts once both inputs are complete.

@@ -14,6 +14,8 @@ import pytest
 from panelkit.operators import run_analytics as A
 from panelkit.operators import runlog as R
 from panelkit.plans import streams
+from panelkit.schemas import TABLES
+from panelkit.streaming import timeouts
 from panelkit.streaming.hourly_counts import HourlyCountSink, start_hourly_counts
 from panelkit.streaming.run_state import start_run_state
 from tests.oracle import assert_matches_sql
@@ -87,14 +89,12 @@ def test_hourly_counts_correct_earlier_days(spark):
 
 
 def test_timeouts_single_pass(spark, base):
-    from panelkit.streaming.timeouts import OPEN_RUN_TIMEOUTS_SQL
-    assert_matches_sql(streams.open_run_timeouts_stream(spark, base), base, OPEN_RUN_TIMEOUTS_SQL)
+    assert_matches_sql(streams.open_run_timeouts_stream(spark, base), base, timeouts.OPEN_RUN_TIMEOUTS_SQL)
 
 
 @pytest.mark.parametrize("order", ["rising", "falling"])
 def test_timeouts_in_increments(spark, data_root, order):
     """Files are read by their times, which the test sets; falling times bring the oldest runs last."""
-    from panelkit.streaming.timeouts import OPEN_RUN_TIMEOUTS_SQL, start_timeouts
     base = os.path.join(data_root, "sf0.01")
     landing = tempfile.mkdtemp(prefix="panelkit-landing-")
     root = tempfile.mkdtemp(prefix="panelkit-timeouts-")
@@ -103,39 +103,37 @@ def test_timeouts_in_increments(spark, data_root, order):
         files = sorted(str(p) for p in pathlib.Path(landing).rglob("*.parquet") if name in str(p) and p.is_file())
         for k, path in enumerate(files if order == "rising" else files[::-1]):
             os.utime(path, (1_700_000_000 + 60 * k,) * 2)
-    q, sink = start_timeouts(spark, landing, landing, root, available_now=True, max_files=1)
-    q.awaitTermination()
-    sink.finish()
-    assert_matches_sql(sink.result(), base, OPEN_RUN_TIMEOUTS_SQL)
-
+    timeouts.start_timeouts(spark, landing, landing, root, max_files=1).awaitTermination()
+    alerts = timeouts.standing_alerts(spark, root)
+    assert not alerts.isEmpty()
+    assert_matches_sql(alerts.union(timeouts.undecided_runs(spark, root)), base, timeouts.OPEN_RUN_TIMEOUTS_SQL)
 
-def test_timeouts_of_replayed_late_and_lagging_batches(spark):
-    from panelkit.streaming.timeouts import TimeoutSink
-    sink = TimeoutSink(spark, tempfile.mkdtemp(prefix="panelkit-timeouts-"))
-    schema = "key string, log_id string, log_task_id long, log_dt_time timestamp_ntz, updated_at timestamp_ntz"
 
-    def day(d, h=0):
-        return dt.datetime(2024, 1, d, h)
+def test_timeouts_with_restarts_and_late_closes(spark):
+    """Made-up runs; the stream stops after every batch and goes on with the next."""
+    landing = tempfile.mkdtemp(prefix="panelkit-landing-")
+    root = tempfile.mkdtemp(prefix="panelkit-timeouts-")
 
-    def batch(*rows):
-        return spark.createDataFrame([(k, k if o else None, 1 if o else None, o, c) for k, o, c in rows], schema)
-
-    def alerts():
-        return sorted(r.log_id for r in sink.result().collect())
-
-    first = batch(("never", day(1), None), ("lag", day(1), None), ("x", day(1), None), ("x", None, day(1, 1)))
-    later = batch(("y", day(20), None), ("lag", None, day(1, 2)), ("late", day(2), None))
-    sink(first, 0)
-    sink(later, 1)  # the closes are still at day 1, so nothing is judged
-    assert alerts() == []
-    closes = batch(("y", None, day(20, 1)), ("late", None, day(2, 1)))
-    sink(closes, 2)
-    assert alerts() == ["never"]
-    sink(closes, 2)  # replayed after a stop
-    assert alerts() == ["never"]
-    sink(batch(("never", None, day(21)), ("old", day(3), None)), 3)  # an open far behind the clock
-    sink.finish()
-    assert alerts() == ["never", "old"]
+    def run_batch(k, opens, closes):
+        tables = {"run_log": [(i, 1, 2, "", dt.datetime(2024, 1, *t)) for i, t in opens],
+                  "run_updates": [(k, i, 1, 1, "done", dt.datetime(2024, 1, *t)) for i, t in closes]}
+        for name, rows in tables.items():
+            os.makedirs(f"{landing}/{name}.parquet", exist_ok=True)
+            if rows:
+                pq.write_table(spark.createDataFrame(rows, TABLES[name]).toArrow(), f"{landing}/{name}.parquet/{k}.parquet")
+        timeouts.start_timeouts(spark, landing, landing, root).awaitTermination()
+        return [sorted(r.log_id for r in runs(spark, root).collect()) for runs in (timeouts.standing_alerts, timeouts.undecided_runs)]
+
+    first = [("never", (1,)), ("lag", (1,)), ("x", (1,))]
+    assert run_batch(0, first, [("X", (1, 1))]) == [[], ["lag", "never"]]
+    # the closes are still at the first day, so nothing is late yet
+    assert run_batch(1, [("y", (20,)), ("late", (2,))], [("lag", (1, 2))]) == [[], ["late", "never", "y"]]
+    assert run_batch(2, [("z", (20, 2))], [("y", (20, 1))]) == [["late", "never"], ["z"]]
+    # a close in time arrives 18 days late; one after the deadline, a copied open and an old open arrive too
+    assert run_batch(3, [("never", (1,)), ("old", (3,))], [("late", (2, 1)), ("never", (21,))]) == [["never", "old"], ["z"]]
+    assert run_batch(4, [("late", (2,))], [("late", (2, 1))]) == [["never", "old"], ["z"]]
+    given = spark.read.parquet(f"{root}/alerts").where("NOT withdrawn")
+    assert sorted(r.log_id for r in given.collect()) == ["late", "never", "old"]
 
 
 def test_page_ingest_equals_records(spark, data_root):
