@@ -3,9 +3,9 @@
 Pages are kept in a landing table bucketed by attempt, so every micro-batch
 re-judges only the attempts in the buckets it touched.  An attempt is emitted
 once, when it first passes every check (all pages up to its first empty page
-present and valid); a page arriving after that never changes its rows.  Pages
-of attempts that are (so far) bad are kept in a quarantine table, replaced
-per bucket.  Records are appended to a table partitioned by import_date; an
+present and valid); a page arriving after that never changes its rows, nor
+does it put the attempt into quarantine.  Pages of other attempts that are (so
+far) bad are kept in a quarantine table, replaced per bucket.  Records are appended to a table partitioned by import_date; an
 anti-join against the attempts already emitted makes a replayed batch emit
 nothing twice.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit import schemas
+from panelkit.functions.dates import utc_date
 from panelkit.operators import pages as P
 from panelkit.session import checkpoint_root
 from panelkit.sinks.versioned import PartitionedVersionedTable
@@ -60,13 +61,13 @@ class PageIngestSink:
                  .dropDuplicates(["response_id"]).checkpoint(eager=True))
         self.landing.replace_partitions(pages, touched)
         status = P.attempt_status(pages.drop("bucket")).checkpoint(eager=True)
-        # an attempt's records all lie in its import_date partition: read only those partitions
-        dates = [r[0] for r in status.select("import_date").distinct().collect()]
-        emitted = self.records.read_partitions(dates).select("fetch_id").distinct()
+        # an attempt's records lie in the partition of its earliest page when it was emitted: read only such dates
+        dates = [r[0] for r in pages.select(utc_date(F.col("requested_at"))).distinct().collect()]
+        emitted = self.records.read_partitions(dates).select("fetch_id").distinct().checkpoint(eager=True)
         fresh = status.filter("good").select("fetch_id").join(emitted, "fetch_id", "left_anti")
         chosen = pages.drop("bucket").join(fresh, "fetch_id", "left_semi")
         self.records.append_partitioned(P.record_rows(chosen).select(*RECORD_SCHEMA.fieldNames()))
-        bad = status.filter(~F.col("good")).select("fetch_id", "reason", "bad_page")
+        bad = status.filter(~F.col("good")).select("fetch_id", "reason", "bad_page").join(emitted, "fetch_id", "left_anti")
         self.quarantine.replace_partitions(pages.join(bad, "fetch_id").select(*QUARANTINE_SCHEMA.fieldNames()),
                                            touched)
 

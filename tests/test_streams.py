@@ -155,3 +155,23 @@ def test_page_ingest_equals_records(spark, data_root):
         got = sorted((tuple(r) for r in sink.result().collect()), key=repr)
         assert got == expected
         shutil.rmtree(landing)
+
+
+def test_pages_after_an_attempt_was_emitted(spark):
+    """Made-up responses: a conflicting copy and a page from the day before arrive after the records went out."""
+    from panelkit.streaming.page_ingest import PageIngestSink
+    sink = PageIngestSink(spark, tempfile.mkdtemp(prefix="panelkit-pages-"))
+    record = '{"id": 1, "tags": "a", "time_zone": null, "created_at": "2024-01-01", "links": {}}'
+
+    def batch(*rows):
+        rows = [(i, 1, fetch, page, dt.datetime(2024, 1, day, 12, tzinfo=dt.timezone.utc), 200, "", f'{{"participants": [{body}]}}')
+                for i, fetch, page, day, body in rows]
+        return spark.createDataFrame(rows, TABLES["participant_pages"])
+
+    sink(batch((1, 7, 1, 5, record), (2, 7, 2, 5, ""), (3, 8, 1, 5, record)), 0)
+    before = sink.result().collect()
+    assert [(r.fetch_id, r.id) for r in before] == [(7, 1)]
+    sink(batch((4, 7, 1, 5, ""), (5, 8, 3, 5, "")), 1)
+    sink(batch((6, 7, 2, 4, "")), 2)
+    assert sink.result().collect() == before
+    assert sorted(r.response_id for r in sink.quarantine.read().collect()) == [3, 5]
