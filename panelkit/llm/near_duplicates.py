@@ -5,8 +5,8 @@ sends arrivals of a Poisson process, at the rate of its weight, to random regist
 shingle that arrives first. Two texts agree in a register with their probability Jaccard similarity. A
 shingle stops as soon as its next arrival comes later than all registers of its text have been reached.
 
-Texts that agree in all registers of a band meet in a bucket. They are compared with one leader of the
-bucket, then with another. What is still apart is paired with the rest of its bucket, unless rare shingles that
+Texts that agree in all registers of a band meet in a bucket, which has one leader in each round. A text is
+compared with one of its leaders, then with one of each group that its leaders belong to. What is still apart is paired with the rest of its bucket, unless rare shingles that
 the two don't share rule that out. So a text of a large group costs a few comparisons, and no link is lost.
 """
 
@@ -28,8 +28,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: With 20 bands of 5 registers, two texts of similarity 0.8 share no bucket in 1 of 2,800 cases.
 BANDS, ROWS = 20, 5
-#: Rounds in which texts are compared with one leader of each bucket.
-LEADERS = 2
+#: Rounds in which texts are compared with leaders of their buckets.
+LEADERS = 3
 #: A shingle in at most so many of the texts left after these rounds is rare; all pairs that share one are looked at.
 RARE = 8
 
@@ -203,9 +203,11 @@ def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFra
         else:
             rank = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
             first = placed.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-            first = first.where("low < high").select("bucket", F.col("first.node").alias("leader"), F.col("first.root").alias("leader_root"))
+            first = first.where("low < high").select("bucket", "first.rank", F.col("first.node").alias("leader"), F.col("first.root").alias("leader_root"))
             apart = placed.join(first, "bucket").where("root != leader_root")
-            pairs = apart.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+            # first one leader for each text, then one of each group it may belong to
+            chosen = apart.groupBy("node", *["leader_root"][:turn]).agg(F.min(F.struct("rank", "leader")).getField("leader").alias("leader"))
+            pairs = chosen.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         found = stored(_verified(pairs, bags, least), "duplicate-links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
