@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import components
-from panelkit.llm.tables import numbered, stored
+from panelkit.llm.tables import numbered, stored, stored_alone
 from panelkit.llm.words import ALNUM, Words, annotate, mix, window_hashes
 from panelkit.sources.tables import read_table
 
@@ -225,10 +225,15 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     an id only stays if its whole group has none. Texts without words all stay.
     """
     rows = numbered(documents, "distinct-rows")
-    groups = duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text")).withColumnRenamed("doc_id", "row")
-    ids = rows.select("row", F.col("document.doc_id").alias("id"), F.xxhash64("document.text").alias("digest"))
-    first = groups.join(ids, "row").groupBy("group_id").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "digest", "row")).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
+
+    def first_rows() -> DataFrame:
+        groups = duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text")).withColumnRenamed("doc_id", "row")
+        ids = rows.select("row", F.col("document.doc_id").alias("id"), F.xxhash64("document.text").alias("digest"))
+        first = groups.join(ids, "row").groupBy("group_id").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "digest", "row")).alias("first"))
+        return first.select("first.row")
+
+    # stored, so that Spark knows its size and shuffles the texts only if it is too large to broadcast
+    return rows.join(stored_alone(first_rows, "distinct-first"), "row", "left_semi").select("document.*")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

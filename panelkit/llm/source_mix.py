@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.tables import numbered, stored
+from panelkit.llm.tables import numbered, stored, stored_alone
 from panelkit.sources.tables import read_table
 
 #: Weights dealt to the sources in code-point order, repeating.
@@ -93,8 +93,13 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     Rows without an id, or with the same one, are each taken by their own number of copies.
     """
     rows = numbered(documents, "mix-rows")
-    plan = mix_plan(rows.select("row", "document.doc_id", "document.source", "document.text"), keep=("row",), **settings)
-    taken = rows.join(plan.where("copies > 0").select("row", "copies"), "row")
+
+    def copies() -> DataFrame:
+        plan = mix_plan(rows.select("row", "document.doc_id", "document.source", "document.text"), keep=("row",), **settings)
+        return plan.where("copies > 0").select("row", "copies")
+
+    # stored, so that Spark knows its size and shuffles the texts only if it is too large to broadcast
+    taken = rows.join(stored_alone(copies, "mix-copies"), "row")
     return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 

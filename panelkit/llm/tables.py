@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.session import job_folder
 
 
+_made = threading.local()  # the folders that this thread has stored tables in
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
@@ -16,9 +22,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = job_folder(spark, name)
     df.write.parquet(path)
+    _made.paths = [*getattr(_made, "paths", []), path]
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the table that ``make`` gives and remove those that ``make`` itself has stored on the way."""
+    before = len(getattr(_made, "paths", []))
+    result = stored(make(), name)
+    *helpers, own = _made.paths[before:]
+    jvm, conf = result.sparkSession.sparkContext._jvm, result.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for path in map(jvm.org.apache.hadoop.fs.Path, helpers):
+        path.getFileSystem(conf).delete(path, True)
+    _made.paths = [*_made.paths[:before], own]
+    return result
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """(row, document): every row of ``df`` as a struct, with a number of its own.
 
