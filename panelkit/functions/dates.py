@@ -73,11 +73,6 @@ def seconds_between(later: str, earlier: str) -> Column:
     return (ntz_micros(F.col(later)) - ntz_micros(F.col(earlier))) / F.lit(1_000_000.0)
 
 
-def ntz_as_instant(col: str) -> Column:
-    """A naive timestamp read as a UTC instant (TIMESTAMP), for event-time operators."""
-    return F.timestamp_micros(ntz_micros(F.col(col)))
-
-
 def instant_as_ntz(col: Column) -> Column:
     """The UTC wall-clock time of an instant, as a naive timestamp."""
     return ntz_from_micros(F.unix_micros(col))

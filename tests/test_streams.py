@@ -136,6 +136,22 @@ def test_timeouts_with_restarts_and_late_closes(spark):
     assert sorted(r.log_id for r in given.collect()) == ["late", "never", "old"]
 
 
+def test_timeouts_of_a_replayed_batch(spark):
+    """Made-up runs: each batch is given twice, as after a stop between its work and its commit."""
+    root = tempfile.mkdtemp(prefix="panelkit-timeouts-")
+    sink, hour = timeouts.TimeoutSink(spark, root), 3_600_000_000
+
+    def run(name, opened, closed=None):
+        return name, (name, 1, opened * hour), None if closed is None else closed * hour, None if closed is None else closed * hour
+
+    for k, rows in enumerate([[run("late", 0), run("done", 9, 10)], [run("late", 0, 5), run("new", 20, 40)]]):
+        for _ in range(2):
+            sink(spark.createDataFrame(rows, f"key string, run struct<{timeouts.RUN_SCHEMA}>, closed long, last_close long"), k)
+    given = sorted((r.log_id, r.withdrawn) for r in spark.read.parquet(f"{root}/alerts").collect())
+    assert given == [("late", False), ("late", True)]
+    assert [r.log_id for r in timeouts.undecided_runs(spark, root).collect()] == ["new"]
+
+
 def test_page_ingest_equals_records(spark, data_root):
     from panelkit.streaming.page_ingest import start_page_ingest
     from tests import brute_pages as B
