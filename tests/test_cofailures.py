@@ -62,3 +62,19 @@ def test_planted_groups(spark):
     assert any(len(k) == 4 for k in expected)
     check(tasks_failing_together(latest), expected)
     assert tasks_failing_together(latest.limit(0)).count() == 0
+
+
+def test_log_is_read_once(spark):
+    """The latest statuses stand for the whole run log, so working them out twice would double the job."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted_rows(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(t, dt.date(2024, 1, 1) + dt.timedelta(days=i), 2) for t in range(3) for i in range(10)]
+    schema = "log_task_id long, run_date date, status_flag int"
+    latest = spark.createDataFrame(rows, schema).mapInArrow(counted_rows, schema)
+    assert tasks_failing_together(latest).count() == 4
+    assert read.value == len(rows)
