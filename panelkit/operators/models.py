@@ -38,36 +38,41 @@ def open_features(runs: DataFrame, current: DataFrame) -> DataFrame:
             .withColumn("failed", (F.col("final_status") == R.STARTED_OR_FAILED).cast("double")))
 
 
-def _shares(train: DataFrame, label: str, prior_weight: float = 5.0) -> dict[str, DataFrame]:
-    """Smoothed label means per task, task-hour and task-open-status, learned from ``train``."""
-    overall = train.agg(F.avg(label)).first()[0] or 0.0
-    out = {}
-    for name, keys in [("task_share", ["log_task_id"]), ("task_hour_share", ["log_task_id", "hour"]),
-                       ("task_open_share", ["log_task_id", "open_status"])]:
-        g = train.groupBy(*keys).agg(F.sum(label).alias("s"), F.count(F.lit(1)).alias("n"))
-        out[name] = g.select(*keys, ((F.col("s") + F.lit(prior_weight * overall)) / (F.col("n") + prior_weight))
-                             .alias(name))
-    return out
+#: Each of the some 400 passes over the training rows starts a task per partition, which outweighs the work on fewer rows.
+ROWS_PER_PARTITION = 50_000
+OPEN_FIELDS = ["log_task_id", "open_status", "hour", "dow"]
+SHARE_KEYS = {"task_share": ["log_task_id"], "task_hour_share": ["log_task_id", "hour"], "task_open_share": ["log_task_id", "open_status"]}
+
+
+def _counted(runs: DataFrame, *extra: str) -> DataFrame:
+    """Runs alike in their open-time fields and outcome as one row, with their number as its weight."""
+    return runs.groupBy(*OPEN_FIELDS, "failed", *extra).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def _shares(train: DataFrame, prior_weight: float = 5.0) -> dict[str, DataFrame]:
+    """Smoothed shares of failed runs per task, task-hour and task-open-status, learned from ``train``."""
+    failed, weight = F.sum(F.col("failed") * F.col("weight")), F.sum("weight")
+    overall = train.agg(failed / weight).first()[0] or 0.0
+    return {name: train.groupBy(*keys).agg(((failed + F.lit(prior_weight * overall)) / (weight + prior_weight)).alias(name))
+            for name, keys in SHARE_KEYS.items()}
 
 
 def _with_shares(df: DataFrame, shares: dict[str, DataFrame], default: float) -> DataFrame:
-    keys = {"task_share": ["log_task_id"], "task_hour_share": ["log_task_id", "hour"],
-            "task_open_share": ["log_task_id", "open_status"]}
     for name, table in shares.items():
-        df = df.join(table, keys[name], "left").withColumn(name, F.coalesce(F.col(name), F.lit(default)))
+        df = df.join(table, SHARE_KEYS[name], "left").withColumn(name, F.coalesce(F.col(name), F.lit(default)))
     return df
 
 
 def _auc(scored: DataFrame, score: str) -> float:
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="failed", metricName="areaUnderROC")
+    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="failed", weightCol="weight", metricName="areaUnderROC")
     return ev.evaluate(scored)
 
 
 def _fit_failure(train: DataFrame):
-    shares = _shares(train, "failed")
-    table = _with_shares(train, shares, 0.0)
+    shares = _shares(train)
+    table = _with_shares(train, shares, 0.0).coalesce(train.count() // ROWS_PER_PARTITION + 1)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                             GBTClassifier(labelCol="failed", featuresCol="features", maxIter=40, maxDepth=4,
+                             GBTClassifier(labelCol="failed", featuresCol="features", weightCol="weight", maxIter=40, maxDepth=4,
                                            seed=7)]).fit(table)
     return shares, model
 
@@ -81,21 +86,18 @@ def run_failure_model(runs: DataFrame, current: DataFrame, cutoff: dt.date = CUT
                       holdout: dt.date = HOLDOUT) -> DataFrame:
     """Probability that each run from ``cutoff`` on ends failed, learned from earlier runs."""
     data = open_features(runs, current)
-    past = data.filter(F.col("log_dt_time") < F.lit(cutoff)).cache()
     scoring = data.filter(F.col("log_dt_time") >= F.lit(cutoff))
+    past = data.filter(F.col("log_dt_time") < F.lit(cutoff)).withColumn("held_out", F.col("log_dt_time") >= F.lit(holdout))
+    past = _counted(past, "held_out").cache()
     # model selection on the last month before the cutoff
-    fit_part, check_part = past.filter(F.col("log_dt_time") < F.lit(holdout)), past.filter(
-        F.col("log_dt_time") >= F.lit(holdout))
-    shares, model = _fit_failure(fit_part)
-    checked = _score_failure(check_part, shares, model).cache()
+    shares, model = _fit_failure(past.filter("NOT held_out"))
+    checked = _score_failure(past.filter("held_out"), shares, model).cache()
     use_model = _auc(checked, "p_model") >= _auc(checked, "task_share")
     shares, model = _fit_failure(past)
-    scored = _score_failure(scoring, shares, model)
-    p = F.col("p_model") if use_model else F.col("task_share")
-    baseline_share = _shares(past, "failed", prior_weight=0.0)["task_share"]
-    if not use_model:
-        scored = scored.drop("task_share").join(baseline_share, "log_task_id", "left").withColumn(
-            "task_share", F.coalesce("task_share", F.lit(0.0)))
+    if use_model:
+        scored, p = _score_failure(scoring, shares, model), F.col("p_model")
+    else:
+        scored, p = _with_shares(scoring, {"task_share": _shares(past, prior_weight=0.0)["task_share"]}, 0.0), F.col("task_share")
     return scored.select("log_id", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).cast("double").alias("p_fail"))
 
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from panelkit.operators import models
 from panelkit.operators import runlog as R
 from panelkit.plans import runs
 from tests.oracle import duck_rows
@@ -54,6 +55,15 @@ def test_failure_model_auc(spark, base):
     assert model >= baseline - 0.01
 
 
+def test_training_rows_follow_tasks_not_runs(spark):
+    """Made-up runs: those that look alike and end alike are one weighted row, and weigh as much as before."""
+    runs_ = spark.range(4000).selectExpr("id % 2 AS log_task_id", "2 AS open_status", "5 AS hour", "1 AS dow", "double(id % 8 = 0) AS failed")
+    train = models._counted(runs_)
+    assert train.count() == 3
+    shares = {r.log_task_id: r.task_share for r in models._shares(train, prior_weight=0.0)["task_share"].collect()}
+    assert shares == {0: 0.25, 1: 0.0}
+
+
 def test_duration_model_error(spark, base):
     _, durs = duck_rows(base, R.RUN_DURATIONS_SQL)
     import datetime as dt
