@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.components import components
+from panelkit.llm.components import merged
 from panelkit.llm.tables import numbered, stored, stored_alone
 from panelkit.llm.words import ALNUM, Words, annotate, mix, window_hashes
 from panelkit.sources.tables import read_table
@@ -195,7 +195,7 @@ def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFra
     wanted = entries.select(F.col("node").alias("doc_id")).distinct()
     bags = stored(annotate(texts.join(wanted, "doc_id"), ["doc_id"], _weights, "bag binary, size long, plain boolean")
                   .groupBy("document.doc_id").agg(F.min(F.struct("bag", "size", "plain")).alias("least")).select(F.col("doc_id").alias("node"), "least.*"), "duplicate-shingles")
-    links, roots = None, entries.select("node", F.col("node").alias("root")).distinct()
+    roots = entries.select("node", F.col("node").alias("root")).distinct()
     for turn in range(LEADERS + 1):
         placed = entries.join(roots, "node")
         if turn == LEADERS:
@@ -210,9 +210,7 @@ def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFra
             pairs = chosen.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         found = stored(_verified(pairs, bags, least), "duplicate-links")
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = stored(entries.select("node").distinct().join(components(links), "node", "left")
-                           .select("node", F.coalesce("root", "node").alias("root")), "duplicate-roots")
+            roots = stored(merged(roots, found), "duplicate-roots")
     groups = (marked.where("bands is not null").join(leaders.select("copy", F.col("doc_id").alias("node")), "copy")
               .join(roots, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("group_id")))
     return documents.select("doc_id").join(groups, "doc_id", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))

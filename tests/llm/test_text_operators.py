@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from panelkit.llm import components as groups
 from panelkit.llm import (benchmark_leaks, license_scan, near_duplicates, quality_rules, repeats, secret_scan,
                           source_mix, toxicity, url_reputation)
 from panelkit.llm.components import components
@@ -153,6 +154,16 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
 
 
+def test_merging_groups_follows_only_links_between_them(spark, monkeypatch):
+    followed, plain = [], groups.components
+    monkeypatch.setattr(groups, "components", lambda links: followed.append(links.where("a_root != b_root").count()) or plain(links))
+    before = spark.createDataFrame([(i, i // 10 * 10) for i in range(40)], "node long, root long")
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)] + [(5, 15), (12, 17)], "a long, b long")
+    after = groups.merged(before, links).collect()
+    assert sorted(map(tuple, after)) == [(i, 0 if i < 20 else i // 10 * 10) for i in range(40)]
+    assert followed == [1]
+
+
 @pytest.mark.parametrize("block", [1 << 20, 600])
 def test_benchmark_leaks(spark, documents, rows, block):
     items = [(1, " ".join(rows[3][1].split()[:25])), (2, rows[2][1].upper()), (3, "word"), (4, None), (5, "never seen"), (None, rows[4][1]), (2, rows[2][1])]
