@@ -9,7 +9,8 @@ and get more segments instead.
 What a set is looked up by depends on the cost. Differences are counted first where no other set agrees, which costs nothing;
 if these are too many, the set has no partner. Otherwise it keeps its rarest subsets, just enough that no partner can
 differ in all of them. Candidates are compared on their whole sets: first with the set that has most in common with others,
-then with everything in their buckets that is not linked to them yet.
+then with everything in their buckets that is not linked to them yet. Sketches of the sets rule out most of the latter inside
+the join: where two differ in more bits than linked sets can differ in shingles, the pair goes no further.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.components import components
+from panelkit.llm.components import merged
 from panelkit.llm.near_duplicates import shingles
 from panelkit.llm.tables import stored
 from panelkit.llm.words import NON_BLANK, annotate, mix, pieces
@@ -35,6 +36,8 @@ FIRST_BAND = 8
 FEW_DIFFERENCES = 3
 #: Segments of the other bands, for each difference to be ruled out.
 SEGMENTS = 1.25
+#: 64-bit words of a set's sketch.
+SKETCH = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +149,14 @@ def _buckets(documents: DataFrame, described: DataFrame) -> DataFrame:
     return ranked.where("rank <= wanted").select(F.col("key").alias("bucket"), even.alias("node"), "times", "weight", "size").distinct()
 
 
+def sketches(hashes: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
+    """``SKETCH`` words for each set: every shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    bits = mix(hashes + np.uint64(4)) % np.uint64(64 * SKETCH)
+    out = np.zeros(documents * SKETCH, np.uint64)
+    np.bitwise_xor.at(out, owners * SKETCH + (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+    return out.reshape(documents, SKETCH)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("one")), "a").join(sets.select(F.col("node").alias("b"), F.col("members").alias("other")), "b")
@@ -165,7 +176,18 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _members(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
     hashes, owners = shingle_sets(data, offsets)
     cuts = np.searchsorted(owners, np.arange(len(offsets)))
-    return [pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())]
+    words = sketches(hashes, owners, len(offsets) - 1).view(np.int64)
+    return [pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()), *map(pa.array, words.T.copy())]
+
+
+def _open_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no group yet, and whose sizes and sketches allow for a link."""
+    words = [f"word{k}" for k in range(SKETCH)]
+    one, other = (placed.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "root", "size", *words)]) for side in "ab")
+    bits = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in words)
+    fits = f"""a_node < b_node AND a_root != b_root AND 100 * least(a_size, b_size) >= {PERCENT} * greatest(a_size, b_size)
+               AND {100 + PERCENT} * ({bits}) <= {100 - PERCENT} * (a_size + b_size)"""
+    return one.join(other, "bucket").where(fits).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -182,7 +204,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     entries = stored(_buckets(texts, described), "join-buckets")
 
     wanted = entries.select(F.col("node").alias("code")).distinct().join(described, "code").select("code", F.col("first").alias("doc_id"))
-    sets = stored(annotate(texts.join(wanted, "doc_id"), ["code"], _members, "members binary").select(F.col("document.code").alias("node"), "members"), "join-members")
+    sets = stored(annotate(texts.join(wanted, "doc_id"), ["code"], _members, "members binary, " + ", ".join(f"word{k} long" for k in range(SKETCH)))
+                  .withColumn("node", F.col("document.code")).drop("document"), "join-members")
 
     # each set meets the one with most in common with others, in any of its buckets, and that of its rarest bucket
     leaders = entries.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("leader"))
@@ -190,18 +213,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     pairs = met.select("node", F.explode(F.array_distinct(F.array("top.node", "rare.leader.node"))).alias("other"))
     least, most = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
     links = stored(_linked(pairs.select(least, most).distinct(), sets), "join-links")
-    nodes = entries.select("node").distinct()
-    roots = stored(nodes.join(components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root")), "join-roots")
+    roots = stored(merged(entries.select("node", F.col("node").alias("root")).distinct(), links), "join-roots")
 
     placed = entries.join(roots, "node")
     apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    placed = stored(placed.join(apart, "bucket").select("bucket", "node", "root", "size"), "join-apart")
-    one, other = (placed.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "root", "size")]) for side in "ab")
-    fits = f"a_node < b_node AND a_root != b_root AND 100 * least(a_size, b_size) >= {PERCENT} * greatest(a_size, b_size)"
-    rest = one.join(other, "bucket").where(fits).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-    more = stored(_linked(rest, sets), "join-links")
+    placed = stored(placed.join(apart, "bucket").select("bucket", "node", "root", "size").join(sets.drop("members"), "node"), "join-apart")
+    more = stored(_linked(_open_pairs(placed), sets), "join-links")
     if not more.isEmpty():
-        roots = components(links.union(more))
+        roots = merged(roots, more)
 
     named = described.join(roots.withColumnRenamed("node", "code"), "code", "left").select("code", "first", F.coalesce("root", "code").alias("root"))
     groups = named.join(named.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("code", "component_id")

@@ -104,6 +104,27 @@ def test_similar_groups(spark, seed):
         assert shingle_join.similar_groups(table.limit(0)).count() == 0
 
 
+def test_large_group_of_texts_below_the_limit(spark, monkeypatch):
+    """Made-up copies of one text, each with six other words: few pairs are similar, and few are compared."""
+    rng, compared = random.Random(3), []
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(300):
+        text = list(base)
+        for at in rng.sample(range(150), 6):
+            text[at] = f"x{rng.randrange(20)}"
+        rows.append((i, " ".join(text)))
+    check = shingle_join._linked
+    monkeypatch.setattr(shingle_join, "_linked", lambda pairs, sets: compared.append(pairs.count()) or check(pairs, sets))
+    sets, least = [shingle_set(t) for _, t in rows], list(range(300))
+    similar = [(a, b) for b in range(300) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in range(300):
+        for a, b in similar:
+            least[a] = least[b] = min(least[a], least[b])
+    found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(i, len(sets[i]), least[i]) for i in range(300)]
+    assert sum(compared) < 3 * 300 + len(similar)
+
+
 def edits(word, letters):
     cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
     return ({a + b[1:] for a, b in cuts if b} | {a + c + b[1:] for a, b in cuts if b for c in letters} | {a + c + b for a, b in cuts for c in letters}) - {word}
