@@ -7,7 +7,8 @@ shingle stops as soon as its next arrival comes later than all registers of its
 
 Texts that agree in all registers of a band meet in a bucket, which has one leader in each round. A text is
 compared with one of its leaders, then with one of each group that its leaders belong to. What is still apart is paired with the rest of its bucket, unless rare shingles that
-the two don't share rule that out. So a text of a large group costs a few comparisons, and no link is lost.
+the two don't share, or sketches of all their shingles, rule that out. So a text of a large group costs a few comparisons,
+and no link is lost.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.llm.components import merged
 from panelkit.llm.tables import numbered, stored, stored_alone
@@ -32,6 +34,8 @@ BANDS, ROWS = 20, 5
 LEADERS = 3
 #: A shingle in at most so many of the texts left after these rounds is rare; all pairs that share one are looked at.
 RARE = 8
+#: 64-bit words of a sketch.
+SKETCH = 16
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = ALNUM) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +97,19 @@ def _weights(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
     return [pa.array([bag.tobytes() for bag in bags], pa.binary()), pa.array(sizes, pa.int64()), pa.array([n == len(bag) for n, bag in zip(sizes, bags)])]
 
 
+def sketches(hashes: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
+    """``SKETCH`` words for each set: every shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    bits = mix(hashes + np.uint64(4)) % np.uint64(64 * SKETCH)
+    out = np.zeros(documents * SKETCH, np.uint64)
+    np.bitwise_xor.at(out, owners * SKETCH + (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+    return out.reshape(documents, SKETCH)
+
+
+def differing_bits(one: str, other: str) -> str:
+    """SQL for the number of bits in which two sketches differ, with their words in columns of these prefixes."""
+    return "(" + " + ".join(f"bit_count({one}word{k} ^ {other}word{k})" for k in range(SKETCH)) + ")"
+
+
 def similarity(one: np.ndarray, other: np.ndarray) -> float:
     """Probability Jaccard similarity of two bags of shingles."""
     (x, a), (y, b) = (np.unique(bag, return_counts=True) for bag in (one, other))
@@ -126,6 +143,29 @@ def _verified(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "bag_a", "bag_b").mapInArrow(compare, "a long, b long")
 
 
+def _sketched(bags: DataFrame) -> DataFrame:
+    """``bags`` with a sketch of each and its ``repeated`` weight, that of shingles it holds more than once.
+
+    The second and later copies of a shingle count as shingles of their own, so sketches tell bags apart by their counts too.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeated, words = [], []
+            for bag in batch.column("bag").to_pylist():
+                bag, times = np.unique(np.frombuffer(bag, np.uint32), return_counts=True)
+                copy = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                single = np.repeat(bag, times) + (copy.astype(np.uint64) << np.uint64(32))
+                words.append(sketches(single, np.zeros(len(single), np.int64), 1)[0])
+                repeated.append(int(times[times > 1].sum()))
+            columns = np.array(words, np.uint64).reshape(-1, SKETCH).view(np.int64).T.copy()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(repeated, pa.int64()), *map(pa.array, columns)], names)
+
+    added = ["repeated", *[f"word{k}" for k in range(SKETCH)]]
+    schema = T.StructType([*bags.schema.fields, *[T.StructField(c, T.LongType()) for c in added]])
+    names = schema.names
+    return bags.mapInArrow(run, schema)
+
+
 def _rare_shingles(bags: DataFrame) -> DataFrame:
     """(shingle, node, times, n): shingles that stand in at most ``RARE`` of the texts, n, and how often in each."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,36 +181,49 @@ def _rare_shingles(bags: DataFrame) -> DataFrame:
 def _may_match(left: DataFrame, right: DataFrame, key: str, part: str, least: float) -> DataFrame:
     """Pairs (a, b) of the same ``key``, not yet in one group, that may be similar without their ``part`` shingles in common.
 
+    Where texts come with a list of all their ``keys``, a pair that shares several comes up at the least of them only.
+
     If p of the x shingles of one text and q of the y of another are not in common, repeats included, the two
     are at most 1 / (1 + p / (x - p) + q / (y - q)) similar. Where no text repeats a shingle, the smaller
     rest over the size of the union is a bound too.
+
+    Sketches that differ in d bits stand for at least d differences, which leave (x + y - d) / 2 shingles in common out of
+    (x + y + d) / 2. A common shingle that stands equally often in both texts adds its share of the latter; others add at most
+    their share of the shorter text, and make up no more than half of what the two texts repeat.
     """
     odds = F.when(F.col("weight") > F.col(f"{part}_weight"), F.col(f"{part}_weight") / (F.col("weight") - F.col(f"{part}_weight")))
     limit = 1 / least - 1 + 1e-9
+    listed = ["keys"] if "keys" in left.columns else []
+    kept = ["node", "root", "odds", "plain", "size", "weight", "repeated", *listed, *[f"word{k}" for k in range(SKETCH)]]
     a, b = (side.withColumn("odds", odds).where(F.col("odds") <= limit)
-            .select(F.col(key).alias(f"{name}_key"), *[F.col(c).alias(f"{name}_{c}") for c in ("node", "root", "odds", "plain", "size")], F.col(part).alias(f"{name}_part"))
+            .select(F.col(key).alias(f"{name}_key"), *[F.col(c).alias(f"{name}_{c}") for c in kept], F.col(part).alias(f"{name}_part"))
             for name, side in (("a", left), ("b", right)))
-    fits = F.expr(f"""a_key = b_key AND a_root != b_root AND a_odds + b_odds <= {limit} AND (NOT (a_plain AND b_plain)
-                  OR least(a_size - a_part, b_size - b_part) >= {least} * greatest(a_size + b_part, b_size + a_part))""")
+    weight, repeated = "(a_weight + b_weight)", "(a_repeated + b_repeated)"
+    rest = f"({least - 1e-9} - {repeated} / 2 / least(a_weight, b_weight))"  # what shingles of equal counts have to add
+    fits = F.expr(f"""a_key = b_key AND a_root > b_root AND a_odds + b_odds <= {limit} AND (NOT (a_plain AND b_plain)
+                  OR least(a_size - a_part, b_size - b_part) >= {least} * greatest(a_size + b_part, b_size + a_part))
+                  AND {differing_bits("a_", "b_")} * (1 + {rest}) <= {weight} * (1 - {rest}) - {repeated}
+                  {"AND a_key = array_min(array_intersect(a_keys, b_keys))" if listed else ""}""")
     return a.join(b, fits).select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
 
 
 def _remaining_pairs(placed: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) that share a bucket but no group yet and may be similar enough.
 
-    Two texts either share a rare shingle, and such pairs are few, or all their rare shingles are not in common,
-    which rules out nearly all pairs of a large bucket inside the join.
+    Two texts either share a rare shingle, and such pairs are few, or all their rare shingles are not in common.
+    This and the texts' sketches rule out nearly all pairs of a large bucket inside the join.
     """
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket", "low")
     entries = placed.join(mixed, "bucket")
-    texts = stored(bags.join(entries.select("node", "root").distinct(), "node"), "duplicate-open")
+    texts = stored(_sketched(bags.join(entries.select("node", "root").distinct(), "node")), "duplicate-open")
     rare = stored(_rare_shingles(texts), "duplicate-rare")
     own = F.col("n") == 1
     counts = rare.groupBy("node").agg(F.count("*").alias("rare"), F.sum("times").alias("rare_weight"), F.count_if(own).alias("own"),
                                       F.sum(F.when(own, F.col("times")).otherwise(0)).alias("own_weight"))
-    sizes = stored(texts.select("node", "root", "size", "plain", (F.octet_length("bag") / 4).alias("weight"))
+    sizes = stored(texts.withColumn("weight", F.octet_length("bag") / 4).drop("bag")
                    .join(counts, "node", "left").na.fill(0), "duplicate-sizes")
-    entries = entries.drop("root").join(sizes, "node")
+    keys = entries.groupBy("node").agg(F.collect_list("bucket").alias("keys"))  # one for each band at most
+    entries = entries.drop("root").join(sizes.join(keys, "node"), "node")
     shared = rare.where(~own).select("shingle", "node").join(sizes, "node")
     return (_may_match(entries.where("root != low"), entries, "bucket", "rare", least)
             .union(_may_match(shared, shared, "shingle", "own", least)).distinct())

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import merged
-from panelkit.llm.near_duplicates import shingles
+from panelkit.llm.near_duplicates import SKETCH, differing_bits, shingles, sketches
 from panelkit.llm.tables import stored
 from panelkit.llm.words import NON_BLANK, annotate, mix, pieces
 from panelkit.sources.tables import read_table
@@ -36,8 +36,6 @@ FIRST_BAND = 8
 FEW_DIFFERENCES = 3
 #: Segments of the other bands, for each difference to be ruled out.
 SEGMENTS = 1.25
-#: 64-bit words of a set's sketch.
-SKETCH = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,14 +147,6 @@ def _buckets(documents: DataFrame, described: DataFrame) -> DataFrame:
     return ranked.where("rank <= wanted").select(F.col("key").alias("bucket"), even.alias("node"), "times", "weight", "size").distinct()
 
 
-def sketches(hashes: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
-    """``SKETCH`` words for each set: every shingle flips one bit, so two sets differ in at least as many shingles as bits."""
-    bits = mix(hashes + np.uint64(4)) % np.uint64(64 * SKETCH)
-    out = np.zeros(documents * SKETCH, np.uint64)
-    np.bitwise_xor.at(out, owners * SKETCH + (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
-    return out.reshape(documents, SKETCH)
-
-
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("one")), "a").join(sets.select(F.col("node").alias("b"), F.col("members").alias("other")), "b")
@@ -184,9 +174,8 @@ def _open_pairs(placed: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a bucket but no group yet, and whose sizes and sketches allow for a link."""
     words = [f"word{k}" for k in range(SKETCH)]
     one, other = (placed.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "root", "size", *words)]) for side in "ab")
-    bits = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in words)
     fits = f"""a_node < b_node AND a_root != b_root AND 100 * least(a_size, b_size) >= {PERCENT} * greatest(a_size, b_size)
-               AND {100 + PERCENT} * ({bits}) <= {100 - PERCENT} * (a_size + b_size)"""
+               AND {100 + PERCENT} * {differing_bits('a_', 'b_')} <= {100 - PERCENT} * (a_size + b_size)"""
     return one.join(other, "bucket").where(fits).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 

@@ -140,6 +140,21 @@ def test_leftover_pairs_of_a_large_bucket(spark):
     assert len(found) < 90 * 89 / 4
 
 
+def test_leftover_pairs_are_ruled_out_without_rare_shingles(spark):
+    """Texts of common shingles only, most of them too different: pairs come up once, and few but the similar ones."""
+    rng, bags = np.random.default_rng(7), []
+    for i in range(90):
+        bag = rng.choice(250, 150, replace=False) if i % 9 else np.r_[0:145, rng.choice(np.arange(145, 250), 5, replace=False)]
+        bags.append(np.sort(np.concatenate([bag, np.repeat(bag[:2], i % 3)])).astype(np.uint32))
+    rows = [(i, bytearray(b.tobytes()), len(np.unique(b)), len(np.unique(b)) == len(b)) for i, b in enumerate(bags)]
+    texts = spark.createDataFrame(rows, "node long, bag binary, size long, plain boolean")
+    placed = texts.selectExpr("explode(array(1L, 2L, 3L)) bucket", "node", "node root")
+    found = near_duplicates._remaining_pairs(placed, texts, 0.8).collect()
+    similar = {(a, b) for b in range(90) for a in range(b) if near_duplicates.similarity(bags[a], bags[b]) >= 0.8}
+    assert len(similar) > 30 and similar <= {tuple(r) for r in found}
+    assert len(found) < 2 * len(similar)
+
+
 def test_registers_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     one, other = np.repeat(np.arange(1, 60), rng.integers(1, 4, 59)), np.repeat(np.arange(15, 75), rng.integers(1, 4, 60))
