@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.llm.components import merged
-from panelkit.llm.tables import numbered, stored, stored_alone
+from panelkit.llm.tables import numbered, picked, row_blocks, stored, stored_alone
 from panelkit.llm.words import ALNUM, Words, annotate, mix, window_hashes
 from panelkit.sources.tables import read_table
 
@@ -245,7 +245,8 @@ def duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFra
     shared = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     entries = stored(entries.join(shared.select("bucket"), "bucket"), "duplicate-buckets")
 
-    wanted = entries.select(F.col("node").alias("doc_id")).distinct()
+    # stored, so that Spark knows how small it is and need not shuffle all texts to find those few
+    wanted = stored(entries.select(F.col("node").alias("doc_id")).distinct(), "duplicate-wanted")
     bags = stored(annotate(texts.join(wanted, "doc_id"), ["doc_id"], _weights, "bag binary, size long, plain boolean")
                   .groupBy("document.doc_id").agg(F.min(F.struct("bag", "size", "plain")).alias("least")).select(F.col("doc_id").alias("node"), "least.*"), "duplicate-shingles")
     roots = entries.select("node", F.col("node").alias("root")).distinct()
@@ -283,8 +284,7 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
         first = groups.join(ids, "row").groupBy("group_id").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "digest", "row")).alias("first"))
         return first.select("first.row")
 
-    # stored, so that Spark knows its size and shuffles the texts only if it is too large to broadcast
-    return rows.join(stored_alone(first_rows, "distinct-first"), "row", "left_semi").select("document.*")
+    return picked(rows, stored_alone(lambda: row_blocks(first_rows()), "distinct-first"))
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.tables import numbered, stored, stored_alone
+from panelkit.llm.tables import numbered, picked, row_blocks, stored, stored_alone
 from panelkit.sources.tables import read_table
 
 #: Weights dealt to the sources in code-point order, repeating.
@@ -96,11 +96,10 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
 
     def copies() -> DataFrame:
         plan = mix_plan(rows.select("row", "document.doc_id", "document.source", "document.text"), keep=("row",), **settings)
-        return plan.where("copies > 0").select("row", "copies")
+        each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+        return row_blocks(plan.where("copies > 0").select("row", each), "copy")
 
-    # stored, so that Spark knows its size and shuffles the texts only if it is too large to broadcast
-    taken = rows.join(stored_alone(copies, "mix-copies"), "row")
-    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
+    return picked(rows, stored_alone(copies, "mix-copies"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -293,6 +293,20 @@ def test_rows_with_equal_or_no_ids_are_mixed_each(spark):
     assert mixed == +planned and any(doc_id is None for doc_id, *_ in mixed)
 
 
+def test_texts_stay_in_place_when_rows_are_picked(spark):
+    """Picking 20,000 rows takes a table small enough to broadcast, so their texts are not shuffled."""
+    documents = spark.range(20_000).selectExpr("id doc_id", "concat('word ', id) text", "'a' source")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "30000")
+    try:
+        mixed = source_mix.mixed_documents(documents)
+        assert "SortMergeJoin" not in mixed._jdf.queryExecution().executedPlan().toString()
+        assert mixed.count() == mixed.distinct().count() == 20_000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_toxicity_on_held_out_rows(spark):
     # invented texts; "zugblat" stands for a slur
     rng = random.Random(4)
